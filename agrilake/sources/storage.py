@@ -61,3 +61,30 @@ def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
         raise FileNotFoundError(f"folder not found: {folder}")
     return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p)]
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Key of the inputs' paths, sizes and modification times: changes when an input changes."""
+    parts = []
+    for path in paths:
+        p, fs = _fs(spark, path)
+        for status in fs.listStatus(p):
+            parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    return input_key(*sorted(parts))
+
+
+def mark_done(spark: SparkSession, folder: str, name: str = "_DONE") -> None:
+    """Create an empty marker file that records a finished step."""
+    p, fs = _fs(spark, f"{folder.rstrip('/')}/{name}")
+    fs.create(p, True).close()
+
+
+def is_done(spark: SparkSession, folder: str, name: str = "_SUCCESS") -> bool:
+    """Whether a step's marker exists (``_SUCCESS`` is what Spark writes on commit)."""
+    return path_exists(spark, f"{folder.rstrip('/')}/{name}")
