@@ -34,3 +34,73 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path``, replacing what was there, and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs compute, over views named after the
+# source tables. The pieces below are shared WITH-clauses that the per-job statements extend.
+
+_SPACE = r"[\s\p{Z}\x{85}\x{0B}]"
+
+
+def title_case_sql(expr: str) -> str:
+    """DuckDB expression: trimmed title case of ``expr``, as ``functions.text.title_case``."""
+    stripped = f"regexp_replace({expr}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+    runs = f"regexp_extract_all({stripped}, '\\p{{L}}+|\\P{{L}}+')"
+    return f"array_to_string(list_transform({runs}, lambda x: upper(x[1]) || lower(x[2:])), '')"
+
+
+def _nan_null(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+# crop_yield_raw with normalized headers and NaN as NULL.
+CROP_ROWS_SQL = f"""crop_rows AS (
+  SELECT Crop AS crop, Crop_Year AS crop_year, Season AS season, State AS state,
+         {_nan_null('Area')} AS area, {_nan_null('Production')} AS production,
+         {_nan_null('Annual_Rainfall')} AS annual_rainfall, {_nan_null('Fertilizer')} AS fertilizer,
+         {_nan_null('Pesticide')} AS pesticide, {_nan_null('Yield')} AS yield
+  FROM crop_yield_raw)"""
+
+# The repair rules, judged on the values before repair.
+CLEANED_ROWS_SQL = """cleaned_rows AS (
+  SELECT crop, crop_year, season, state,
+         CASE WHEN area = 0 AND production > 0 THEN NULL ELSE area END AS area,
+         CASE WHEN production IS NULL AND area IS NOT NULL AND yield IS NOT NULL THEN area * yield
+              ELSE production END AS production,
+         annual_rainfall, fertilizer, pesticide,
+         CASE WHEN yield IS NULL AND production IS NOT NULL AND area > 0 THEN production / area
+              ELSE yield END AS yield
+  FROM crop_rows)"""
+
+PREPARED_ROWS_SQL = f"""prepared_rows AS (
+  SELECT {title_case_sql('crop')} AS crop, crop_year, {title_case_sql('season')} AS season, state, area,
+         production, annual_rainfall, fertilizer, pesticide, yield
+  FROM cleaned_rows)"""
+
+STAR_SQL = f"""WITH {CROP_ROWS_SQL},
+{CLEANED_ROWS_SQL},
+{PREPARED_ROWS_SQL},
+distinct_rows AS (SELECT DISTINCT * FROM prepared_rows),
+states AS (SELECT DISTINCT {title_case_sql('state')} AS state FROM distinct_rows WHERE state IS NOT NULL),
+dim_location AS (
+  SELECT CAST(row_number() OVER (ORDER BY s.state) AS BIGINT) AS location_id, s.state, z.zone
+  FROM states s LEFT JOIN zone_map z ON z.state = s.state),
+crop_pairs AS (SELECT DISTINCT crop, season FROM distinct_rows WHERE crop IS NOT NULL),
+dim_crop AS (
+  SELECT CAST(row_number() OVER (ORDER BY crop, season NULLS LAST) AS BIGINT) AS crop_id,
+         crop AS crop_name, season AS crop_type
+  FROM crop_pairs),
+dim_year AS (
+  SELECT year,
+         CAST(CAST(floor(year / 10) * 10 AS BIGINT) AS VARCHAR) || 's' AS decade,
+         CASE WHEN year < 2000 THEN 'Pre-2000 Era' WHEN year < 2010 THEN '2000''s Policy Era'
+              WHEN year < 2020 THEN '2010''s Policy Era' ELSE '2020+ Policy Era' END AS policy_era
+  FROM (SELECT DISTINCT crop_year AS year FROM distinct_rows WHERE crop_year IS NOT NULL)),
+fact_production AS (
+  SELECT l.location_id, c.crop_id, d.crop_year AS year, d.area, d.production,
+         d.fertilizer AS fertilizer_qty, d.pesticide AS pesticide_qty, d.annual_rainfall,
+         CASE WHEN d.area = 0 THEN NULL ELSE d.production / d.area END AS yield
+  FROM distinct_rows d
+  LEFT JOIN dim_location l ON l.state = {title_case_sql('d.state')}
+  LEFT JOIN dim_crop c ON c.crop_name = d.crop AND c.crop_type IS NOT DISTINCT FROM d.season)
+"""

@@ -9,7 +9,16 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 
 from agrilake.operators import cleaning, star as star_ops
 from agrilake.operators.synthesis import CROP_NOISE, extend_years, synthetic_years
-from agrilake.plans.common import crop_rows, crop_star, job_folder, publish
+from agrilake.plans.common import (
+    CLEANED_ROWS_SQL,
+    CROP_ROWS_SQL,
+    STAR_SQL,
+    crop_rows,
+    crop_star,
+    job_folder,
+    publish,
+    title_case_sql,
+)
 from agrilake.schema import CROP_COLUMNS, CROP_RAW_SCHEMA, column_roles, normalize_name, require_roles
 from agrilake.sources.csv_io import read_csv, write_csv
 from agrilake.sources.landing import land_raw, landed_crop_rows
@@ -229,3 +238,98 @@ def model_crop_star(spark: SparkSession, table_dir: str) -> DataFrame:
     folder = job_folder(spark, "star", table_dir)
     prepared = cleaning.conform_labels(cleaning.clean_crop_rows(crop_rows(spark, table_dir).select(*CROP_COLUMNS)))
     return model_star(spark, prepared, read_zone_map(spark, table_dir), f"{folder}/tables", f"{folder}/audit")
+
+
+# Reference SQL (DuckDB) of the steps above, over the views crop_yield_raw and zone_map.
+
+_CROP_COLUMN_LIST = "crop, crop_year, season, state, area, production, annual_rainfall, fertilizer, pesticide, yield"
+
+LAND_RAW_CROP_YIELD_SQL = """SELECT Crop, Crop_Year, Season, State,
+  CASE WHEN isnan(Area) THEN NULL ELSE Area END AS Area,
+  CASE WHEN isnan(Production) THEN NULL ELSE Production END AS Production,
+  CASE WHEN isnan(Annual_Rainfall) THEN NULL ELSE Annual_Rainfall END AS Annual_Rainfall,
+  CASE WHEN isnan(Fertilizer) THEN NULL ELSE Fertilizer END AS Fertilizer,
+  CASE WHEN isnan(Pesticide) THEN NULL ELSE Pesticide END AS Pesticide,
+  CASE WHEN isnan(Yield) THEN NULL ELSE Yield END AS Yield
+FROM crop_yield_raw"""
+
+CROP_HEAD_ROWS_SQL = f"""SELECT * FROM ({LAND_RAW_CROP_YIELD_SQL})
+ORDER BY Crop_Year NULLS LAST, Crop NULLS LAST, Season NULLS LAST, State NULLS LAST, Area NULLS LAST,
+         Production NULLS LAST, Annual_Rainfall NULLS LAST, Fertilizer NULLS LAST, Pesticide NULLS LAST,
+         Yield NULLS LAST
+LIMIT 5"""
+
+WRITE_CROP_YIELD_BY_YEAR_SQL = f"""WITH {CROP_ROWS_SQL}
+SELECT {_CROP_COLUMN_LIST} FROM crop_rows WHERE crop_year IS NOT NULL"""
+
+CLEAN_CROP_DATA_SQL = f"""WITH {CROP_ROWS_SQL},
+{CLEANED_ROWS_SQL}
+SELECT {_CROP_COLUMN_LIST} FROM cleaned_rows"""
+
+CROP_NULL_PROFILE_SQL = f"""WITH {CROP_ROWS_SQL},
+{CLEANED_ROWS_SQL}
+UNPIVOT (
+  SELECT count(*) FILTER (WHERE crop IS NULL) AS crop, count(*) FILTER (WHERE crop_year IS NULL) AS crop_year,
+         count(*) FILTER (WHERE season IS NULL) AS season, count(*) FILTER (WHERE state IS NULL) AS state,
+         count(*) FILTER (WHERE area IS NULL) AS area, count(*) FILTER (WHERE production IS NULL) AS production,
+         count(*) FILTER (WHERE annual_rainfall IS NULL) AS annual_rainfall,
+         count(*) FILTER (WHERE fertilizer IS NULL) AS fertilizer,
+         count(*) FILTER (WHERE pesticide IS NULL) AS pesticide, count(*) FILTER (WHERE yield IS NULL) AS yield
+  FROM cleaned_rows)
+ON {_CROP_COLUMN_LIST} INTO NAME column_name VALUE null_count"""
+
+CONFORM_CROP_LABELS_SQL = f"""WITH {CROP_ROWS_SQL}
+SELECT {title_case_sql('crop')} AS crop, crop_year, {title_case_sql('season')} AS season, state, area, production,
+       annual_rainfall, fertilizer, pesticide, yield
+FROM crop_rows"""
+
+CROP_LABEL_VARIANTS_SQL = f"""WITH {CROP_ROWS_SQL},
+stacked AS (
+  SELECT 'crop' AS column_name, crop AS raw_value FROM crop_rows
+  UNION ALL SELECT 'season', season FROM crop_rows)
+SELECT column_name, {title_case_sql('raw_value')} AS conformed, raw_value, count(*) AS rows
+FROM stacked WHERE raw_value IS NOT NULL
+GROUP BY column_name, raw_value"""
+
+REPAIR_RULE_COUNTS_SQL = f"""WITH {CROP_ROWS_SQL}
+UNPIVOT (
+  SELECT count(*) FILTER (WHERE production IS NULL AND area IS NOT NULL AND yield IS NOT NULL) AS impute_production,
+         count(*) FILTER (WHERE yield IS NULL AND production IS NOT NULL AND area > 0) AS impute_yield,
+         count(*) FILTER (WHERE area = 0 AND production > 0) AS null_suspicious_area
+  FROM crop_rows)
+ON impute_production, impute_yield, null_suspicious_area INTO NAME rule VALUE rows_changed"""
+
+DEDUP_CROP_ROWS_SQL = f"""WITH {CROP_ROWS_SQL}
+SELECT DISTINCT {_CROP_COLUMN_LIST} FROM crop_rows"""
+
+DUPLICATE_ROW_REPORT_SQL = f"""WITH {CROP_ROWS_SQL}
+SELECT {_CROP_COLUMN_LIST}, count(*) AS copies FROM crop_rows
+GROUP BY {_CROP_COLUMN_LIST} HAVING count(*) > 1"""
+
+MISSING_MEASURE_RATE_BY_YEAR_SQL = f"""WITH {CROP_ROWS_SQL}
+SELECT crop_year, count(*) AS rows,
+       avg(CASE WHEN area IS NULL THEN 1.0 ELSE 0.0 END) AS area_missing,
+       avg(CASE WHEN production IS NULL THEN 1.0 ELSE 0.0 END) AS production_missing,
+       avg(CASE WHEN yield IS NULL THEN 1.0 ELSE 0.0 END) AS yield_missing
+FROM crop_rows GROUP BY crop_year"""
+
+CROP_CSV_ROUND_TRIP_SQL = LAND_RAW_CROP_YIELD_SQL
+
+BUILD_DIM_LOCATION_SQL = STAR_SQL + "SELECT location_id, state, zone FROM dim_location"
+BUILD_DIM_CROP_SQL = STAR_SQL + "SELECT crop_id, crop_name, crop_type FROM dim_crop"
+BUILD_DIM_YEAR_SQL = STAR_SQL + "SELECT year, decade, policy_era FROM dim_year"
+BUILD_FACT_PRODUCTION_SQL = STAR_SQL + "SELECT * FROM fact_production"
+MODEL_CROP_STAR_SQL = BUILD_FACT_PRODUCTION_SQL
+
+FACT_MISSING_KEY_AUDIT_SQL = STAR_SQL + """
+SELECT count(*) FILTER (WHERE location_id IS NULL) AS missing_location_id,
+       count(*) FILTER (WHERE crop_id IS NULL) AS missing_crop_id,
+       count(*) FILTER (WHERE year IS NULL) AS missing_year
+FROM fact_production"""
+
+UNMAPPED_STATES_SQL = f"""SELECT DISTINCT {title_case_sql('State')} AS state FROM crop_yield_raw
+WHERE State IS NOT NULL AND {title_case_sql('State')} NOT IN (SELECT state FROM zone_map)"""
+
+NORMALIZE_COLUMN_NAMES_SQL = """SELECT table_name, CAST(column_index AS INTEGER) AS position, column_name AS raw_name,
+       replace(lower(trim(column_name)), ' ', '_') AS normalized_name
+FROM duckdb_columns() WHERE table_name IN ('crop_yield_raw', 'retail_orders')"""

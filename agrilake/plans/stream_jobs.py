@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agrilake.plans.common import job_folder
+from agrilake.plans.common import CLEANED_ROWS_SQL, CROP_ROWS_SQL, job_folder, title_case_sql
+from agrilake.plans.crop_steps import CLEAN_CROP_DATA_SQL, UNMAPPED_STATES_SQL
+from agrilake.plans.sales_jobs import SALES_DAILY_TOTALS_SQL
 from agrilake.sources.tables import read_zone_map
 from agrilake.streaming import queries
 from agrilake.streaming.sources import crop_stream, sales_stream
@@ -50,3 +52,19 @@ def stream_unmapped_state_alerts(spark: SparkSession, table_dir: str) -> DataFra
     alerts = queries.unmapped_state_alerts(crop_stream(spark, table_dir, CROP_FILES), read_zone_map(spark, table_dir))
     queries.start_alerts(alerts, f"{folder}/alerts", f"{folder}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{folder}/alerts")
+
+
+# Reference SQL (DuckDB): once all files have landed, each stream equals a batch result.
+
+STREAM_CLEAN_CROP_ROWS_SQL = CLEAN_CROP_DATA_SQL
+
+STREAM_STATE_YEAR_TOTALS_SQL = f"""WITH {CROP_ROWS_SQL},
+{CLEANED_ROWS_SQL}
+SELECT {title_case_sql('state')} AS state, crop_year, count(*) AS rows, sum(production) AS total_production,
+       sum(area) AS total_area
+FROM cleaned_rows WHERE state IS NOT NULL AND crop_year IS NOT NULL
+GROUP BY 1, 2"""
+
+STREAM_SALES_DAILY_TOTALS_SQL = SALES_DAILY_TOTALS_SQL
+
+STREAM_UNMAPPED_STATE_ALERTS_SQL = UNMAPPED_STATES_SQL
