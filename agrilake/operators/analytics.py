@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from agrilake.operators.keys import positions
 from agrilake.operators.star import Star
 
-_HAS_YIELD = F.col("yield").isNotNull()
+def _has_yield() -> Column:
+    return F.col("yield").isNotNull()
 
 
 def _yield_production() -> Column:
-    return F.sum(F.when(_HAS_YIELD, F.col("production")))
+    return F.sum(F.when(_has_yield(), F.col("production")))
 
 
 def _yield_area() -> Column:
-    return F.sum(F.when(_HAS_YIELD, F.col("area")))
+    return F.sum(F.when(_has_yield(), F.col("area")))
 
 
 def _ratio(num: str, den: str) -> Column:
@@ -83,7 +84,7 @@ def crop_share_of_state_production(star: Star) -> DataFrame:
 
 def yield_yoy_change_by_crop(star: Star) -> DataFrame:
     """Weighted yield per crop and year with the change from the crop's previous observed year."""
-    rows = _with_crop(star.fact_production.where(F.col("year").isNotNull() & _HAS_YIELD), star)
+    rows = _with_crop(star.fact_production.where(F.col("year").isNotNull() & _has_yield()), star)
     per_year = rows.groupBy("crop_name", "year").agg(
         F.sum("production").alias("_p"), F.sum("area").alias("_a")
     ).withColumn("weighted_yield", _ratio("_p", "_a"))
@@ -141,7 +142,7 @@ def rainfall_yield_correlation_by_crop(star: Star, min_pairs: int = 3) -> DataFr
     """Pearson correlation of annual rainfall and yield per crop; NULL below ``min_pairs``
     pairs or when either has zero variance."""
     rows = _with_crop(
-        star.fact_production.where(F.col("annual_rainfall").isNotNull() & _HAS_YIELD), star
+        star.fact_production.where(F.col("annual_rainfall").isNotNull() & _has_yield()), star
     )
     agg = rows.groupBy("crop_name").agg(
         F.count(F.lit(1)).alias("pairs"),
@@ -180,7 +181,7 @@ def season_mix_by_zone(star: Star) -> DataFrame:
 
 def state_rank_by_yield_per_crop(star: Star) -> DataFrame:
     """Dense rank of states by weighted yield within each crop and year."""
-    fact = star.fact_production.where(F.col("year").isNotNull() & _HAS_YIELD)
+    fact = star.fact_production.where(F.col("year").isNotNull() & _has_yield())
     rows = _with_crop(_with_location(star, fact), star)
     per_state = (
         rows.groupBy("crop_name", "year", "state")
@@ -237,7 +238,7 @@ def approx_distinct_panel_keys(prepared: DataFrame, relative_sd: float = 0.01) -
 
 def approx_yield_quantiles_by_crop(star: Star, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of recomputed yield per crop, exact row count."""
-    rows = _with_crop(star.fact_production.where(_HAS_YIELD), star)
+    rows = _with_crop(star.fact_production.where(_has_yield()), star)
     agg = rows.groupBy("crop_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("yield", [0.1, 0.5, 0.9], accuracy).alias("_q"),
@@ -252,7 +253,7 @@ def yield_outliers_by_crop(star: Star, threshold: float = 3.0) -> DataFrame:
     The per-crop mean and deviation come from an aggregate (partial aggregation, so a crop
     with a large share of the rows is not gathered in one task) joined back to the rows.
     """
-    rows = _with_crop(star.fact_production.where(_HAS_YIELD), star)
+    rows = _with_crop(star.fact_production.where(_has_yield()), star)
     stats = rows.groupBy("crop_name").agg(F.avg("yield").alias("_m"), F.stddev_pop("yield").alias("_s"))
     joined = rows.join(stats, on="crop_name", how="inner")
     z = (F.col("yield") - F.col("_m")) / F.col("_s")
@@ -264,7 +265,7 @@ def yield_outliers_by_crop(star: Star, threshold: float = 3.0) -> DataFrame:
 def crop_yield_trend_forecast(star: Star, first_year: int = 2021, last_year: int = 2025) -> DataFrame:
     """Linear trend of weighted yield on year per crop and state (at least two years),
     projected to ``first_year..last_year``; each observed year is one point."""
-    fact = star.fact_production.where(F.col("year").isNotNull() & _HAS_YIELD)
+    fact = star.fact_production.where(F.col("year").isNotNull() & _has_yield())
     rows = _with_crop(_with_location(star, fact), star)
     points = (
         rows.groupBy("crop_name", "state", "year")
