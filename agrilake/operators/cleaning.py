@@ -61,9 +61,28 @@ def repair_rule_counts(df: DataFrame) -> DataFrame:
     return counts.unpivot([], list(rule), "rule", "rows_changed")
 
 
+def label_lookup(df: DataFrame, col_name: str) -> DataFrame:
+    """``(raw, conformed)`` for each distinct non-null spelling of a label column.
+
+    The distinct spellings are found with partial aggregation and title-cased after the
+    shuffle, so the text work runs once per spelling and in parallel, not once per row.
+    """
+    spellings = df.select(F.col(col_name).alias("raw")).where(F.col("raw").isNotNull()).distinct()
+    return spellings.select("raw", title_case(F.col("raw")).alias("conformed"))
+
+
 def conform_labels(df: DataFrame, cols: tuple[str, ...] = ("crop", "season")) -> DataFrame:
-    """Replace crop and season labels by their trimmed title case, so spelling variants agree."""
-    return df.withColumns({c: title_case(F.col(c)) for c in cols})
+    """Replace crop and season labels by their trimmed title case, so spelling variants agree.
+
+    Each row picks its label up from the small spelling lookup (an equi-join that the
+    adaptive planner broadcasts once it has measured the lookup), keeping the row count.
+    """
+    out = df
+    for c in cols:
+        lookup = label_lookup(df, c).select(F.col("raw").alias(f"_raw_{c}"), F.col("conformed").alias(f"_label_{c}"))
+        out = out.join(lookup, F.col(c) == F.col(f"_raw_{c}"), "left").withColumn(c, F.col(f"_label_{c}"))
+        out = out.drop(f"_raw_{c}", f"_label_{c}")
+    return out.select(*df.columns)
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:

@@ -60,8 +60,14 @@ class Star:
 
 
 def normalized_states(df: DataFrame) -> DataFrame:
-    """Distinct non-null states, trimmed and title-cased."""
-    return df.select(title_case(F.col("state")).alias("state")).where(F.col("state").isNotNull()).distinct()
+    """Distinct non-null states, trimmed and title-cased (title-cased once per spelling)."""
+    return state_lookup(df).select("state").distinct()
+
+
+def state_lookup(df: DataFrame) -> DataFrame:
+    """``(raw_state, state)``: each distinct non-null raw spelling with its title-cased form."""
+    spellings = df.select(F.col("state").alias("raw_state")).where(F.col("raw_state").isNotNull()).distinct()
+    return spellings.select("raw_state", title_case(F.col("raw_state")).alias("state"))
 
 
 def dim_location(df: DataFrame, zones: DataFrame) -> DataFrame:
@@ -99,16 +105,20 @@ def dim_year(df: DataFrame) -> DataFrame:
 def fact_production(distinct_rows: DataFrame, locations: DataFrame, crops: DataFrame) -> DataFrame:
     """One fact row per distinct source row, with surrogate keys and recomputed yield.
 
-    State is title-cased after the de-duplication, so rows that differ only in the spelling
-    of the state stay separate rows. A season of NULL matches a crop_type of NULL. Rows with
-    no match keep NULL keys. Yield is production / area on every row (NULL for zero area).
+    The location key is found through the raw spelling of the state (each spelling maps to
+    its title-cased state and that state's key), so rows that differ only in the spelling
+    of the state stay separate rows, and no row is title-cased. A season of NULL matches a
+    crop_type of NULL. Rows with no match keep NULL keys. Yield is production / area on
+    every row (NULL for zero area).
     """
-    rows = distinct_rows.withColumn("state", title_case(F.col("state")))
-    with_location = rows.join(locations.select("location_id", "state"), on="state", how="left")
+    spelling_keys = state_lookup(distinct_rows).join(locations.select("location_id", "state"), on="state", how="inner")
+    with_location = distinct_rows.join(
+        spelling_keys.select("raw_state", "location_id"), F.col("state") == F.col("raw_state"), how="left"
+    )
     crop_keys = crops.select("crop_id", "crop_name", "crop_type")
     matched = with_location.join(
         crop_keys,
-        (with_location["crop"] == crop_keys["crop_name"]) & with_location["season"].eqNullSafe(crop_keys["crop_type"]),
+        (F.col("crop") == F.col("crop_name")) & F.col("season").eqNullSafe(F.col("crop_type")),
         how="left",
     )
     return matched.select(
@@ -134,6 +144,30 @@ def build_star(prepared: DataFrame, zones: DataFrame) -> Star:
     return Star(locations, crops, years, fact_production(distinct_rows, locations, crops))
 
 
+def write_star(prepared: DataFrame, zones: DataFrame, folder: str) -> Star:
+    """Build the star and publish its four tables under ``folder``; return them read back.
+
+    The de-duplicated rows are written once to ``folder/_staging`` and every table is
+    derived from that copy, and the fact is joined to the dimensions as written, so the
+    source is scanned and de-duplicated once and the surrogate keys are computed once.
+    The written copy also cuts the lineage: a lost executor recomputes from it, not from
+    the raw scan.
+    """
+    require_roles(prepared)
+    spark = prepared.sparkSession
+    base = folder.rstrip("/")
+    staging = f"{base}/_staging/distinct_rows"
+    dedup_rows(prepared.select(*CROP_COLUMNS)).write.mode("overwrite").parquet(staging)
+    distinct_rows = spark.read.parquet(staging)
+    dim_location(distinct_rows, zones).write.mode("overwrite").parquet(f"{base}/dim_location")
+    dim_crop(distinct_rows).write.mode("overwrite").parquet(f"{base}/dim_crop")
+    dim_year(distinct_rows).write.mode("overwrite").parquet(f"{base}/dim_year")
+    locations = spark.read.parquet(f"{base}/dim_location")
+    crops = spark.read.parquet(f"{base}/dim_crop")
+    fact_production(distinct_rows, locations, crops).write.mode("overwrite").parquet(f"{base}/fact_production")
+    return Star.read(spark, base)
+
+
 def missing_key_audit(fact: DataFrame) -> DataFrame:
     """Fact rows lacking a location key, a crop key or a year (a row can count in several)."""
     return fact.agg(

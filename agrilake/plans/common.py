@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agrilake.operators.cleaning import normalized_crop_rows, prepared_crop_rows
-from agrilake.operators.star import Star, build_star
-from agrilake.sources.storage import input_key, work_dir
-from agrilake.sources.tables import read_crop_raw, read_zone_map
+from agrilake.operators.star import STAR_TABLES, Star, build_star, write_star
+from agrilake.sources.storage import input_fingerprint, input_key, is_done, mark_done, work_dir
+from agrilake.sources.tables import read_crop_raw, read_zone_map, table_path
 
 
 def crop_rows(spark: SparkSession, table_dir: str, with_row_key: bool = False) -> DataFrame:
@@ -25,6 +25,43 @@ def crop_star(spark: SparkSession, table_dir: str) -> Star:
     return build_star(prepared_rows(spark, table_dir), read_zone_map(spark, table_dir))
 
 
+def star_folder(spark: SparkSession, table_dir: str) -> str:
+    """Where the star built from these exact input files is published.
+
+    The folder is keyed by the inputs' paths, sizes and modification times, so a changed
+    input never reads a star built from older data.
+    """
+    key = input_fingerprint(spark, table_path(table_dir, "crop_yield_raw"), table_path(table_dir, "zone_map"))
+    return work_dir(spark, "star", key)
+
+
+def publish_star(spark: SparkSession, table_dir: str) -> Star:
+    """Build the star from the source tables, publish its four tables together (replacing an
+    earlier build) and return them read back."""
+    folder = star_folder(spark, table_dir)
+    star = write_star(prepared_rows(spark, table_dir), read_zone_map(spark, table_dir), f"{folder}/tables")
+    mark_done(spark, folder)
+    return star
+
+
+def published_star(spark: SparkSession, table_dir: str) -> Star:
+    """The published star of these inputs, built first if there is none yet.
+
+    Reports read the published tables instead of rebuilding the star from raw rows each
+    time: the build is a full scan and a de-duplication shuffle, the reports then read a
+    few columns of the fact and the small dimensions.
+    """
+    folder = star_folder(spark, table_dir)
+    # A rebuild from the same inputs gives identical tables, so only a table whose rewrite
+    # was cut short (no commit marker) forces a new build.
+    complete = is_done(spark, folder, "_DONE") and all(
+        is_done(spark, f"{folder}/tables/{name}") for name in STAR_TABLES
+    )
+    if complete:
+        return Star.read(spark, f"{folder}/tables")
+    return publish_star(spark, table_dir)
+
+
 def job_folder(spark: SparkSession, job: str, table_dir: str) -> str:
     """Output folder of one job for one input folder."""
     return work_dir(spark, job, input_key(table_dir))

@@ -1,76 +1,86 @@
-"""Analytic reports over the crop star schema, one job per report."""
+"""Analytic reports over the crop star schema, one job per report.
+
+Each report reads the star published for its input tables (built on first use, see
+``plans.common.published_star``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from agrilake.operators import analytics
-from agrilake.plans.common import CLEANED_ROWS_SQL, CROP_ROWS_SQL, PREPARED_ROWS_SQL, STAR_SQL, crop_star, prepared_rows, title_case_sql
+from agrilake.plans.common import (
+    CLEANED_ROWS_SQL,
+    CROP_ROWS_SQL,
+    PREPARED_ROWS_SQL,
+    STAR_SQL,
+    prepared_rows,
+    published_star,
+)
 
 
 def zone_decade_yield(spark: SparkSession, table_dir: str) -> DataFrame:
     """Production and area-weighted yield by zone and decade."""
-    return analytics.zone_decade_yield(crop_star(spark, table_dir))
+    return analytics.zone_decade_yield(published_star(spark, table_dir))
 
 
 def production_by_state_year(spark: SparkSession, table_dir: str) -> DataFrame:
     """Production, area and weighted yield per state and year."""
-    return analytics.production_by_state_year(crop_star(spark, table_dir))
+    return analytics.production_by_state_year(published_star(spark, table_dir))
 
 
 def crop_share_of_state_production(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each crop's share of its state's production over all years."""
-    return analytics.crop_share_of_state_production(crop_star(spark, table_dir))
+    return analytics.crop_share_of_state_production(published_star(spark, table_dir))
 
 
 def yield_yoy_change_by_crop(spark: SparkSession, table_dir: str) -> DataFrame:
     """Weighted yield per crop and year, with the change from the previous observed year."""
-    return analytics.yield_yoy_change_by_crop(crop_star(spark, table_dir))
+    return analytics.yield_yoy_change_by_crop(published_star(spark, table_dir))
 
 
 def top_crops_by_zone(spark: SparkSession, table_dir: str) -> DataFrame:
     """The five crops with the largest production in each zone."""
-    return analytics.top_crops_by_zone(crop_star(spark, table_dir))
+    return analytics.top_crops_by_zone(published_star(spark, table_dir))
 
 
 def policy_era_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Production, weighted yield and breadth of states and crops per policy era."""
-    return analytics.policy_era_summary(crop_star(spark, table_dir))
+    return analytics.policy_era_summary(published_star(spark, table_dir))
 
 
 def rainfall_yield_correlation_by_crop(spark: SparkSession, table_dir: str) -> DataFrame:
     """Correlation of yield with annual rainfall, per crop."""
-    return analytics.rainfall_yield_correlation_by_crop(crop_star(spark, table_dir))
+    return analytics.rainfall_yield_correlation_by_crop(published_star(spark, table_dir))
 
 
 def input_intensity_by_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fertilizer and pesticide per unit of area, per state and policy era."""
-    return analytics.input_intensity_by_state(crop_star(spark, table_dir))
+    return analytics.input_intensity_by_state(published_star(spark, table_dir))
 
 
 def season_mix_by_zone(spark: SparkSession, table_dir: str) -> DataFrame:
     """Share of each zone's cropped area per season."""
-    return analytics.season_mix_by_zone(crop_star(spark, table_dir))
+    return analytics.season_mix_by_zone(published_star(spark, table_dir))
 
 
 def state_rank_by_yield_per_crop(spark: SparkSession, table_dir: str) -> DataFrame:
     """States ranked by weighted yield within each crop and year."""
-    return analytics.state_rank_by_yield_per_crop(crop_star(spark, table_dir))
+    return analytics.state_rank_by_yield_per_crop(published_star(spark, table_dir))
 
 
 def cumulative_production_by_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """Running total of each state's production across years."""
-    return analytics.cumulative_production_by_state(crop_star(spark, table_dir))
+    return analytics.cumulative_production_by_state(published_star(spark, table_dir))
 
 
 def crop_diversity_by_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct crops and crop-season pairs per state and year."""
-    return analytics.crop_diversity_by_state(crop_star(spark, table_dir))
+    return analytics.crop_diversity_by_state(published_star(spark, table_dir))
 
 
 def production_rollup_zone_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """Production by zone and state with subtotals and a grand total."""
-    return analytics.production_rollup_zone_state(crop_star(spark, table_dir))
+    return analytics.production_rollup_zone_state(published_star(spark, table_dir))
 
 
 def approx_distinct_panel_keys(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -80,17 +90,17 @@ def approx_distinct_panel_keys(spark: SparkSession, table_dir: str) -> DataFrame
 
 def approx_yield_quantiles_by_crop(spark: SparkSession, table_dir: str) -> DataFrame:
     """Approximate yield percentiles per crop."""
-    return analytics.approx_yield_quantiles_by_crop(crop_star(spark, table_dir))
+    return analytics.approx_yield_quantiles_by_crop(published_star(spark, table_dir))
 
 
 def yield_outliers_by_crop(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fact rows whose yield is far from their crop's usual yield."""
-    return analytics.yield_outliers_by_crop(crop_star(spark, table_dir))
+    return analytics.yield_outliers_by_crop(published_star(spark, table_dir))
 
 
 def crop_yield_trend_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
     """Weighted yield per crop and state projected to 2021-2025 from its linear trend."""
-    return analytics.crop_yield_trend_forecast(crop_star(spark, table_dir))
+    return analytics.crop_yield_trend_forecast(published_star(spark, table_dir))
 
 
 def reported_vs_computed_yield(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ from agrilake.plans.common import (
     CROP_ROWS_SQL,
     STAR_SQL,
     crop_rows,
-    crop_star,
     job_folder,
     publish,
+    publish_star,
+    published_star,
+    star_folder,
     title_case_sql,
 )
 from agrilake.schema import CROP_COLUMNS, CROP_RAW_SCHEMA, column_roles, normalize_name, require_roles
@@ -184,34 +186,31 @@ def synthetic_vs_base_check(spark: SparkSession, table_dir: str, seed: int = EXT
 
 
 def build_dim_location(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Write and return the location dimension."""
-    star = crop_star(spark, table_dir)
-    return publish(star.dim_location, f"{job_folder(spark, 'dims', table_dir)}/dim_location")
+    """The published location dimension (the star is built and written on first use)."""
+    return published_star(spark, table_dir).dim_location
 
 
 def build_dim_crop(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Write and return the crop dimension."""
-    star = crop_star(spark, table_dir)
-    return publish(star.dim_crop, f"{job_folder(spark, 'dims', table_dir)}/dim_crop")
+    """The published crop dimension."""
+    return published_star(spark, table_dir).dim_crop
 
 
 def build_dim_year(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Write and return the year dimension."""
-    star = crop_star(spark, table_dir)
-    return publish(star.dim_year, f"{job_folder(spark, 'dims', table_dir)}/dim_year")
+    """The published year dimension."""
+    return published_star(spark, table_dir).dim_year
 
 
 def build_fact_production(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Write the production fact and its missing-key audit; return the fact."""
-    folder = job_folder(spark, "fact", table_dir)
-    fact = publish(crop_star(spark, table_dir).fact_production, f"{folder}/fact_production")
-    star_ops.missing_key_audit(fact).write.mode("overwrite").parquet(f"{folder}/missing_key_audit")
+    """The published production fact, with its missing-key audit written beside it."""
+    fact = published_star(spark, table_dir).fact_production
+    audit = f"{star_folder(spark, table_dir)}/audit/missing_key_audit"
+    star_ops.missing_key_audit(fact).write.mode("overwrite").parquet(audit)
     return fact
 
 
 def fact_missing_key_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fact rows lacking a location key, a crop key or a year."""
-    return star_ops.missing_key_audit(crop_star(spark, table_dir).fact_production)
+    return star_ops.missing_key_audit(published_star(spark, table_dir).fact_production)
 
 
 def unmapped_states(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -222,9 +221,7 @@ def unmapped_states(spark: SparkSession, table_dir: str) -> DataFrame:
 def model_star(spark: SparkSession, prepared: DataFrame, zones: DataFrame, folder: str, audit_folder: str) -> DataFrame:
     """Build and publish the four star tables under ``folder`` with their audits under
     ``audit_folder``; return the published fact."""
-    built = star_ops.build_star(prepared, zones)
-    built.write(folder)
-    published = star_ops.Star.read(spark, folder)
+    published = star_ops.write_star(prepared, zones, folder)
     star_ops.unmapped_states(prepared, zones).write.mode("overwrite").parquet(f"{audit_folder}/unmapped_states")
     star_ops.missing_key_audit(published.fact_production).write.mode("overwrite").parquet(
         f"{audit_folder}/missing_key_audit"
@@ -233,11 +230,16 @@ def model_star(spark: SparkSession, prepared: DataFrame, zones: DataFrame, folde
 
 
 def model_crop_star(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Build the star from the cleaned, conformed crop table, publish it with its audits, and
-    return the fact."""
-    folder = job_folder(spark, "star", table_dir)
-    prepared = cleaning.conform_labels(cleaning.clean_crop_rows(crop_rows(spark, table_dir).select(*CROP_COLUMNS)))
-    return model_star(spark, prepared, read_zone_map(spark, table_dir), f"{folder}/tables", f"{folder}/audit")
+    """Build the star from the cleaned, conformed crop table, publish its four tables together
+    with the audits (states without a zone, missing fact keys), and return the fact."""
+    require_roles(crop_rows(spark, table_dir))
+    star = publish_star(spark, table_dir)
+    audit = f"{star_folder(spark, table_dir)}/audit"
+    star_ops.unmapped_states(crop_rows(spark, table_dir), read_zone_map(spark, table_dir)).write.mode(
+        "overwrite"
+    ).parquet(f"{audit}/unmapped_states")
+    star_ops.missing_key_audit(star.fact_production).write.mode("overwrite").parquet(f"{audit}/missing_key_audit")
+    return star.fact_production
 
 
 # Reference SQL (DuckDB) of the steps above, over the views crop_yield_raw and zone_map.
