@@ -61,6 +61,10 @@ def repair_rule_counts(df: DataFrame) -> DataFrame:
     return counts.unpivot([], list(rule), "rule", "rows_changed")
 
 
+# Largest spelling lookup (a few short strings per row) shipped whole to every task.
+LOOKUP_BROADCAST_MAX_ROWS = 200_000
+
+
 def label_lookup(df: DataFrame, col_name: str) -> DataFrame:
     """``(raw, conformed)`` for each distinct non-null spelling of a label column.
 
@@ -71,16 +75,25 @@ def label_lookup(df: DataFrame, col_name: str) -> DataFrame:
     return spellings.select("raw", title_case(F.col("raw")).alias("conformed"))
 
 
-def conform_labels(df: DataFrame, cols: tuple[str, ...] = ("crop", "season")) -> DataFrame:
+def conform_labels(
+    df: DataFrame, cols: tuple[str, ...] = ("crop", "season"), max_lookup_rows: int = LOOKUP_BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Replace crop and season labels by their trimmed title case, so spelling variants agree.
 
-    Each row picks its label up from the small spelling lookup (an equi-join that the
-    adaptive planner broadcasts once it has measured the lookup), keeping the row count.
+    Title-casing is regex work, several times the cost of a hash probe, so it runs once per
+    distinct spelling and each row picks its label up from that lookup through a broadcast
+    join: the rows are neither shuffled nor re-cased. The lookup's rows are counted first;
+    a lookup over ``max_lookup_rows`` is not broadcast and the rows are title-cased in
+    place instead, which gives the same labels.
     """
     out = df
     for c in cols:
-        lookup = label_lookup(df, c).select(F.col("raw").alias(f"_raw_{c}"), F.col("conformed").alias(f"_label_{c}"))
-        out = out.join(lookup, F.col(c) == F.col(f"_raw_{c}"), "left").withColumn(c, F.col(f"_label_{c}"))
+        lookup = label_lookup(df, c)
+        if lookup.count() > max_lookup_rows:
+            out = out.withColumn(c, title_case(F.col(c)))
+            continue
+        renamed = lookup.select(F.col("raw").alias(f"_raw_{c}"), F.col("conformed").alias(f"_label_{c}"))
+        out = out.join(F.broadcast(renamed), F.col(c) == F.col(f"_raw_{c}"), "left").withColumn(c, F.col(f"_label_{c}"))
         out = out.drop(f"_raw_{c}", f"_label_{c}")
     return out.select(*df.columns)
 

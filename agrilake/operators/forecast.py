@@ -1,8 +1,8 @@
 """Linear trends of sales and yields, fitted with Spark's regression aggregates.
 
 A fit is one aggregate (``regr_slope``, ``regr_intercept``, ...) with partial aggregation,
-so it runs over any number of rows without collecting them; its single result row is
-joined to the rows it scores. When every x is equal the slope is 0 and the intercept is
+so it runs over any number of rows without collecting them; the rows it scores read its
+single result row as a scalar subquery, which Spark runs once and reuses. When every x is equal the slope is 0 and the intercept is
 the mean of y.
 """
 
@@ -45,6 +45,12 @@ def sales_trend_fit(history: DataFrame) -> DataFrame:
     return checked
 
 
+def fit_values(fit: DataFrame, *names: str) -> dict[str, Column]:
+    """Columns of a one-row result, read as one scalar subquery (run once, then reused)."""
+    packed = fit.select(F.struct(*names).alias("fit")).scalar()
+    return {name: packed.getField(name) for name in names}
+
+
 def _trend(fit_slope: Column, fit_intercept: Column, day: Column) -> Column:
     return fit_intercept + fit_slope * date_ordinal(day).cast("double")
 
@@ -54,10 +60,10 @@ def forecast_rows(history: DataFrame, year: int = 2021, seed: int = 11, noise_sc
     """One row per day of ``year``: sales = trend + normal noise with deviation
     ``noise_scale * sales_stddev``, rounded half to even to cents (not clamped). Adds the
     noiseless ``trend`` column."""
-    fit = sales_trend_fit(history).select("slope", "intercept", "sales_stddev")
-    days = generated_sales_days(history, year, seed, products).crossJoin(F.broadcast(fit))
-    trend = _trend(F.col("slope"), F.col("intercept"), F.col("order_date"))
-    noise = F.lit(noise_scale) * F.coalesce(F.col("sales_stddev"), F.lit(0.0)) * normal_draw(
+    fit = fit_values(sales_trend_fit(history), "slope", "intercept", "sales_stddev")
+    days = generated_sales_days(history, year, seed, products)
+    trend = _trend(fit["slope"], fit["intercept"], F.col("order_date"))
+    noise = F.lit(noise_scale) * F.coalesce(fit["sales_stddev"], F.lit(0.0)) * normal_draw(
         seed, "sales", date_ordinal(F.col("order_date"))
     )
     return days.withColumns({"trend": trend, "sales": round_half_even(trend + noise, 2)})
@@ -99,12 +105,12 @@ def backtest(history: DataFrame, test_year: int = 2020) -> DataFrame:
     end = F.to_date(F.lit(f"{test_year + 1}-01-01"))
     train = rows.where(F.col("order_date") < start)
     test = rows.where((F.col("order_date") >= start) & (F.col("order_date") < end))
-    fit = sales_trend_fit(train).select("slope", "intercept", F.col("n_rows").alias("train_rows"))
-    err = _trend(F.col("slope"), F.col("intercept"), F.col("order_date")) - F.col("sales")
-    scored = test.crossJoin(F.broadcast(fit)).agg(
+    fit = fit_values(sales_trend_fit(train), "slope", "intercept", "n_rows")
+    err = _trend(fit["slope"], fit["intercept"], F.col("order_date")) - F.col("sales")
+    return test.agg(
+        fit["n_rows"].alias("train_rows"),
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(err).alias("bias"),
     )
-    return fit.select("train_rows").crossJoin(scored).select("train_rows", "test_rows", "mae", "rmse", "bias")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from agrilake.functions.numeric import decade_label, policy_era, safe_ratio
 from agrilake.functions.text import title_case
-from agrilake.operators.cleaning import dedup_rows
+from agrilake.operators.cleaning import LOOKUP_BROADCAST_MAX_ROWS, dedup_rows
 from agrilake.operators.keys import gapless_ids
 from agrilake.schema import CROP_COLUMNS, require_roles
 
@@ -102,19 +102,28 @@ def dim_year(df: DataFrame) -> DataFrame:
     return years.select("year", decade_label(F.col("year")).alias("decade"), policy_era(F.col("year")).alias("policy_era"))
 
 
-def fact_production(distinct_rows: DataFrame, locations: DataFrame, crops: DataFrame) -> DataFrame:
+def fact_production(
+    distinct_rows: DataFrame, locations: DataFrame, crops: DataFrame, max_lookup_rows: int = LOOKUP_BROADCAST_MAX_ROWS
+) -> DataFrame:
     """One fact row per distinct source row, with surrogate keys and recomputed yield.
 
     The location key is found through the raw spelling of the state (each spelling maps to
     its title-cased state and that state's key), so rows that differ only in the spelling
-    of the state stay separate rows, and no row is title-cased. A season of NULL matches a
-    crop_type of NULL. Rows with no match keep NULL keys. Yield is production / area on
-    every row (NULL for zero area).
+    of the state stay separate rows, and no row is title-cased. The spelling lookup is
+    broadcast after its rows are counted; past the bound each row's state is title-cased
+    instead. A season of NULL matches a crop_type of NULL. Rows with no match keep NULL
+    keys. Yield is production / area on every row (NULL for zero area).
     """
-    spelling_keys = state_lookup(distinct_rows).join(locations.select("location_id", "state"), on="state", how="inner")
-    with_location = distinct_rows.join(
-        spelling_keys.select("raw_state", "location_id"), F.col("state") == F.col("raw_state"), how="left"
-    )
+    spellings = state_lookup(distinct_rows)
+    if spellings.count() <= max_lookup_rows:
+        spelling_keys = spellings.join(locations.select("location_id", "state"), on="state", how="inner")
+        with_location = distinct_rows.join(
+            F.broadcast(spelling_keys.select("raw_state", "location_id")), F.col("state") == F.col("raw_state"), how="left"
+        )
+    else:
+        # Too many spellings to broadcast: title-case each row's state and look its key up.
+        keyed = locations.select("location_id", F.col("state").alias("_state"))
+        with_location = distinct_rows.join(keyed, title_case(F.col("state")) == F.col("_state"), how="left")
     crop_keys = crops.select("crop_id", "crop_name", "crop_type")
     matched = with_location.join(
         crop_keys,

@@ -81,3 +81,13 @@ def test_label_variants_sum_to_conformed_counts(spark):
     assert crop == {"rice": ("Rice", 1), "Rice": ("Rice", 2), " RICE": ("Rice", 1)}
     seasons = variants.where("column_name = 'season'").agg(F.sum("rows")).first()[0]
     assert seasons == 3
+
+
+def test_conform_labels_without_lookup_broadcast(spark):
+    """Past the lookup bound labels are title-cased row by row: the same labels come out."""
+    rows = [(c, 2000, s, "Goa", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for c, s in
+            [("rice", "Kharif     "), ("Rice", "kharif"), (" RICE", None), (None, "rabi"), ("\u2003maize\u00a0", "Rabi")]]
+    df = spark.createDataFrame(rows, SCHEMA)
+    via_lookup = cleaning.conform_labels(df)
+    in_place = cleaning.conform_labels(df, max_lookup_rows=0)
+    assert sorted(map(str, via_lookup.collect())) == sorted(map(str, in_place.collect()))

@@ -63,3 +63,16 @@ def test_shares_sum_to_one(spark, odd_dir):
                       (season_mix_by_zone(spark, odd_dir), "zone")):
         sums = df.groupBy(group).agg({"share": "sum"}).collect()
         assert all(abs(r[1] - 1.0) < 1e-9 for r in sums if r[1] is not None)
+
+
+def test_fact_keys_without_spelling_broadcast(spark):
+    """Past the lookup bound each row's state is title-cased in place: same fact rows."""
+    from agrilake.operators.cleaning import dedup_rows
+    from agrilake.operators.star import dim_crop, dim_location, fact_production
+    from agrilake.schema import CROP_COLUMNS
+
+    rows = dedup_rows(_input(spark).select(*CROP_COLUMNS))
+    locations, crops = dim_location(rows, _zones(spark)), dim_crop(rows)
+    broadcast = fact_production(rows, locations, crops)
+    in_place = fact_production(rows, locations, crops, max_lookup_rows=0)
+    assert sorted(map(str, broadcast.collect())) == sorted(map(str, in_place.collect()))
