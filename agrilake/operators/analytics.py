@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agrilake.operators.keys import positions
-from agrilake.operators.star import Star
+from agrilake.operators.star import DIM_BROADCAST_MAX_ROWS, Star
+from agrilake.sources.storage import work_root
 
 def _has_yield() -> Column:
     return F.col("yield").isNotNull()
@@ -251,11 +252,13 @@ def yield_outliers_by_crop(star: Star, threshold: float = 3.0) -> DataFrame:
     crop's mean yield.
 
     The per-crop mean and deviation come from an aggregate (partial aggregation, so a crop
-    with a large share of the rows is not gathered in one task) joined back to the rows.
+    with a large share of the rows is not gathered in one task), broadcast back to the rows
+    when the measured crop dimension bounds its size.
     """
     rows = _with_crop(star.fact_production.where(_has_yield()), star)
     stats = rows.groupBy("crop_name").agg(F.avg("yield").alias("_m"), F.stddev_pop("yield").alias("_s"))
-    joined = rows.join(stats, on="crop_name", how="inner")
+    # One row per crop name: no more rows than the crop dimension.
+    joined = rows.join(F.broadcast(stats) if star.crop_groups_bounded() else stats, on="crop_name", how="inner")
     z = (F.col("yield") - F.col("_m")) / F.col("_s")
     return joined.where((F.col("_s") > 0) & (F.abs(F.col("yield") - F.col("_m")) > F.lit(threshold) * F.col("_s"))).select(
         "crop_name", "location_id", "year", "yield", z.alias("z")
@@ -286,7 +289,9 @@ def crop_yield_trend_forecast(star: Star, first_year: int = 2021, last_year: int
     )
 
 
-def reported_vs_computed_yield(prepared: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def reported_vs_computed_yield(
+    prepared: DataFrame, tolerance: float = 0.01, max_groups: int = DIM_BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Per crop: rows compared, rows whose reported yield agrees with production / area
     within ``tolerance``, and the exact lower median of reported / computed.
 
@@ -299,12 +304,18 @@ def reported_vs_computed_yield(prepared: DataFrame, tolerance: float = 0.01) ->
         & F.col("area").isNotNull() & (F.col("area") > 0) & (F.col("production") != 0)
     )
     ratios = prepared.where(ok).select("crop", (F.col("yield") / (F.col("production") / F.col("area"))).alias("r"))
+    work_root(prepared.sparkSession)
+    # The per-crop counts are written once (a reliable checkpoint) and counted, so the
+    # joins below can broadcast them instead of reshuffling the numbered rows by crop.
     counts = ratios.groupBy("crop").agg(
         F.count(F.lit(1)).alias("rows_compared"),
         F.count_if(F.abs(F.col("r") - F.lit(1.0)) <= F.lit(tolerance)).alias("rows_agreeing"),
-    )
-    numbered = positions(ratios, [F.col("r")], name="_pos", group_by=["crop"])
-    medians = numbered.join(counts, on="crop").where(
+    ).checkpoint()
+    few = counts.count() <= max_groups
+    numbered = positions(ratios, [F.col("r")], name="_pos", group_by=["crop"], few_groups=few)
+    medians = numbered.join(F.broadcast(counts) if few else counts, on="crop").where(
         F.col("_pos") == F.floor((F.col("rows_compared") + F.lit(1)) / F.lit(2))
     ).select("crop", F.col("r").alias("median_ratio"))
-    return counts.join(medians, on="crop", how="left").select("crop", "rows_compared", "rows_agreeing", "median_ratio")
+    return counts.join(F.broadcast(medians) if few else medians, on="crop", how="left").select(
+        "crop", "rows_compared", "rows_agreeing", "median_ratio"
+    )

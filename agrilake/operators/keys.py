@@ -26,10 +26,14 @@ def positions(
     order_by: list[Column | str],
     name: str = "position",
     group_by: list[str] | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order_by`` order within its group.
 
     The order must be total within each group (ties get distinct but arbitrary positions).
+    Each range partition holds a contiguous run of groups, so the offsets table has at
+    most partitions + groups - 1 rows; it is broadcast without groups, and with groups when
+    the caller has counted them (``few_groups``), so the sorted rows are never reshuffled.
     """
     groups = list(group_by or [])
     order = _cols(order_by)
@@ -54,7 +58,8 @@ def positions(
             F.col("_part").alias("_o_part"), *[F.col(g).alias(f"_o_{g}") for g in groups], "_before", "_first"
         )
         cond = [F.col("_part") == F.col("_o_part")] + [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in groups]
-        joined = sorted_rows.join(renamed, on=cond, how="inner").drop("_o_part", *[f"_o_{g}" for g in groups])
+        offsets_side = F.broadcast(renamed) if few_groups else renamed
+        joined = sorted_rows.join(offsets_side, on=cond, how="inner").drop("_o_part", *[f"_o_{g}" for g in groups])
     else:
         # One row per partition: a size bound set by the partition count, not by the data.
         joined = sorted_rows.join(F.broadcast(offsets), on="_part", how="inner")

@@ -9,7 +9,7 @@ run, so the four tables are always published together.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,18 +35,41 @@ FACT_COLUMNS = [
 ]
 
 
+DIMENSIONS = ("dim_location", "dim_crop", "dim_year")
+
+# Largest dimension, in rows, that reports ship whole to every task reading the fact.
+DIM_BROADCAST_MAX_ROWS = 1_000_000
+
+
 @dataclass(frozen=True)
 class Star:
-    """The four tables of one build."""
+    """The four tables of one build; ``dim_rows`` holds the dimensions' row counts once
+    they have been measured (see ``with_broadcast_dims``)."""
 
     dim_location: DataFrame
     dim_crop: DataFrame
     dim_year: DataFrame
     fact_production: DataFrame
+    dim_rows: dict[str, int] | None = field(default=None, compare=False)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in STAR_TABLES}
 
+    def with_broadcast_dims(self, max_rows: int = DIM_BROADCAST_MAX_ROWS) -> Star:
+        """The same star with every dimension of at most ``max_rows`` rows marked for
+        broadcast joins, so joining the fact to it never shuffles the fact.
+
+        The dimensions grow with the number of states, crops and years, not with the fact;
+        their rows are counted here, in one job, instead of trusting a size estimate. A
+        dimension over the bound is left to the planner.
+        """
+        tagged = [getattr(self, d).select(F.lit(d).alias("_dim")) for d in DIMENSIONS]
+        union = tagged[0].unionAll(tagged[1]).unionAll(tagged[2])
+        counted = union.groupBy("_dim").agg(F.count(F.lit(1)).alias("n")).collect()
+        rows = {d: 0 for d in DIMENSIONS} | {r["_dim"]: r["n"] for r in counted}
+        dims = [F.broadcast(getattr(self, d)) if rows[d] <= max_rows else getattr(self, d) for d in DIMENSIONS]
+        return Star(*dims, self.fact_production, dim_rows=rows)
+
     def write(self, folder: str) -> None:
         """Publish all four tables under ``folder``, replacing an earlier build."""
         for name, df in self.tables().items():
@@ -58,6 +81,11 @@ class Star:
         base = folder.rstrip("/")
         return cls(*[spark.read.parquet(f"{base}/{name}") for name in STAR_TABLES])
 
+    def crop_groups_bounded(self, max_rows: int = DIM_BROADCAST_MAX_ROWS) -> bool:
+        """Whether a table with one row per crop name is known to fit a broadcast: it has
+        at most as many rows as the measured crop dimension."""
+        return self.dim_rows is not None and self.dim_rows["dim_crop"] <= max_rows
+
 
 def normalized_states(df: DataFrame) -> DataFrame:
     """Distinct non-null states, trimmed and title-cased (title-cased once per spelling)."""

@@ -41,7 +41,7 @@ def publish_star(spark: SparkSession, table_dir: str) -> Star:
     folder = star_folder(spark, table_dir)
     star = write_star(prepared_rows(spark, table_dir), read_zone_map(spark, table_dir), f"{folder}/tables")
     mark_done(spark, folder)
-    return star
+    return star.with_broadcast_dims()
 
 
 def published_star(spark: SparkSession, table_dir: str) -> Star:
@@ -49,7 +49,7 @@ def published_star(spark: SparkSession, table_dir: str) -> Star:
 
     Reports read the published tables instead of rebuilding the star from raw rows each
     time: the build is a full scan and a de-duplication shuffle, the reports then read a
-    few columns of the fact and the small dimensions.
+    few columns of the fact and the small dimensions, which are counted and broadcast.
     """
     folder = star_folder(spark, table_dir)
     # A rebuild from the same inputs gives identical tables, so only a table whose rewrite
@@ -58,7 +58,7 @@ def published_star(spark: SparkSession, table_dir: str) -> Star:
         is_done(spark, f"{folder}/tables/{name}") for name in STAR_TABLES
     )
     if complete:
-        return Star.read(spark, f"{folder}/tables")
+        return Star.read(spark, f"{folder}/tables").with_broadcast_dims()
     return publish_star(spark, table_dir)
 
 
