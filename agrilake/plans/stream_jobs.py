@@ -29,8 +29,8 @@ def stream_clean_crop_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 def stream_state_year_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Production and area totals per state and crop year, kept up to date as rows land."""
     folder = job_folder(spark, "stream_totals", table_dir)
-    totals = queries.state_year_totals(crop_stream(spark, table_dir, CROP_FILES))
-    queries.start_snapshot(totals, f"{folder}/totals", f"{folder}/checkpoint").awaitTermination()
+    stream = crop_stream(spark, table_dir, CROP_FILES)
+    queries.start_state_year_totals(stream, f"{folder}/totals", f"{folder}/checkpoint").awaitTermination()
     return queries.read_latest_snapshot(spark, f"{folder}/totals")
 
 

@@ -3,12 +3,14 @@
 Each ``start_*`` function starts a query and returns its handle; the caller chooses the
 trigger (``available_now`` drains what has landed and stops, otherwise the query keeps
 running). Running totals keep their state in the state store and publish a full snapshot
-per epoch to ``<sink>/epoch=<id>``; readers take the latest epoch. A replayed epoch after a
+per epoch to ``<sink>/epoch=<id>``; readers take the latest committed epoch. A replayed epoch after a
 restart rewrites the same folder, so the snapshots are exactly-once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,7 @@ from agrilake.functions.text import title_case
 from agrilake.operators.cleaning import clean_crop_rows, normalized_crop_rows
 from agrilake.operators.sales import normalized_sales
 from agrilake.schema import CROP_COLUMNS
+from agrilake.sources.storage import is_done, list_entries
 
 
 def _trigger(writer, available_now: bool):
@@ -38,10 +41,11 @@ def start_clean_crop_rows(stream: DataFrame, sink: str, checkpoint: str, availab
     return _trigger(writer, available_now).start()
 
 
-def state_year_totals(stream: DataFrame) -> DataFrame:
-    """Running rows, production and area per title-cased state and crop year. No watermark:
-    a late row for any year still updates that year."""
-    rows = cleaned_crop_rows(stream).withColumn("state", title_case(F.col("state")))
+def spelling_year_totals(stream: DataFrame) -> DataFrame:
+    """Running rows, production and area per raw state spelling and crop year. No watermark:
+    a late row for any year still updates that year. The state store holds one row per
+    spelling and year, and no row is title-cased in the stream."""
+    rows = cleaned_crop_rows(stream)
     return (
         rows.where(F.col("state").isNotNull() & F.col("crop_year").isNotNull())
         .groupBy("state", "crop_year")
@@ -53,27 +57,62 @@ def state_year_totals(stream: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_writer(sink: str):
+def merge_state_spellings(totals: DataFrame) -> DataFrame:
+    """Totals per title-cased state and crop year, from totals per raw spelling and year."""
+    return (
+        totals.withColumn("state", title_case(F.col("state")))
+        .groupBy("state", "crop_year")
+        .agg(
+            F.sum("rows").cast("long").alias("rows"),
+            F.sum("total_production").alias("total_production"),
+            F.sum("total_area").alias("total_area"),
+        )
+    )
+
+
+def start_state_year_totals(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep production and area per title-cased state and crop year; each snapshot merges
+    the spellings of a state (a table bounded by spellings x years) before it is written."""
+    return start_snapshot(spelling_year_totals(stream), sink, checkpoint, available_now, finish=merge_state_spellings)
+
+
+def _snapshot_writer(sink: str, finish: Callable[[DataFrame], DataFrame] | None):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/epoch={epoch_id:012d}")
+        out = finish(batch) if finish else batch
+        out.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/epoch={epoch_id:012d}")
 
     return write
 
 
-def start_snapshot(totals: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_snapshot(
+    totals: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Publish the complete result of ``totals`` per epoch, passed through ``finish`` if given."""
     writer = (
         totals.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(sink))
+        .foreachBatch(_snapshot_writer(sink, finish))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now).start()
 
 
 def read_latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest complete snapshot written by a totals query."""
-    snapshots = spark.read.parquet(sink)
-    latest = snapshots.agg(F.max("epoch").alias("epoch"))
-    return snapshots.join(F.broadcast(latest), on="epoch", how="inner").drop("epoch")
+    """The newest complete snapshot written by a totals query.
+
+    Only the folder of the newest committed epoch is read (found by listing the sink), so
+    the cost does not grow with the number of epochs kept.
+    """
+    epochs = sorted(
+        name for name, is_dir in list_entries(spark, sink)
+        if is_dir and name.startswith("epoch=") and is_done(spark, f"{sink.rstrip('/')}/{name}")
+    )
+    if not epochs:
+        raise FileNotFoundError(f"no committed snapshot in {sink}")
+    return spark.read.parquet(f"{sink.rstrip('/')}/{epochs[-1]}")
 
 
 def parsed_sales(stream: DataFrame) -> DataFrame:
@@ -99,8 +138,14 @@ def start_sales_quarantine(stream: DataFrame, sink: str, checkpoint: str, availa
 
 
 def unmapped_state_alerts(stream: DataFrame, zones: DataFrame) -> DataFrame:
-    """One alert the first time a title-cased state without a zone is seen."""
-    states = stream.select(title_case(F.col("State")).alias("state")).where(F.col("state").isNotNull())
+    """One alert the first time a title-cased state without a zone is seen.
+
+    Repeated raw spellings are dropped first, so only a spelling never seen before is
+    title-cased and looked up; a second de-duplication keeps one alert per state when a
+    new spelling of an already reported state arrives.
+    """
+    spellings = stream.select(F.col("State").alias("raw")).where(F.col("raw").isNotNull()).dropDuplicates(["raw"])
+    states = spellings.select(title_case(F.col("raw")).alias("state"))
     unmapped = states.join(F.broadcast(zones.select("state")), on="state", how="left_anti")
     return unmapped.dropDuplicates(["state"])
 

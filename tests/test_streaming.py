@@ -40,9 +40,9 @@ def test_state_year_totals_take_late_rows(spark, odd_dir, tmp_path):
     sink, checkpoint = str(tmp_path / "totals"), str(tmp_path / "checkpoint")
     # Late rows: the second file holds the older years.
     second.write.mode("append").parquet(landing)
-    queries.start_snapshot(queries.state_year_totals(crop_stream(spark, landing)), sink, checkpoint).awaitTermination()
+    queries.start_state_year_totals(crop_stream(spark, landing), sink, checkpoint).awaitTermination()
     first.write.mode("append").parquet(landing)
-    queries.start_snapshot(queries.state_year_totals(crop_stream(spark, landing)), sink, checkpoint).awaitTermination()
+    queries.start_state_year_totals(crop_stream(spark, landing), sink, checkpoint).awaitTermination()
     got = queries.read_latest_snapshot(spark, sink)
     from agrilake.functions.text import title_case
 
@@ -86,3 +86,19 @@ def test_alerts_once_per_state(spark, odd_dir, tmp_path):
     got = sorted(r.state for r in spark.read.parquet(sink).collect())
     expected = sorted(r.state for r in unmapped_states(normalized_crop_rows(raw), zones).collect())
     assert got == expected and len(got) == len(set(got))
+
+
+def test_new_spelling_of_reported_state_raises_no_second_alert(spark, tmp_path):
+    from agrilake.schema import CROP_RAW_SCHEMA
+
+    def rows(*states):
+        return spark.createDataFrame([("Rice", 2000, "Kharif", s, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for s in states],
+                                     CROP_RAW_SCHEMA)
+
+    zones = spark.createDataFrame([("Goa", "West")], "state string, zone string")
+    landing, sink, checkpoint = str(tmp_path / "landing"), str(tmp_path / "alerts"), str(tmp_path / "checkpoint")
+    for batch in (rows("atlantis", "Goa", None), rows(" ATLANTIS ", "goa", "Lemuria", "atlantis")):
+        batch.write.mode("append").parquet(landing)
+        queries.start_alerts(queries.unmapped_state_alerts(crop_stream(spark, landing), zones), sink,
+                             checkpoint).awaitTermination()
+    assert sorted(r.state for r in spark.read.parquet(sink).collect()) == ["Atlantis", "Lemuria"]
