@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agrilake.operators.cleaning import conform_labels
 from agrilake.operators.keys import positions
 from agrilake.operators.star import DIM_BROADCAST_MAX_ROWS, Star
 from agrilake.sources.storage import work_root
@@ -228,10 +229,9 @@ def production_rollup_zone_state(star: Star) -> DataFrame:
 
 def approx_distinct_panel_keys(prepared: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Estimated distinct (crop, season, state) triples per crop year (HyperLogLog++); a
-    NULL part counts as a value."""
-    from agrilake.functions.text import title_case
-
-    rows = prepared.where(F.col("crop_year").isNotNull()).withColumn("state", title_case(F.col("state")))
+    NULL part counts as a value. States are title-cased once per spelling (a broadcast
+    lookup), so spelling variants of a state count once."""
+    rows = conform_labels(prepared.where(F.col("crop_year").isNotNull()), ("state",))
     return rows.groupBy("crop_year").agg(
         F.approx_count_distinct(F.struct("crop", "season", "state"), relative_sd).alias("approx_keys")
     )

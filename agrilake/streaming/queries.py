@@ -121,7 +121,13 @@ def parsed_sales(stream: DataFrame) -> DataFrame:
 
 
 def sales_daily_totals(stream: DataFrame) -> DataFrame:
-    """Running totals per order day; a row whose id was already seen is ignored."""
+    """Running totals per order day; a row whose id was already seen is ignored.
+
+    Repeated export rows can arrive at any later time, so the ids seen are kept without a
+    watermark: the state grows with the number of order lines. On a cluster, run it with
+    the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``), which
+    keeps that state on local disk instead of executor memory.
+    """
     dated = parsed_sales(stream).where(F.col("_date").isNotNull()).dropDuplicates(["id"])
     return dated.groupBy(F.col("_date").alias("order_date")).agg(
         F.count(F.lit(1)).alias("order_lines"),
