@@ -70,9 +70,10 @@ def forecast_rows(history: DataFrame, year: int = 2021, seed: int = 11, noise_sc
 
 
 def extend_sales_forecast(history: DataFrame, year: int = 2021, seed: int = 11, **kwargs) -> DataFrame:
-    """History unchanged plus the forecast days."""
+    """History unchanged plus the forecast days; a history column the new rows lack (an
+    extra column of the sheet) is NULL on them."""
     added = forecast_rows(history, year, seed, **kwargs)
-    return history.unionByName(added.select(*history.columns))
+    return history.unionByName(added.select(*[c for c in added.columns if c in history.columns]), allowMissingColumns=True)
 
 
 def actual_vs_forecast(history: DataFrame, year: int = 2021, seed: int = 11, **kwargs) -> DataFrame:

@@ -95,3 +95,17 @@ def test_extend_sales_random_without_history(spark):
                                       "year long")
     ids = [r.id for r in extend_sales_random(empty, 2024).orderBy("id").collect()]
     assert ids == list(range(1, 367))
+
+
+def test_extension_keeps_extra_history_columns(spark):
+    from agrilake.operators.forecast import extend_sales_forecast
+
+    history = spark.createDataFrame(
+        [(i, datetime.date(2020, 1, 1) + datetime.timedelta(days=i), "A", 10.0 + i, 1, 2020, 737425 + i)
+         for i in range(1, 30)],
+        "id long, order_date date, product_name string, sales double, quantity long, year long, date_ordinal long",
+    )
+    for out in (extend_sales_random(history, 2021, seed=5), extend_sales_forecast(history, 2021, seed=5)):
+        assert out.columns == history.columns
+        assert out.where(F.col("year") == 2021).where(F.col("date_ordinal").isNotNull()).count() == 0
+        assert out.where(F.col("year") == 2020).exceptAll(history).count() == 0 and out.count() == 29 + 365
