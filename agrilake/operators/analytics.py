@@ -181,22 +181,42 @@ def season_mix_by_zone(star: Star) -> DataFrame:
     return per_season.withColumn("share", F.try_divide(F.col("area"), zone_total))
 
 
-def state_rank_by_yield_per_crop(star: Star) -> DataFrame:
-    """Dense rank of states by weighted yield within each crop and year."""
+def _state_yield_per_crop_year(star: Star) -> DataFrame:
+    """``(crop_name, year, state, weighted_yield)`` over fact rows with a year and a yield;
+    a group whose area sums to 0 has no weighted yield and is left out."""
     fact = star.fact_production.where(F.col("year").isNotNull() & _has_yield())
     rows = _with_crop(_with_location(star, fact), star)
-    per_state = (
+    return (
         rows.groupBy("crop_name", "year", "state")
         .agg(F.sum("production").alias("_p"), F.sum("area").alias("_a"))
         .where(F.col("_a") != 0)
-        .withColumn("weighted_yield", F.col("_p") / F.col("_a"))
+        .select("crop_name", "year", "state", (F.col("_p") / F.col("_a")).alias("weighted_yield"))
     )
+
+
+def state_rank_by_yield_per_crop(star: Star) -> DataFrame:
+    """Dense rank of states by weighted yield within each crop and year."""
+    per_state = _state_yield_per_crop_year(star)
     w = Window.partitionBy("crop_name", "year").orderBy(F.col("weighted_yield").desc())
     return per_state.select(
         "crop_name", "year", "state", "weighted_yield", F.dense_rank().over(w).cast("int").alias("rank")
     )
 
 
+def yield_gap_to_best_state(star: Star) -> DataFrame:
+    """Each state's weighted yield per crop and year beside the best state's, and their
+    ratio (NULL when the best yield is 0), to show where yields lag.
+
+    The best yield is a window maximum over the aggregated (crop, year, state) rows, whose
+    number is bounded by the dimensions, not by the fact.
+    """
+    per_state = _state_yield_per_crop_year(star)
+    best = F.max("weighted_yield").over(Window.partitionBy("crop_name", "year"))
+    return per_state.withColumn("best_yield", best).withColumn(
+        "yield_ratio", F.try_divide(F.col("weighted_yield"), F.col("best_yield"))
+    )
+
+
 def cumulative_production_by_state(star: Star) -> DataFrame:
     """Production per state and year with its running total over the state's years."""
     rows = _with_location(star, star.fact_production.where(F.col("year").isNotNull()))

@@ -87,6 +87,21 @@ def monthly_by_product(history: DataFrame) -> DataFrame:
     return monthly.withColumn("share", F.try_divide(F.col("total_sales"), month_total))
 
 
+def return_rate_by_product(history: DataFrame) -> DataFrame:
+    """Per month and product: order lines, lines that are returns (negative sales), their
+    share of the lines, the value returned and the value sold (0 when there is none)."""
+    monthly = history.groupBy(F.trunc("order_date", "month").alias("month"), "product_name").agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.count_if(F.col("sales") < 0).alias("return_lines"),
+        F.coalesce(F.sum(F.when(F.col("sales") < 0, -F.col("sales"))), F.lit(0.0)).alias("returned_value"),
+        F.coalesce(F.sum(F.when(F.col("sales") > 0, F.col("sales"))), F.lit(0.0)).alias("sold_value"),
+    )
+    return monthly.select(
+        "month", "product_name", "order_lines", "return_lines",
+        (F.col("return_lines") / F.col("order_lines")).alias("return_share"), "returned_value", "sold_value",
+    )
+
+
 def tail_rows(raw: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` rows with the highest id, in ascending id order; repeats count separately."""
     sales = normalized_sales(raw)

@@ -68,6 +68,11 @@ def state_rank_by_yield_per_crop(spark: SparkSession, table_dir: str) -> DataFra
     return analytics.state_rank_by_yield_per_crop(published_star(spark, table_dir))
 
 
+def yield_gap_to_best_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each state's weighted yield per crop and year against the best state's."""
+    return analytics.yield_gap_to_best_state(published_star(spark, table_dir))
+
+
 def cumulative_production_by_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """Running total of each state's production across years."""
     return analytics.cumulative_production_by_state(published_star(spark, table_dir))
@@ -204,6 +209,17 @@ SELECT crop_name, year, state, weighted_yield,
        CAST(dense_rank() OVER (PARTITION BY crop_name, year ORDER BY weighted_yield DESC) AS INTEGER) AS rank
 FROM per_state"""
 
+YIELD_GAP_TO_BEST_STATE_SQL = STAR_SQL + """,
+per_state AS (
+  SELECT c.crop_name, f.year, l.state, sum(f.production) / sum(f.area) AS weighted_yield
+  FROM fact_production f JOIN dim_location l USING (location_id) JOIN dim_crop c USING (crop_id)
+  WHERE f.year IS NOT NULL AND f.yield IS NOT NULL
+  GROUP BY c.crop_name, f.year, l.state
+  HAVING sum(f.area) <> 0),
+with_best AS (SELECT *, max(weighted_yield) OVER (PARTITION BY crop_name, year) AS best_yield FROM per_state)
+SELECT crop_name, year, state, weighted_yield, best_yield, weighted_yield / NULLIF(best_yield, 0) AS yield_ratio
+FROM with_best"""
+
 CUMULATIVE_PRODUCTION_BY_STATE_SQL = STAR_SQL + """,
 per_year AS (
   SELECT l.state, f.year, coalesce(sum(f.production), 0) AS production

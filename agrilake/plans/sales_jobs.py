@@ -73,6 +73,11 @@ def sales_monthly_by_product(spark: SparkSession, table_dir: str) -> DataFrame:
     return sales.monthly_by_product(_history(spark, table_dir))
 
 
+def sales_return_rate_by_product(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Returns (negative sales) per product and month: lines, share and value."""
+    return sales.return_rate_by_product(_history(spark, table_dir))
+
+
 def sales_tail_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The five rows with the highest order numbers."""
     return sales.tail_rows(read_sales_raw(spark, table_dir))
@@ -167,6 +172,17 @@ monthly AS (
   FROM history GROUP BY 1, 2)
 SELECT *, total_sales / NULLIF(sum(total_sales) OVER (PARTITION BY month), 0) AS share FROM monthly"""
 
+SALES_RETURN_RATE_BY_PRODUCT_SQL = HISTORY_SQL + """,
+monthly AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, product_name, count(*) AS order_lines,
+         count(*) FILTER (WHERE sales < 0) AS return_lines,
+         coalesce(sum(-sales) FILTER (WHERE sales < 0), 0.0) AS returned_value,
+         coalesce(sum(sales) FILTER (WHERE sales > 0), 0.0) AS sold_value
+  FROM history GROUP BY 1, 2)
+SELECT month, product_name, order_lines, return_lines, return_lines / order_lines AS return_share,
+       returned_value, sold_value
+FROM monthly"""
+
 SALES_TAIL_ROWS_SQL = """SELECT * FROM (SELECT id, order_date, product_name, sales, quantity, year FROM retail_orders
 ORDER BY id DESC LIMIT 5) ORDER BY id"""
 

@@ -19,6 +19,7 @@ CASES = [
     (crop_reports.input_intensity_by_state, crop_reports.INPUT_INTENSITY_BY_STATE_SQL),
     (crop_reports.season_mix_by_zone, crop_reports.SEASON_MIX_BY_ZONE_SQL),
     (crop_reports.state_rank_by_yield_per_crop, crop_reports.STATE_RANK_BY_YIELD_PER_CROP_SQL),
+    (crop_reports.yield_gap_to_best_state, crop_reports.YIELD_GAP_TO_BEST_STATE_SQL),
     (crop_reports.cumulative_production_by_state, crop_reports.CUMULATIVE_PRODUCTION_BY_STATE_SQL),
     (crop_reports.crop_diversity_by_state, crop_reports.CROP_DIVERSITY_BY_STATE_SQL),
     (crop_reports.production_rollup_zone_state, crop_reports.PRODUCTION_ROLLUP_ZONE_STATE_SQL),
@@ -59,6 +60,7 @@ CASES = [
     (sales_jobs.sales_monthly_by_product, sales_jobs.SALES_MONTHLY_BY_PRODUCT_SQL),
     (sales_jobs.sales_tail_rows, sales_jobs.SALES_TAIL_ROWS_SQL),
     (sales_jobs.sales_forecast_backtest, sales_jobs.SALES_FORECAST_BACKTEST_SQL),
+    (sales_jobs.sales_return_rate_by_product, sales_jobs.SALES_RETURN_RATE_BY_PRODUCT_SQL),
 ]
 
 
