@@ -217,6 +217,23 @@ def yield_gap_to_best_state(star: Star) -> DataFrame:
     )
 
 
+def rainfall_band_yield(star: Star, band_width: float = 500.0) -> DataFrame:
+    """Weighted yield per crop and band of annual rainfall (bands ``band_width`` wide,
+    labelled by their lower edge), to see which crops hold up in dry years. Rows without
+    rainfall or yield are left out, and so is a band whose area sums to 0."""
+    fact = star.fact_production.where(_has_yield() & F.col("annual_rainfall").isNotNull())
+    rows = _with_crop(fact, star).withColumn(
+        "rainfall_band", F.floor(F.col("annual_rainfall") / F.lit(band_width)) * F.lit(band_width)
+    )
+    agg = rows.groupBy("crop_name", "rainfall_band").agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.sum("production").alias("_p"), F.sum("area").alias("_a")
+    )
+    return agg.where(F.col("_a") != 0).select(
+        "crop_name", F.col("rainfall_band").cast("double").alias("rainfall_band"), "fact_rows",
+        (F.col("_p") / F.col("_a")).alias("weighted_yield"),
+    )
+
+
 def cumulative_production_by_state(star: Star) -> DataFrame:
     """Production per state and year with its running total over the state's years."""
     rows = _with_location(star, star.fact_production.where(F.col("year").isNotNull()))

@@ -73,6 +73,11 @@ def yield_gap_to_best_state(spark: SparkSession, table_dir: str) -> DataFrame:
     return analytics.yield_gap_to_best_state(published_star(spark, table_dir))
 
 
+def rainfall_band_yield(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Weighted yield per crop and 500-unit band of annual rainfall."""
+    return analytics.rainfall_band_yield(published_star(spark, table_dir))
+
+
 def cumulative_production_by_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """Running total of each state's production across years."""
     return analytics.cumulative_production_by_state(published_star(spark, table_dir))
@@ -220,6 +225,14 @@ with_best AS (SELECT *, max(weighted_yield) OVER (PARTITION BY crop_name, year)
 SELECT crop_name, year, state, weighted_yield, best_yield, weighted_yield / NULLIF(best_yield, 0) AS yield_ratio
 FROM with_best"""
 
+RAINFALL_BAND_YIELD_SQL = STAR_SQL + """
+SELECT c.crop_name, CAST(floor(f.annual_rainfall / 500.0) * 500.0 AS DOUBLE) AS rainfall_band, count(*) AS fact_rows,
+       sum(f.production) / sum(f.area) AS weighted_yield
+FROM fact_production f JOIN dim_crop c USING (crop_id)
+WHERE f.yield IS NOT NULL AND f.annual_rainfall IS NOT NULL
+GROUP BY 1, 2
+HAVING sum(f.area) <> 0"""
+
 CUMULATIVE_PRODUCTION_BY_STATE_SQL = STAR_SQL + """,
 per_year AS (
   SELECT l.state, f.year, coalesce(sum(f.production), 0) AS production

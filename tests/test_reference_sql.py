@@ -20,6 +20,7 @@ CASES = [
     (crop_reports.season_mix_by_zone, crop_reports.SEASON_MIX_BY_ZONE_SQL),
     (crop_reports.state_rank_by_yield_per_crop, crop_reports.STATE_RANK_BY_YIELD_PER_CROP_SQL),
     (crop_reports.yield_gap_to_best_state, crop_reports.YIELD_GAP_TO_BEST_STATE_SQL),
+    (crop_reports.rainfall_band_yield, crop_reports.RAINFALL_BAND_YIELD_SQL),
     (crop_reports.cumulative_production_by_state, crop_reports.CUMULATIVE_PRODUCTION_BY_STATE_SQL),
     (crop_reports.crop_diversity_by_state, crop_reports.CROP_DIVERSITY_BY_STATE_SQL),
     (crop_reports.production_rollup_zone_state, crop_reports.PRODUCTION_ROLLUP_ZONE_STATE_SQL),
