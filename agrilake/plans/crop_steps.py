@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from agrilake.operators import cleaning, star as star_ops
+from agrilake.operators import arrival, cleaning, star as star_ops
 from agrilake.operators.synthesis import CROP_NOISE, extend_years, synthetic_years
 from agrilake.plans.common import (
     CLEANED_ROWS_SQL,
@@ -24,7 +24,7 @@ from agrilake.plans.common import (
 from agrilake.schema import CROP_COLUMNS, CROP_RAW_SCHEMA, column_roles, normalize_name, require_roles
 from agrilake.sources.csv_io import read_csv, write_csv
 from agrilake.sources.landing import land_raw, landed_crop_rows
-from agrilake.sources.tables import ROW_KEY, read_crop_raw, read_sales_raw, read_zone_map
+from agrilake.sources.tables import ROW_KEY, read_crop_raw, read_sales_raw, read_zone_map, table_path
 from agrilake.sources.yearly import read_all_years, write_by_year
 
 # Seed of the synthetic crop years; a fixed seed repeats the same rows.
@@ -117,6 +117,19 @@ def missing_measure_rate_by_year(spark: SparkSession, table_dir: str) -> DataFra
     return cleaning.missing_measure_rates(crop_rows(spark, table_dir))
 
 
+def late_crop_rows_by_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per crop year: rows, rows arriving after a row of a later year in file order, their
+    share and the largest lag in years, to measure reporting delay."""
+    read_crop_raw(spark, table_dir)  # schema check
+    raw = spark.read.parquet(table_path(table_dir, "crop_yield_raw"))
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.row_index").alias("row_index"),
+        F.col("Crop_Year").alias("crop_year"),
+    )
+    return arrival.late_rows_by_year(rows, "file_path", "row_index", "crop_year")
+
+
 def validate_crop_columns(spark: SparkSession, table_dir: str) -> DataFrame:
     """Columns per role (time, geography, crop, numeric); fails on an empty role or a missing
     required column."""
