@@ -28,10 +28,13 @@ def linear_fit_aggs(y: Column, x: Column) -> list[Column]:
 
 
 def sales_trend_fit(history: DataFrame) -> DataFrame:
-    """One row: slope and intercept of sales on the date ordinal, pairs used, and the sample
-    standard deviation of sales. Fails when no pair remains."""
-    rows = history.where(F.col("sales").isNotNull())
-    fit = rows.agg(
+    """One row: slope and intercept of sales on the date ordinal, pairs used, the sample
+    standard deviation of sales, and the highest order id of the history (0 if none).
+    Fails when no pair remains.
+
+    All of it is one aggregate over the history: the regression and deviation aggregates
+    skip rows without sales, the highest id counts every row."""
+    fit = history.agg(
         *linear_fit_aggs(F.col("sales"), date_ordinal(F.col("order_date")).cast("double")),
         F.stddev_samp("sales").alias("sales_stddev"),
         F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("max_id"),
@@ -60,8 +63,8 @@ def forecast_rows(history: DataFrame, year: int = 2021, seed: int = 11, noise_sc
     """One row per day of ``year``: sales = trend + normal noise with deviation
     ``noise_scale * sales_stddev``, rounded half to even to cents (not clamped). Adds the
     noiseless ``trend`` column."""
-    fit = fit_values(sales_trend_fit(history), "slope", "intercept", "sales_stddev")
-    days = generated_sales_days(history, year, seed, products)
+    fit = fit_values(sales_trend_fit(history), "slope", "intercept", "sales_stddev", "max_id")
+    days = generated_sales_days(history, year, seed, products, max_id=fit["max_id"])
     trend = _trend(fit["slope"], fit["intercept"], F.col("order_date"))
     noise = F.lit(noise_scale) * F.coalesce(fit["sales_stddev"], F.lit(0.0)) * normal_draw(
         seed, "sales", date_ordinal(F.col("order_date"))
