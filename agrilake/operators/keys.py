@@ -71,9 +71,3 @@ def gapless_ids(df: DataFrame, order_by: list[Column | str], name: str) -> DataF
     """Surrogate keys 1..N in ``order_by`` order, with no gaps; the order must be total."""
     numbered = positions(df, order_by, name=name)
     return numbered.select(name, *[c for c in df.columns])
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after counting the rows; beyond ``max_rows`` the join is left to
-    the planner (sort-merge, or an adaptive broadcast when runtime sizes allow)."""
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agrilake.operators.cleaning import normalized_crop_rows, prepared_crop_rows
-from agrilake.operators.star import STAR_TABLES, Star, build_star, write_star
+from agrilake.operators.star import STAR_TABLES, Star, write_star
 from agrilake.sources.storage import input_fingerprint, input_key, is_done, mark_done, work_dir
 from agrilake.sources.tables import read_crop_raw, read_zone_map, table_path
 
@@ -20,11 +20,6 @@ def prepared_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     return prepared_crop_rows(read_crop_raw(spark, table_dir))
 
 
-def crop_star(spark: SparkSession, table_dir: str) -> Star:
-    """The star schema built from the source tables (lazily; nothing is written)."""
-    return build_star(prepared_rows(spark, table_dir), read_zone_map(spark, table_dir))
-
-
 def star_folder(spark: SparkSession, table_dir: str) -> str:
     """Where the star built from these exact input files is published.
 
