@@ -77,3 +77,23 @@ def test_validate_lists_every_needed_column(spark, odd_dir):
     assert "state" in roles["geography"]
     assert "crop" in roles["crop"]
     assert {"area", "production", "yield"} <= set(roles["numeric"])
+
+
+def test_unbounded_paths_give_the_same_rows(spark, odd_dir):
+    """Without a size bound the per-crop statistics, median counts and offsets are joined
+    by shuffles instead of broadcasts: the rows must not change."""
+    from agrilake.operators import analytics
+    from agrilake.operators.star import Star
+    from agrilake.plans.common import star_folder
+
+    prepared = prepared_rows(spark, odd_dir)
+    bounded = analytics.reported_vs_computed_yield(prepared)
+    unbounded = analytics.reported_vs_computed_yield(prepared, max_groups=0)
+    assert sorted(map(str, bounded.collect())) == sorted(map(str, unbounded.collect()))
+
+    measured = published_star(spark, odd_dir)
+    unmeasured = Star.read(spark, f"{star_folder(spark, odd_dir)}/tables")
+    assert measured.crop_groups_bounded() and not unmeasured.crop_groups_bounded()
+    a = analytics.yield_outliers_by_crop(measured).collect()
+    b = analytics.yield_outliers_by_crop(unmeasured).collect()
+    assert a and sorted(map(str, a)) == sorted(map(str, b))
