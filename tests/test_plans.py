@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from agrilake.plans import crop_reports, sales_jobs
-from agrilake.plans.crop_steps import conform_crop_labels, dedup_crop_rows, duplicate_row_report
+from agrilake.plans.crop_steps import conform_crop_labels, dedup_crop_rows, duplicate_row_report, late_crop_rows_by_year
 
 LAZY_JOBS = [
     getattr(crop_reports, n) for n in dir(crop_reports)
@@ -33,3 +33,60 @@ def test_no_python_evaluation(spark, small_dir, job):
 def test_reports_read_only_needed_columns(spark, small_dir):
     plan = _plan(crop_reports.production_rollup_zone_state(spark, small_dir))
     assert "ReadSchema" in plan
+
+
+_AGGREGATES = {"HashAggregate", "ObjectHashAggregate", "SortAggregate"}
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _physical(node):
+    """The plan below adaptive-execution and query-stage wrappers."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return _physical(node.inputPlan())
+    return node
+
+
+def _aggregated_on_every_path(node) -> bool:
+    node = _physical(node)
+    if node.nodeName() in _AGGREGATES:
+        return True
+    kids = _children(node)
+    if not kids:
+        return not node.nodeName().startswith("Scan parquet") and "FileScan" not in node.toString()
+    return all(_aggregated_on_every_path(k) for k in kids)
+
+
+def _global_windows(node):
+    node = _physical(node)
+    found = [node] if node.nodeName() == "Window" and node.partitionSpec().isEmpty() else []
+    for k in _children(node):
+        found += _global_windows(k)
+    return found
+
+
+WINDOWED_JOBS = [j for j in LAZY_JOBS] + [late_crop_rows_by_year]
+
+
+@pytest.mark.parametrize("job", WINDOWED_JOBS, ids=[j.__name__ for j in WINDOWED_JOBS])
+def test_no_single_partition_window_over_raw_rows(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan()
+    for window in _global_windows(plan):
+        assert _aggregated_on_every_path(window.child()), window.toString()
+
+
+def test_window_check_sees_global_windows(spark, small_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from agrilake.sources.tables import read_crop_raw
+
+    raw = read_crop_raw(spark, small_dir).withColumn("n", F.row_number().over(Window.orderBy("Crop_Year")))
+    windows = _global_windows(raw._jdf.queryExecution().executedPlan())
+    assert windows and not _aggregated_on_every_path(windows[0].child())
+    late = _global_windows(late_crop_rows_by_year(spark, small_dir)._jdf.queryExecution().executedPlan())
+    assert late and all(_aggregated_on_every_path(w.child()) for w in late)
