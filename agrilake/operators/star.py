@@ -55,18 +55,17 @@ class Star:
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in STAR_TABLES}
 
-    def with_broadcast_dims(self, max_rows: int = DIM_BROADCAST_MAX_ROWS) -> Star:
+    def with_broadcast_dims(self, max_rows: int = DIM_BROADCAST_MAX_ROWS, rows: dict[str, int] | None = None) -> Star:
         """The same star with every dimension of at most ``max_rows`` rows marked for
         broadcast joins, so joining the fact to it never shuffles the fact.
 
         The dimensions grow with the number of states, crops and years, not with the fact;
-        their rows are counted here, in one job, instead of trusting a size estimate. A
-        dimension over the bound is left to the planner.
+        their rows are counted (``rows`` passes counts already measured for these same
+        tables) instead of trusting a size estimate. A dimension over the bound is left to
+        the planner.
         """
-        tagged = [getattr(self, d).select(F.lit(d).alias("_dim")) for d in DIMENSIONS]
-        union = tagged[0].unionAll(tagged[1]).unionAll(tagged[2])
-        counted = union.groupBy("_dim").agg(F.count(F.lit(1)).alias("n")).collect()
-        rows = {d: 0 for d in DIMENSIONS} | {r["_dim"]: r["n"] for r in counted}
+        if rows is None:
+            rows = self.count_dims()
         dims = [F.broadcast(getattr(self, d)) if rows[d] <= max_rows else getattr(self, d) for d in DIMENSIONS]
         return Star(*dims, self.fact_production, dim_rows=rows)
 
@@ -81,6 +80,13 @@ class Star:
         base = folder.rstrip("/")
         return cls(*[spark.read.parquet(f"{base}/{name}") for name in STAR_TABLES])
 
+    def count_dims(self) -> dict[str, int]:
+        """Rows of each dimension, counted in one job."""
+        tagged = [getattr(self, d).select(F.lit(d).alias("_dim")) for d in DIMENSIONS]
+        union = tagged[0].unionAll(tagged[1]).unionAll(tagged[2])
+        counted = union.groupBy("_dim").agg(F.count(F.lit(1)).alias("n")).collect()
+        return {d: 0 for d in DIMENSIONS} | {r["_dim"]: r["n"] for r in counted}
+
     def crop_groups_bounded(self, max_rows: int = DIM_BROADCAST_MAX_ROWS) -> bool:
         """Whether a table with one row per crop name is known to fit a broadcast: it has
         at most as many rows as the measured crop dimension."""

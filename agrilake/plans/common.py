@@ -30,13 +30,25 @@ def star_folder(spark: SparkSession, table_dir: str) -> str:
     return work_dir(spark, "star", key)
 
 
+# Dimension row counts of published stars, per star folder, measured once per process. A
+# folder is keyed by its inputs and a rebuild from them gives the same tables, so the
+# counts of a folder never change.
+_DIM_ROWS: dict[str, dict[str, int]] = {}
+
+
+def _sized(star: Star, folder: str) -> Star:
+    if folder not in _DIM_ROWS:
+        _DIM_ROWS[folder] = star.count_dims()
+    return star.with_broadcast_dims(rows=_DIM_ROWS[folder])
+
+
 def publish_star(spark: SparkSession, table_dir: str) -> Star:
     """Build the star from the source tables, publish its four tables together (replacing an
     earlier build) and return them read back."""
     folder = star_folder(spark, table_dir)
     star = write_star(prepared_rows(spark, table_dir), read_zone_map(spark, table_dir), f"{folder}/tables")
     mark_done(spark, folder)
-    return star.with_broadcast_dims()
+    return _sized(star, folder)
 
 
 def published_star(spark: SparkSession, table_dir: str) -> Star:
@@ -53,7 +65,7 @@ def published_star(spark: SparkSession, table_dir: str) -> Star:
         is_done(spark, f"{folder}/tables/{name}") for name in STAR_TABLES
     )
     if complete:
-        return Star.read(spark, f"{folder}/tables").with_broadcast_dims()
+        return _sized(Star.read(spark, f"{folder}/tables"), folder)
     return publish_star(spark, table_dir)
 
 
