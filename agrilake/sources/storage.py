@@ -1,28 +1,43 @@
 """Where jobs write their outputs and lineage cuts.
 
-Outputs go under the shared folder the cluster names in ``spark.checkpoint.dir``. When a
-session has none (a laptop, a test), the folder is derived from the session's warehouse
-directory and registered as the checkpoint directory, so ``DataFrame.checkpoint()`` works.
+Everything goes under the shared folder the cluster names in ``spark.checkpoint.dir``. The
+configured folder itself is used, not the per-session folder Spark makes inside it, so a job
+that restarts in a new session finds what the last one finished. A session on one machine
+that has no such setting (a laptop, a test) gets a folder beside its warehouse instead.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """Root folder for job outputs: the session's checkpoint directory."""
+    """Root folder for job outputs, the same in every session of one configuration."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    root = f"{warehouse}/_agrilake_checkpoints"
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every machine of the cluster shares")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_agrilake_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def written(df: DataFrame, compression: str = "zstd") -> DataFrame:
+    """The same rows, written once as Parquet in a new shared folder and read back.
+
+    Cuts the lineage like ``checkpoint()``, but compressed and column by column, so later
+    steps read only what they need and a lost executor never repeats the work before it.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "tables", uuid.uuid4().hex)
+    df.write.option("compression", compression).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def input_key(*parts: str) -> str:
