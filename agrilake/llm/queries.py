@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilake.llm import mixing, packing, token_counts, token_files
+from agrilake.llm import jaccard_join, mixing, packing, token_counts, token_files, toxicity
 from agrilake.llm.tables import read_table
 from agrilake.sources.storage import work_dir, written
 
@@ -66,3 +66,21 @@ def token_file_index(spark: SparkSession, table_dir: str) -> DataFrame:
     )
     placed = digests.join(token_files.segment_starts(spark, path), ["part", "segment"])
     return placed.select("doc_id", (F.col("segment_start") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def similar_document_groups(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 85 % equal four-word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, table_dir, "documents"), words=4, percent=85)
+
+
+def toxicity_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Toxicity of every document by a model fitted on two thirds of the labels; the rest are held out.
+
+    A document is held out by the checksum of its id, so held-out accuracy can be measured later.
+    """
+    docs = read_table(spark, table_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, table_dir, "labels").where(~held_out)
+    score = toxicity.toxicity_score(F.col("text"), toxicity.fit_weights(docs, labels))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
