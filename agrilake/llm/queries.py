@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilake.llm import jaccard_join, mixing, packing, token_counts, token_files, toxicity
+from agrilake.llm import jaccard_join, lattice_dedup, mixing, neighbours, packing, token_counts, token_files, toxicity
 from agrilake.llm.tables import read_table
 from agrilake.sources.storage import work_dir, written
 
@@ -81,6 +81,17 @@ def toxicity_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     docs = read_table(spark, table_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = read_table(spark, table_dir, "labels").where(~held_out)
-    score = toxicity.toxicity_score(F.col("text"), toxicity.fit_weights(docs, labels))
+    score = toxicity.toxicity_score(F.col("text"), toxicity.fit(docs, labels))
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector, by id."""
+    vectors = read_table(spark, table_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def similar_vector_groups(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of at least 0.9."""
+    return lattice_dedup.similar_vectors(read_table(spark, table_dir, "embeddings"), cosine=0.9)

@@ -6,20 +6,29 @@ side by side, so words that match nothing drop out after a letter or two.
 
 Each match is then read in its context. Quotation marks around it or words that report speech
 before it count as quotation, words that address someone as abuse. A logistic model over these
-counts gives the score; it is fitted on a bounded sample of labelled documents.
+counts gives the score.
+
+The model is fitted on a bounded sample of labelled documents. The sample also adds stems to
+the lexicon: beginnings of words that stand before many different words in abusive documents
+and hardly in others, which covers languages the list has no terms for. And it takes words
+away: those near a term that turn out to be ordinary.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+import unicodedata
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agrilake.sources.storage import written
+
 # Common English insults.
 LEXICON = """
 airhead arrogant arsehole asshole bastard bimbo bitch bonehead brainless brat buffoon bully
@@ -36,25 +45,33 @@ SHORTEST_MISSPELLED = 5
 QUOTES = re.compile("[\"“”«»„]")
 REPORTS = re.compile(r"\b(said|says|called|calls|quote|quoted|word|words|term|wrote|reported|insult|slur)\b", re.I)
 ADDRESSES = re.compile(r"\b(you|your|youre|you're|ur|u|are|shut|hate)\b", re.I)
+# Words of Latin letters, as stems are learned from.
+WORDS = re.compile("[a-z\u00df-\u00f6\u00f8-\u024f]+")
 # Characters before and after a match that make up its context.
 WINDOW = 48
 
-FEATURES = ["written", "misspelled", "quoted", "addressed", "distinct", "density"]
+# A stem has at least so many letters and so many different words after it in abusive documents,
+# and is so many times as frequent there as in others. So many of the most telling ones are kept.
+STEM_LETTERS, STEM_CONTEXTS, STEM_RATIO, STEMS = 3, 6, 10, 200
+
+FEATURES = ["written", "misspelled", "stems", "quoted", "addressed", "distinct", "density"]
+KINDS = {1: "misspelled", 2: "written", 3: "stems"}
 OTHER_LETTER = 27
 
 
-def _letter_classes() -> np.ndarray:
+def _letter_classes(own: str = "") -> np.ndarray:
     """Class of each code point up to U+024F: 1 to 26 a letter, 27 another letter, 0 no letter.
 
-    Accents are dropped, and digits and signs that stand in for letters count as those letters.
+    Accents are dropped, except from the letters in ``own``, which get classes from 28 on. Digits
+    and signs that stand in for letters count as those letters.
     """
-    import unicodedata
-
     classes = np.zeros(0x251, dtype=np.uint8)
     for point in range(0x250):
-        char = chr(point)
-        base = unicodedata.normalize("NFD", char)[0].lower()
-        if "a" <= base <= "z":
+        char = chr(point).lower()
+        base = _plain(char)
+        if char in own:
+            classes[point] = OTHER_LETTER + 1 + own.index(char)
+        elif "a" <= base <= "z":
             classes[point] = ord(base) - 96
         elif char.isalnum():
             classes[point] = OTHER_LETTER
@@ -64,29 +81,44 @@ def _letter_classes() -> np.ndarray:
     return classes
 
 
+def _plain(char: str) -> str:
+    return unicodedata.normalize("NFD", char)[0]
+
+
 @dataclass
 class Automaton:
-    """``step[state, letter class]``; state 0 is dead. ``accepts``: 0 no, 1 misspelled, 2 as written."""
+    """``step[state, letter class]``; state 0 is dead. ``accepts``: 0 no, 1 misspelled, 2 as written, 3 stem."""
 
     step: np.ndarray
     accepts: np.ndarray
     start: int
+    classes: np.ndarray
+
 
+def build_automaton(terms: list[str], stems: Iterable[str] = ()) -> Automaton:
+    """The lexicon's trie within one edit after the first letter, as one deterministic table.
 
-def build_automaton(terms: list[str]) -> Automaton:
-    """The lexicon's trie within one edit after the first letter, as one deterministic table."""
+    Stems match any word that begins with them as written.
+    """
+    own = "".join(sorted({c for stem in stems for c in stem if not "a" <= c <= "z"}))
+    classes = _letter_classes(own)
+    plain = {OTHER_LETTER + 1 + i: ord(_plain(c)) - 96 for i, c in enumerate(own)}
     children: list[dict[int, int]] = [{}]
     ends: list[int] = [0]
-    for term in sorted(set(terms)):
+    begun: set[int] = set()
+    for term, is_stem in [*((t, False) for t in terms), *((t, True) for t in stems)]:
         node = 0
         for letter in term:
-            code = ord(letter) - 96
+            code = int(classes[ord(letter)])
             if code not in children[node]:
                 children[node][code] = len(children)
                 children.append({})
                 ends.append(0)
             node = children[node][code]
-        ends[node] = len(term)
+        if is_stem:
+            begun.add(node)
+        else:
+            ends[node] = len(term)
 
     def with_skips(items: set[tuple[int, int]]) -> frozenset:
         # A letter of the term may be missing from the word.
@@ -96,11 +128,15 @@ def build_automaton(terms: list[str]) -> Automaton:
     states, queue, rows, accepts = {frozenset(): 0, start: 1}, [frozenset(), start], [], []
     for state in queue:  # grows while new states turn up
         row = []
-        for letter in range(OTHER_LETTER + 1):
+        for letter in range(OTHER_LETTER + 1 + len(own)):
             after = set()
             for node, edits in state if letter else ():
-                if letter in children[node]:
-                    after.add((children[node][letter], edits))
+                if node in begun and edits == 0 or edits == 2:
+                    after.add((node, 2))  # past a stem: the rest of the word is free
+                if edits == 2:
+                    continue
+                for same in {letter, plain.get(letter, letter)} & children[node].keys():
+                    after.add((children[node][same], edits))
                 if edits == 0 and node:
                     after.add((node, 1))  # a letter too many
                     after.update((c, 1) for c in children[node].values())  # another letter
@@ -112,14 +148,15 @@ def build_automaton(terms: list[str]) -> Automaton:
         rows.append(row)
         exact = any(edits == 0 and ends[node] for node, edits in state)
         close = any(edits == 1 and ends[node] >= SHORTEST_MISSPELLED for node, edits in state)
-        accepts.append(2 if exact else int(close))
-    return Automaton(np.array(rows, dtype=np.int32), np.array(accepts, dtype=np.uint8), 1)
+        stem = any(edits == 2 or edits == 0 and node in begun for node, edits in state)
+        accepts.append(2 if exact else 3 if stem else int(close))
+    return Automaton(np.array(rows, dtype=np.int32), np.array(accepts, dtype=np.uint8), 1, classes)
 
 
-def find_terms(text: str, automaton: Automaton, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Starts, ends and kinds (1 misspelled, 2 as written) of the matching words, and the number of words."""
+def find_terms(text: str, automaton: Automaton) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Starts, ends and kinds of the matching words, and the number of words."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    letters = np.append(classes[np.minimum(points, 0x250)], np.uint8(0))
+    letters = np.append(automaton.classes[np.minimum(points, 0x250)], np.uint8(0))
     is_letter = letters > 0
     begins = np.flatnonzero(is_letter & ~np.concatenate([[False], is_letter[:-1]]))
     at, state = begins, np.full(len(begins), automaton.start, dtype=np.int32)
@@ -148,49 +185,101 @@ def _features(text: str, matches: Iterator[tuple[int, int, int]], n_words: int)
         # Inside a quotation: a mark just before the match or an open one, and one after it.
         quoted = bool(QUOTES.search(before) and QUOTES.search(after)) or bool(REPORTS.search(before))
         addressed = not quoted and bool(ADDRESSES.search(before) or ADDRESSES.search(after))
-        counts["quoted" if quoted else "written" if kind == 2 else "misspelled"] += 1
+        counts["quoted" if quoted else KINDS[kind]] += 1
         counts["addressed"] += addressed
-        if kind == 2 and not quoted:
+        if kind >= 2 and not quoted:
             terms.add(text[start:end].lower())
     counts["distinct"] = len(terms)
-    counts["density"] = 100.0 * counts["written"] / max(20, n_words)
+    counts["density"] = 100.0 * (counts["written"] + counts["stems"]) / max(20, n_words)
     return [float(np.log1p(counts[name])) for name in FEATURES]
 
 
-def term_features(text: Column, terms: list[str] = LEXICON) -> Column:
+@dataclass
+class Model:
+    """A lexicon as adapted to labelled documents, and the weights of its counts, the constant first."""
+
+    stems: list[str] = field(default_factory=list)
+    ordinary: list[str] = field(default_factory=list)
+    # Without labels, one unquoted term as written is likely abuse.
+    weights: list[float] = field(default_factory=lambda: [-3.0, 6.0, 1.0, 6.0, 0.0, 0.0, 0.0, 0.0])
+
+
+def term_features(text: Column, model: Model) -> Column:
     """The model's inputs for a text, an array in the order of ``FEATURES``; zeros for a null text."""
-    automaton, classes = build_automaton(terms), _letter_classes()
+    automaton = build_automaton(LEXICON, model.stems)
+    ordinary = frozenset(model.ordinary)
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
         rows = []
         for value in texts:
             value = value or ""
-            starts, ends, kinds, n_words = find_terms(value, automaton, classes)
-            rows.append(_features(value, zip(starts.tolist(), ends.tolist(), kinds.tolist()), n_words))
+            starts, ends, kinds, n_words = find_terms(value, automaton)
+            matches = zip(starts.tolist(), ends.tolist(), kinds.tolist())
+            abusive = (m for m in matches if value[m[0] : m[1]].lower() not in ordinary)
+            rows.append(_features(value, abusive, n_words))
         return pd.Series(rows, dtype=object)
 
     return features(text)
 
 
-def fit_weights(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> list[float]:
-    """Weights of the logistic model, the constant first.
+def _learn_words(labelled: DataFrame) -> tuple[list[str], list[str]]:
+    """Stems of abusive documents, and ordinary words that the lexicon would match."""
+    def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[str, str, bool]] = set()
+        for batch in batches:
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                words = WORDS.findall((text or "").lower())
+                seen.update((a, b, toxic) for a, b in zip(words, [*words[1:], ""]))
+        columns = [pa.array(c, t) for c, t in zip(zip(*seen) if seen else ([], [], []), types)]
+        yield pa.RecordBatch.from_arrays(columns, ["word", "after", "toxic"])
+
+    types = [pa.string(), pa.string(), pa.bool_()]
+    rows = labelled.select("text", (F.col("toxic") > 0).alias("toxic"))
+    pairs = rows.mapInArrow(contexts, "word string, after string, toxic boolean").distinct()
+    count = [F.count_if("toxic").alias("abusive"), F.count_if(~F.col("toxic")).alias("other")]
+    words = written(pairs.groupBy("word").agg(*count))
+
+    lengths = F.sequence(F.lit(STEM_LETTERS), F.length("word"))
+    begun = words.where((F.length("word") >= STEM_LETTERS) & ~F.col("word").isin(LEXICON)).withColumn("n", F.explode(lengths))
+    begun = begun.groupBy(F.expr("left(word, n)").alias("stem")).agg(F.sum("abusive").alias("abusive"), F.sum("other").alias("other"))
+    total = words.agg(F.sum("abusive"), F.sum("other")).first()
+    ratio = F.col("abusive") / total[0] / (F.greatest(F.col("other"), F.lit(0.5)) / max(1, total[1]))
+    telling = begun.where((F.col("abusive") >= STEM_CONTEXTS) & (ratio >= STEM_RATIO))
+    stems: list[str] = []
+    for row in telling.orderBy(F.desc(F.col("abusive") * F.log(ratio)), "stem").limit(10 * STEMS).collect():
+        if len(stems) < STEMS and not any(row["stem"].startswith(s) or s.startswith(row["stem"]) for s in stems):
+            stems.append(row["stem"])
+
+    automaton = build_automaton(LEXICON)
+
+    @F.pandas_udf("boolean")
+    def matches(values: pd.Series) -> pd.Series:
+        return values.map(lambda word: len(find_terms(word, automaton)[0]) > 0)
+
+    # At most the words within one edit of the lexicon.
+    ordinary = words.where("other > abusive").where(matches("word")).select("word").collect()
+    return stems, sorted(r["word"] for r in ordinary)
+
+
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> Model:
+    """A model fitted on labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``. At most ``sample`` labelled documents are used, those
-    lowest by a hash of their id. Without any label, or with labels of one kind only, the
-    weights make one unquoted term as written likely abuse.
+    lowest by a hash of their id. Without labels, or with labels of one kind only, the model is
+    the plain lexicon.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     # At most ``sample`` small rows: safe to send to every task.
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = labelled.select(F.col("toxic").cast("double").alias("y"), term_features(F.col("text")).alias("x")).toPandas()
-    if rows["y"].nunique() < 2:
-        return [-3.0, 6.0, 1.0, 0.0, 0.0, 0.0, 0.0]
+    labelled = written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    if labelled.select("toxic").distinct().count() < 2:
+        return Model()
+    model = Model(*_learn_words(labelled))
+    rows = labelled.select(F.col("toxic").cast("double").alias("y"), term_features(F.col("text"), model).alias("x"))
+    rows = rows.toPandas()
     x = np.column_stack([np.ones(len(rows)), np.array(rows["x"].tolist())])
-    y = rows["y"].to_numpy()
-    weights = np.zeros(x.shape[1])
-    ridge = np.full(x.shape[1], 0.5)
+    y, weights, ridge = rows["y"].to_numpy(), np.zeros(x.shape[1]), np.full(x.shape[1], 0.5)
     for _ in range(30):  # Newton steps with a small penalty, which keeps separable classes finite
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (p - y) + ridge * weights
@@ -199,14 +288,15 @@ def fit_weights(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> lis
         weights -= step
         if np.abs(step).max() < 1e-6:
             break
-    return weights.tolist()
+    model.weights = weights.tolist()
+    return model
 
 
-def toxicity_score(text: Column, weights: list[float]) -> Column:
+def toxicity_score(text: Column, model: Model) -> Column:
     """Chance from 0 to 1 that a text is abusive. Null and empty texts get the score of no match."""
     sums = F.aggregate(
-        F.zip_with(term_features(text), F.array(*[F.lit(w) for w in weights[1:]]), lambda x, w: x * w),
-        F.lit(float(weights[0])),
+        F.zip_with(term_features(text, model), F.array(*[F.lit(w) for w in model.weights[1:]]), lambda x, w: x * w),
+        F.lit(float(model.weights[0])),
         lambda total, x: total + x,
     )
     return 1 / (1 + F.exp(-sums))
