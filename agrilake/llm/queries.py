@@ -9,10 +9,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilake.llm import jaccard_join, lattice_dedup, mixing, neighbours, packing, token_counts, token_files, toxicity
+from agrilake.llm import jaccard_join, lattice_dedup, mixing, neighbours, packing, pii, token_counts, token_files, toxicity
 from agrilake.llm.tables import read_table
 from agrilake.sources.storage import work_dir, written
 
@@ -95,3 +95,15 @@ def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
 def similar_vector_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Groups of vectors linked by a cosine of at least 0.9."""
     return lattice_dedup.similar_vectors(read_table(spark, table_dir, "embeddings"), cosine=0.9)
+
+
+def personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Personal data of every document: counts and a checksum of the certain spans, and all spans."""
+    found = pii.with_spans(read_table(spark, table_dir, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("certain_spans", lambda span: span["kind"] == pii.KINDS.index(kind))
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(pii.listed(F.col("certain_spans")).cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, pii.KINDS), digest, pii.listed(F.col("spans")).alias("spans"))
