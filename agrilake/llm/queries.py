@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilake.llm import jaccard_join, lattice_dedup, mixing, neighbours, packing, pii, token_counts, token_files, toxicity
+from agrilake.llm import jaccard_join, lattice_dedup, mixing, neighbours, packing, paragraph_dedup, pii, token_counts, token_files, toxicity
 from agrilake.llm.tables import read_table
 from agrilake.sources.storage import work_dir, written
 
@@ -107,3 +107,8 @@ def personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
 
     digest = F.sha2(pii.listed(F.col("certain_spans")).cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, pii.KINDS), digest, pii.listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Passages that repeat across or within documents, and where each stands first."""
+    return paragraph_dedup.repeated_passages(read_table(spark, table_dir, "documents"))
