@@ -19,7 +19,8 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     Links turn into stars in rounds: first every node's larger neighbours, then its smaller
     ones, are tied to the smallest node beside it, until nothing changes. Each round costs two
     joins on the nodes, and the number of rounds grows with the logarithm of the longest chain.
-    A node with very many neighbours is only ever the many side of a join, which Spark splits.
+    A node with very many neighbours is only ever the many side of a join. Spark splits such a
+    side when both sides come straight from a shuffle, so the smallest nodes are written first.
     """
     low, high = F.least(a, b).alias("low"), F.greatest(a, b).alias("high")
     links = written(links.where(F.col(a) != F.col(b)).select(high, low).distinct())
@@ -29,10 +30,10 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
             links.select(F.col("low"), F.col("high"))
         )
-        least = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
+        least = written(both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least")))
         larger = both.where("other > node").join(least, "node")
-        links = larger.select(F.col("other").alias("high"), F.col("least").alias("low"))
-        least = links.groupBy("high").agg(F.min("low").alias("least"))
+        links = written(larger.select(F.col("other").alias("high"), F.col("least").alias("low")).distinct())
+        least = written(links.groupBy("high").agg(F.min("low").alias("least")))
         tied = links.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
         links = written(tied.union(least.select("high", F.col("least").alias("low"))).distinct())
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()

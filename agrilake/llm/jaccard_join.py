@@ -164,7 +164,8 @@ def regions(keyed: DataFrame) -> DataFrame:
     """``node, region`` of all nodes that share a key with another; ``keyed`` has ``node`` and ``keys``."""
     keys = keyed.select("node", F.explode("keys").alias("key"))
     first = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    ties = keys.join(first.select("key", "first"), "key").where("node != first")
+    # Written first, so that Spark splits the keys that very many nodes share.
+    ties = keys.join(written(first.select("key", "first")), "key").where("node != first")
     return components(ties.select(F.col("node").alias("a"), F.col("first").alias("b"))).withColumnRenamed("component", "region")
 
 
@@ -222,7 +223,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     node = F.min("doc_id").alias("node")
     distinct = written(sketches.where("digest is not null and doc_id is not null").groupBy("digest").agg(node))
     keyed = sketches.join(distinct, [sketches["digest"] == distinct["digest"], sketches["doc_id"] == distinct["node"]])
-    chosen = regions(keyed.select("node", "keys"))
+    chosen = regions(written(keyed.select("node", "keys")))
     members = written(document_sets(docs, chosen, words))
     named = components(linked_sets(members, percent))
     labels = distinct.join(named, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))

@@ -93,7 +93,7 @@ def _balls(rows: DataFrame) -> DataFrame:
     def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series((unit_rows(a) * unit_rows(b)).sum(axis=1))
 
-    near = keyed.join(centres.dropDuplicates(["key"]), "key").withColumn("cosine", cosine("embedding", "middle"))
+    near = keyed.join(centres, "key").withColumn("cosine", cosine("embedding", "middle"))
     inside = F.col("cosine") >= BALL_COSINE
     return near.select(
         "vec_id",
