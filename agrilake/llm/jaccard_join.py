@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agrilake.llm import shingles
@@ -34,6 +34,8 @@ from agrilake.sources.storage import written
 REGION_SHINGLES = 1_000_000
 # Pivots all sets of a large region are compared with.
 REGION_PIVOTS = 6
+# Bits of the filter that keeps other documents' texts out of a shuffle: 4 MB, whatever the input.
+FILTER_BITS = 1 << 25
 # Pivots whose distances are kept to rule out later comparisons.
 KEPT_PIVOTS = 12
 
@@ -191,6 +193,27 @@ def document_sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
+def maybe_in(nodes: DataFrame) -> Callable[[str], Column]:
+    """A test that passes every node of ``nodes`` and few others, for use before a join.
+
+    The test is a bitmap of fixed size. With very many nodes it lets more others through, which
+    costs time but changes no result.
+    """
+    bit = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    bits = nodes.select(bit.alias("bit"))
+    bits = bits.selectExpr("shiftright(bit, 6) AS word", "shiftleft(1L, CAST(bit & 63 AS int)) AS one")
+    found = bits.groupBy("word").agg(F.expr("bit_or(one)").alias("ones")).toArrow()
+    words = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    words[found.column("word").to_numpy()] = found.column("ones").to_numpy()
+
+    @F.pandas_udf("boolean")
+    def passes(bit: pd.Series) -> pd.Series:
+        at = bit.to_numpy()
+        return pd.Series((words[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return lambda column: passes(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+
+
 def document_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     """``region, node, n_shingles, shingles`` of the documents that ``chosen`` lists by ``node``."""
 
@@ -204,7 +227,8 @@ def document_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
                 columns = [*kept, sizes, pa.array([s.astype("<u8").tobytes() for s in sets], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["region", "node", "n_shingles", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where("text is not null")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    texts = texts.where("text is not null and node is not null").where(maybe_in(chosen)("node"))
     rows = chosen.join(texts, "node").select("region", "node", "text")
     return rows.mapInArrow(cut, "region long, node long, n_shingles long, shingles binary")
 
@@ -223,7 +247,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     node = F.min("doc_id").alias("node")
     distinct = written(sketches.where("digest is not null and doc_id is not null").groupBy("digest").agg(node))
     keyed = sketches.join(distinct, [sketches["digest"] == distinct["digest"], sketches["doc_id"] == distinct["node"]])
-    chosen = regions(written(keyed.select("node", "keys")))
+    chosen = written(regions(written(keyed.select("node", "keys"))))
     members = written(document_sets(docs, chosen, words))
     named = components(linked_sets(members, percent))
     labels = distinct.join(named, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from agrilake.llm import shingles
 from agrilake.llm.components import components
 from agrilake.llm.encoding import in_slices
-from agrilake.llm.jaccard_join import linked_sets, regions
+from agrilake.llm.jaccard_join import linked_sets, maybe_in, regions
 from agrilake.sources.storage import written
 
 # Lines with more characters are cut at some of their sentence ends.
@@ -86,7 +86,9 @@ def _chosen_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
     by_doc = chosen.groupBy(F.shiftright("node", NUMBER_BITS).alias("doc_id"))
     wanted = by_doc.agg(F.collect_list(F.struct("region", "node")).alias("wanted"))
-    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text")
+    some = maybe_in(wanted.select(F.col("doc_id").alias("node")))
+    texts = docs.where("text is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    texts = texts.where(some("doc_id"))
     schema = "region long, node long, start int, end int, n_shingles long, shingles binary"
     return texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(cut, schema)
 
@@ -100,7 +102,7 @@ def repeated_passages(docs: DataFrame, words: int = 5, percent: int = 80, shorte
     fewer than ``shortest`` words are left alone. Null texts and rows without ``doc_id`` have no
     passages, and an empty table gives none. ``doc_id`` must be unique and not negative.
     """
-    chosen = regions(written(_sketches(docs, words, percent, shortest)))
+    chosen = written(regions(written(_sketches(docs, words, percent, shortest))))
     members = written(_chosen_sets(docs, chosen, words)).dropDuplicates(["node"])
     named = written(components(linked_sets(members, percent)))
     places = members.select("node", F.shiftright("node", NUMBER_BITS).alias("doc_id"), "start", "end").join(named, "node")
