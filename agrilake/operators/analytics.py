@@ -356,3 +356,23 @@ def reported_vs_computed_yield(
     return counts.join(F.broadcast(medians) if few else medians, on="crop", how="left").select(
         "crop", "rows_compared", "rows_agreeing", "median_ratio"
     )
+
+
+def crop_panel_gaps(star: Star) -> DataFrame:
+    """Runs of years without a report inside each crop, season and state series.
+
+    The fact is reduced to one row per series and year before the window, whose partitions are
+    then no longer than the number of years."""
+    keys = ["crop_id", "location_id"]
+    reported = star.fact_production.select(*keys, "year").na.drop().distinct()
+    after = F.lead("year").over(Window.partitionBy(*keys).orderBy("year"))
+    gaps = reported.withColumn("next", after).where(F.col("next") > F.col("year") + 1)
+    named = gaps.join(star.dim_crop, "crop_id").join(star.dim_location, "location_id")
+    return named.select(
+        "crop_name",
+        F.col("crop_type").alias("season"),
+        "state",
+        (F.col("year") + 1).alias("first_missing"),
+        (F.col("next") - 1).alias("last_missing"),
+        (F.col("next") - F.col("year") - 1).alias("missing_years"),
+    )

@@ -39,13 +39,14 @@ def sales_trend_fit(history: DataFrame) -> DataFrame:
         F.stddev_samp("sales").alias("sales_stddev"),
         F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("max_id"),
     )
-    checked = fit.withColumn(
-        "n_rows",
-        F.when(F.col("n_rows") > 0, F.col("n_rows")).otherwise(
-            F.raise_error(F.lit("no sales rows to fit a trend on")).cast("long")
-        ),
+    # Every fitted column carries the check, so that it holds whichever of them is read.
+    failure = F.raise_error(F.lit("no sales rows to fit a trend on"))
+    return fit.withColumns(
+        {
+            name: F.when(F.col("n_rows") > 0, F.col(name)).otherwise(failure.cast(fit.schema[name].dataType))
+            for name in ("slope", "intercept", "n_rows")
+        }
     )
-    return checked
 
 
 def fit_values(fit: DataFrame, *names: str) -> dict[str, Column]:

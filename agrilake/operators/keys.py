@@ -5,7 +5,8 @@ the rows are instead range-partitioned and sorted by the ordering columns, so a
 holds a large share of the rows is split over many tasks. Each task then knows the
 position of a row inside its partition (from ``monotonically_increasing_id``, whose upper
 bits are the partition index and lower bits the position). A small table of per-partition
-counts, one row per (partition, group), turns those local positions into global ones.
+counts, one row per (partition, group), turns those local positions into global ones. Both
+read one written copy of the placed rows: evaluated twice, range boundaries could differ.
 Nothing is collected to the driver; the count table is bounded by partitions x groups.
 """
 
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agrilake.sources.storage import written
+
 _POSITION_BITS = 33
 
 
@@ -38,7 +41,7 @@ def positions(
     groups = list(group_by or [])
     order = _cols(order_by)
     sort_keys = [F.col(g).asc_nulls_last() for g in groups] + order
-    sorted_rows = (
+    sorted_rows = written(
         df.repartitionByRange(*sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn("_mid", F.monotonically_increasing_id())

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from agrilake.operators.cleaning import normalized_crop_rows, prepared_crop_rows
-from agrilake.operators.star import STAR_TABLES, Star, write_star
-from agrilake.sources.storage import input_fingerprint, input_key, is_done, mark_done, work_dir
+from agrilake.operators.star import Star, write_star
+from agrilake.sources.storage import input_fingerprint, input_key, list_entries, mark_done, path_exists, work_dir
 from agrilake.sources.tables import read_crop_raw, read_zone_map, table_path
 
 
@@ -30,6 +33,9 @@ def star_folder(spark: SparkSession, table_dir: str) -> str:
     return work_dir(spark, "star", key)
 
 
+# Marker of a finished build, followed by its folder's name; the latest one counts.
+_PUBLISHED = "_PUBLISHED-"
+
 # Dimension row counts of published stars, per star folder, measured once per process. A
 # folder is keyed by its inputs and a rebuild from them gives the same tables, so the
 # counts of a folder never change.
@@ -46,11 +52,20 @@ def publish_star(spark: SparkSession, table_dir: str) -> Star:
     """Build the star from the source tables, publish its four tables together (replacing an
     earlier build) and return them read back."""
     folder = star_folder(spark, table_dir)
-    star = write_star(prepared_rows(spark, table_dir), read_zone_map(spark, table_dir), f"{folder}/tables")
-    mark_done(spark, folder)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    star = write_star(prepared_rows(spark, table_dir), read_zone_map(spark, table_dir), f"{folder}/{version}")
+    # One new marker switches readers to all four tables at once; until then they see the last build.
+    mark_done(spark, folder, f"{_PUBLISHED}{version}")
     return _sized(star, folder)
 
 
+def published_tables(spark: SparkSession, folder: str) -> str | None:
+    """Folder of the latest finished build of a star, None if there is none."""
+    names = [name for name, _ in list_entries(spark, folder)] if path_exists(spark, folder) else []
+    versions = [name.removeprefix(_PUBLISHED) for name in names if name.startswith(_PUBLISHED)]
+    return f"{folder}/{max(versions)}" if versions else None
+
+
 def published_star(spark: SparkSession, table_dir: str) -> Star:
     """The published star of these inputs, built first if there is none yet.
 
@@ -59,13 +74,9 @@ def published_star(spark: SparkSession, table_dir: str) -> Star:
     few columns of the fact and the small dimensions, which are counted and broadcast.
     """
     folder = star_folder(spark, table_dir)
-    # A rebuild from the same inputs gives identical tables, so only a table whose rewrite
-    # was cut short (no commit marker) forces a new build.
-    complete = is_done(spark, folder, "_DONE") and all(
-        is_done(spark, f"{folder}/tables/{name}") for name in STAR_TABLES
-    )
-    if complete:
-        return _sized(Star.read(spark, f"{folder}/tables"), folder)
+    tables = published_tables(spark, folder)
+    if tables:
+        return _sized(Star.read(spark, tables), folder)
     return publish_star(spark, table_dir)
 
 

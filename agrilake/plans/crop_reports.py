@@ -23,6 +23,11 @@ def zone_decade_yield(spark: SparkSession, table_dir: str) -> DataFrame:
     return analytics.zone_decade_yield(published_star(spark, table_dir))
 
 
+def crop_panel_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Years without a report inside each crop, season and state series."""
+    return analytics.crop_panel_gaps(published_star(spark, table_dir))
+
+
 def production_by_state_year(spark: SparkSession, table_dir: str) -> DataFrame:
     """Production, area and weighted yield per state and year."""
     return analytics.production_by_state_year(published_star(spark, table_dir))
@@ -279,3 +284,12 @@ ratios AS (
 SELECT crop, count(*) AS rows_compared, count(*) FILTER (WHERE abs(r - 1) <= 0.01) AS rows_agreeing,
        quantile_disc(r, 0.5) AS median_ratio
 FROM ratios GROUP BY crop"""
+
+CROP_PANEL_GAPS_SQL = STAR_SQL + """, reported AS (
+  SELECT DISTINCT crop_id, location_id, year FROM fact_production
+  WHERE crop_id IS NOT NULL AND location_id IS NOT NULL AND year IS NOT NULL),
+followed AS (
+  SELECT *, lead(year) OVER (PARTITION BY crop_id, location_id ORDER BY year) AS next FROM reported)
+SELECT crop_name, crop_type AS season, state, year + 1 AS first_missing, next - 1 AS last_missing,
+       next - year - 1 AS missing_years
+FROM followed JOIN dim_crop USING (crop_id) JOIN dim_location USING (location_id) WHERE next > year + 1"""

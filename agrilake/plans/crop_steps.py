@@ -21,10 +21,10 @@ from agrilake.plans.common import (
     star_folder,
     title_case_sql,
 )
-from agrilake.schema import CROP_COLUMNS, CROP_RAW_SCHEMA, column_roles, normalize_name, require_roles
+from agrilake.schema import CROP_COLUMNS, CROP_RAW_SCHEMA, column_roles, normalize_columns, normalize_name, require_roles
 from agrilake.sources.csv_io import read_csv, write_csv
 from agrilake.sources.landing import land_raw, landed_crop_rows
-from agrilake.sources.tables import ROW_KEY, read_crop_raw, read_sales_raw, read_zone_map, table_path
+from agrilake.sources.tables import ROW_KEY, read_crop_raw, read_zone_map, table_path
 from agrilake.sources.yearly import read_all_years, write_by_year
 
 # Seed of the synthetic crop years; a fixed seed repeats the same rows.
@@ -130,17 +130,22 @@ def late_crop_rows_by_year(spark: SparkSession, table_dir: str) -> DataFrame:
     return arrival.late_rows_by_year(rows, "file_path", "row_index", "crop_year")
 
 
+def received_columns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """crop_yield_raw with the columns its files have, names normalized, before any check of their types."""
+    return normalize_columns(spark.read.parquet(table_path(table_dir, "crop_yield_raw")))
+
+
 def validate_crop_columns(spark: SparkSession, table_dir: str) -> DataFrame:
     """Columns per role (time, geography, crop, numeric); fails on an empty role or a missing
     required column."""
-    rows = require_roles(crop_rows(spark, table_dir))
+    rows = require_roles(received_columns(spark, table_dir))
     schema = StructType([StructField("role", StringType()), StructField("columns", ArrayType(StringType()))])
     return spark.createDataFrame(column_roles(rows), schema)
 
 
 def normalize_column_names(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Raw header to normalized name, per table and position."""
-    tables = {"crop_yield_raw": read_crop_raw(spark, table_dir), "retail_orders": read_sales_raw(spark, table_dir)}
+    """Raw header to normalized name, per table and position, as the files have them."""
+    tables = {name: spark.read.parquet(table_path(table_dir, name)) for name in ("crop_yield_raw", "retail_orders")}
     rows = [
         (table, pos, name, normalize_name(name))
         for table, df in tables.items()
@@ -245,7 +250,7 @@ def model_star(spark: SparkSession, prepared: DataFrame, zones: DataFrame, folde
 def model_crop_star(spark: SparkSession, table_dir: str) -> DataFrame:
     """Build the star from the cleaned, conformed crop table, publish its four tables together
     with the audits (states without a zone, missing fact keys), and return the fact."""
-    require_roles(crop_rows(spark, table_dir))
+    require_roles(received_columns(spark, table_dir))
     star = publish_star(spark, table_dir)
     audit = f"{star_folder(spark, table_dir)}/audit"
     star_ops.unmapped_states(crop_rows(spark, table_dir), read_zone_map(spark, table_dir)).write.mode(

@@ -107,12 +107,7 @@ def check_declared_schema(df: DataFrame, declared: StructType) -> DataFrame:
 
 # Column roles the star build checks, in the order they are checked.
 ROLE_ORDER = ["time", "geography", "crop", "numeric"]
-_ROLE_MESSAGES = {
-    "time": "Missing time column: expected a column containing 'year'.",
-    "geography": "Missing geography column: expected a column containing 'state'.",
-    "crop": "Missing crop column: expected a column containing 'crop'.",
-    "numeric": "Missing numeric columns.",
-}
+_ROLE_WORDS = {"time": "year", "geography": "state", "crop": "crop"}
 
 
 def column_roles(df: DataFrame) -> list[tuple[str, list[str]]]:
@@ -135,7 +130,8 @@ def require_roles(df: DataFrame, required: list[str] | None = None) -> DataFrame
     """Raise ``ValueError`` for the first empty role, then for any missing required column."""
     for role, cols in column_roles(df):
         if not cols:
-            raise ValueError(f"{role}: {_ROLE_MESSAGES[role]}")
+            sought = f"named like {_ROLE_WORDS[role]!r}" if role in _ROLE_WORDS else "of a number type"
+            raise ValueError(f"{role} role is empty: no column {sought} in {', '.join(df.columns)}")
     missing = [c for c in (required or STAR_REQUIRED_COLUMNS) if c not in df.columns]
     if missing:
         raise ValueError(f"missing required columns: {', '.join(missing)}")

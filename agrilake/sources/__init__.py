@@ -1,6 +1,6 @@
 """Readers, writers and database loads. Paths and URLs are always arguments."""
 
-from agrilake.sources.csv_io import read_crop_csv, write_csv
+from agrilake.sources.csv_io import read_csv, write_csv
 from agrilake.sources.database import load_folder, load_table
 from agrilake.sources.landing import land_raw
 from agrilake.sources.storage import input_key, work_dir, work_root
@@ -12,7 +12,7 @@ __all__ = [
     "land_raw",
     "load_folder",
     "load_table",
-    "read_crop_csv",
+    "read_csv",
     "read_crop_raw",
     "read_sales_raw",
     "read_year",

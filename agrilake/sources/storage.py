@@ -40,9 +40,13 @@ def written(df: DataFrame, compression: str = "zstd") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Part of every key: raise it when the layout of published tables changes.
+LAYOUT_VERSION = "2"
+
+
 def input_key(*parts: str) -> str:
     """Short stable key of a job's inputs, so different inputs never share an output folder."""
-    text = "\x1f".join(os.path.abspath(p) if "://" not in p else p for p in parts)
+    text = LAYOUT_VERSION + "\x1f" + "\x1f".join(os.path.abspath(p) if "://" not in p else p for p in parts)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
@@ -89,7 +93,9 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     parts = []
     for path in paths:
         p, fs = _fs(spark, path)
-        for status in fs.listStatus(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
             parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
     return input_key(*sorted(parts))
 

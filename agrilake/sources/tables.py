@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from agrilake.schema import CROP_RAW_SCHEMA, SALES_RAW_SCHEMA, ZONE_SCHEMA, check_declared_schema
 
-# Column added by ``read_crop_raw(..., with_row_key=True)``: file name and row position,
+# Column added by ``read_crop_raw(..., with_row_key=True)``: file path in the table and row position,
 # a stable identity for keyed random draws that survives re-execution.
 ROW_KEY = "_row_key"
 
@@ -21,7 +21,9 @@ def read_crop_raw(spark: SparkSession, table_dir: str, with_row_key: bool = Fals
     df = spark.read.parquet(table_path(table_dir, "crop_yield_raw"))
     checked = check_declared_schema(df, CROP_RAW_SCHEMA)
     if with_row_key:
-        key = F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
+        # File names alone repeat across partition folders.
+        in_table = F.substring_index("_metadata.file_path", "/crop_yield_raw.parquet", -1)
+        key = F.concat_ws(":", in_table, F.col("_metadata.row_index").cast("string"))
         checked = df.select(*CROP_RAW_SCHEMA.fieldNames(), key.alias(ROW_KEY))
     return checked
 

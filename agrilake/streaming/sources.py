@@ -8,10 +8,12 @@ from agrilake.schema import CROP_RAW_SCHEMA, SALES_RAW_SCHEMA
 
 
 def _stream(spark: SparkSession, folder: str, schema, pattern: str, files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    # The pattern is part of the path, so a match may be a file or a folder of part files.
+    # The declared columns are all in the files, so partition folders need no columns of their own.
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def crop_stream(

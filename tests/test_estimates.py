@@ -84,7 +84,7 @@ def test_unbounded_paths_give_the_same_rows(spark, odd_dir):
     by shuffles instead of broadcasts: the rows must not change."""
     from agrilake.operators import analytics
     from agrilake.operators.star import Star
-    from agrilake.plans.common import star_folder
+    from agrilake.plans.common import published_tables, star_folder
 
     prepared = prepared_rows(spark, odd_dir)
     bounded = analytics.reported_vs_computed_yield(prepared)
@@ -92,7 +92,7 @@ def test_unbounded_paths_give_the_same_rows(spark, odd_dir):
     assert sorted(map(str, bounded.collect())) == sorted(map(str, unbounded.collect()))
 
     measured = published_star(spark, odd_dir)
-    unmeasured = Star.read(spark, f"{star_folder(spark, odd_dir)}/tables")
+    unmeasured = Star.read(spark, published_tables(spark, star_folder(spark, odd_dir)))
     assert measured.crop_groups_bounded() and not unmeasured.crop_groups_bounded()
     a = analytics.yield_outliers_by_crop(measured).collect()
     b = analytics.yield_outliers_by_crop(unmeasured).collect()

@@ -9,6 +9,7 @@ from agrilake.plans import crop_reports, crop_steps, database_jobs, sales_jobs,
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
+    (crop_reports.crop_panel_gaps, crop_reports.CROP_PANEL_GAPS_SQL),
     (crop_reports.zone_decade_yield, crop_reports.ZONE_DECADE_YIELD_SQL),
     (crop_reports.production_by_state_year, crop_reports.PRODUCTION_BY_STATE_YEAR_SQL),
     (crop_reports.crop_share_of_state_production, crop_reports.CROP_SHARE_OF_STATE_PRODUCTION_SQL),
