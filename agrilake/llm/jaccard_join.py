@@ -36,6 +36,8 @@ REGION_SHINGLES = 1_000_000
 REGION_PIVOTS = 6
 # Bits of the filter that keeps other documents' texts out of a shuffle: 4 MB, whatever the input.
 FILTER_BITS = 1 << 25
+# Characters shingled at a time; the arrays that takes need about 50 bytes for each.
+SHINGLED_CHARACTERS = 1_000_000
 # Pivots whose distances are kept to rule out later comparisons.
 KEPT_PIVOTS = 12
 
@@ -178,7 +180,7 @@ def document_sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for a, b in in_slices(texts):
+            for a, b in in_slices(texts, SHINGLED_CHARACTERS):
                 sets = shingles.shingle_sets(texts[a:b], words)
                 keys = [shingles.band_keys(s, bands) if len(s) else None for s in sets]
                 columns = [
@@ -220,7 +222,7 @@ def document_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for a, b in in_slices(texts):
+            for a, b in in_slices(texts, SHINGLED_CHARACTERS):
                 sets = shingles.shingle_sets(texts[a:b], words)
                 kept = [batch.column(i).slice(a, b - a) for i in (0, 1)]
                 sizes = pa.array([len(s) for s in sets], pa.int64())
