@@ -334,7 +334,8 @@ def reported_vs_computed_yield(
 
     The median is exact and skew-safe: ratios are range-partitioned and numbered within
     each crop across many tasks (see ``operators.keys.positions``), then the row at
-    position ceil(n / 2) is kept; no crop is gathered into one task.
+    position ceil(n / 2) is kept. Equal ratios are ordered by where they stood, so neither a
+    crop nor a ratio that many rows share is gathered into one task.
     """
     ok = (
         F.col("crop").isNotNull() & F.col("yield").isNotNull() & F.col("production").isNotNull()
@@ -349,7 +350,8 @@ def reported_vs_computed_yield(
         F.count_if(F.abs(F.col("r") - F.lit(1.0)) <= F.lit(tolerance)).alias("rows_agreeing"),
     ).checkpoint()
     few = counts.count() <= max_groups
-    numbered = positions(ratios, [F.col("r")], name="_pos", group_by=["crop"], few_groups=few)
+    spread = ratios.withColumn("_spread", F.xxhash64(F.monotonically_increasing_id()))
+    numbered = positions(spread, [F.col("r"), F.col("_spread")], name="_pos", group_by=["crop"], few_groups=few)
     medians = numbered.join(F.broadcast(counts) if few else counts, on="crop").where(
         F.col("_pos") == F.floor((F.col("rows_compared") + F.lit(1)) / F.lit(2))
     ).select("crop", F.col("r").alias("median_ratio"))

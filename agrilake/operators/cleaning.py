@@ -103,6 +103,27 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def source_balance(df: DataFrame) -> DataFrame:
+    """Per crop year, what cleaning and de-duplication add to and take from the received rows.
+
+    ``df`` has normalized rows before cleaning. Equal rows are counted before they are
+    shuffled, so a group of copies costs no more than one row.
+    """
+    prepared = conform_labels(clean_crop_rows(df.select(*CROP_COLUMNS, F.col("production").alias("_received"))))
+    filled = F.when(F.col("_received").isNull(), F.col("production"))
+    groups = prepared.groupBy(*CROP_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("_received").alias("_received"), F.sum(filled).alias("_filled")
+    )
+    repeats = F.col("_rows") - 1
+    return groups.groupBy(F.col("crop_year").alias("year")).agg(
+        F.sum("_rows").alias("source_rows"),
+        F.sum(repeats).alias("repeated_rows"),
+        F.sum("_received").alias("source_production"),
+        F.sum("_filled").alias("imputed_production"),
+        F.sum(repeats * F.col("production")).alias("repeated_production"),
+    )
+
+
 def duplicate_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Each distinct full row occurring at least twice, with its number of occurrences."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)

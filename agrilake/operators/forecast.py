@@ -76,17 +76,26 @@ def forecast_rows(history: DataFrame, year: int = 2021, seed: int = 11, noise_sc
 def extend_sales_forecast(history: DataFrame, year: int = 2021, seed: int = 11, **kwargs) -> DataFrame:
     """History unchanged plus the forecast days; a history column the new rows lack (an
     extra column of the sheet) is NULL on them."""
-    added = forecast_rows(history, year, seed, **kwargs)
+    return with_forecast(history, forecast_rows(history, year, seed, **kwargs))
+
+
+def with_forecast(history: DataFrame, added: DataFrame) -> DataFrame:
+    """History and forecast rows in one table with the history's columns."""
     return history.unionByName(added.select(*[c for c in added.columns if c in history.columns]), allowMissingColumns=True)
 
 
 def actual_vs_forecast(history: DataFrame, year: int = 2021, seed: int = 11, **kwargs) -> DataFrame:
     """Observed points (series 'actual') and forecast points (series 'predicted', with the
     noiseless trend) in one table for plotting."""
+    return forecast_points(history, forecast_rows(history, year, seed, **kwargs))
+
+
+def forecast_points(history: DataFrame, added: DataFrame) -> DataFrame:
+    """The points of ``actual_vs_forecast`` for forecast rows already made."""
     actual = history.where(F.col("sales").isNotNull()).select(
         F.lit("actual").alias("series"), "order_date", "sales", F.lit(None).cast("double").alias("trend")
     )
-    predicted = forecast_rows(history, year, seed, **kwargs).select(
+    predicted = added.select(
         F.lit("predicted").alias("series"), "order_date", "sales", "trend"
     )
     return actual.unionByName(predicted)

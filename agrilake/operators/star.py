@@ -211,6 +211,24 @@ def write_star(prepared: DataFrame, zones: DataFrame, folder: str) -> Star:
     return Star.read(spark, base)
 
 
+def reconcile_by_year(source: DataFrame, fact: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Per crop year, whether the fact holds the source's rows and production less its repeats.
+
+    ``source`` comes from ``cleaning.source_balance``. A year on one side only has zeros for the
+    other; rows without a year are a year of their own.
+    """
+    held = fact.groupBy("year").agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("production").alias("fact_production"))
+    both = source.unionByName(held, allowMissingColumns=True)
+    columns = ["source_rows", "repeated_rows", "fact_rows"]
+    columns += ["source_production", "imputed_production", "repeated_production", "fact_production"]
+    years = both.groupBy("year").agg(*[F.coalesce(F.sum(c), F.lit(0).cast(both.schema[c].dataType)).alias(c) for c in columns])
+    expected = F.col("source_production") + F.col("imputed_production") - F.col("repeated_production")
+    found = F.col("fact_production")
+    same_sum = F.abs(found - expected) <= tolerance * F.greatest(F.abs(found), F.abs(expected))
+    same_rows = F.col("fact_rows") == F.col("source_rows") - F.col("repeated_rows")
+    return years.withColumn("balanced", same_rows & same_sum)
+
+
 def missing_key_audit(fact: DataFrame) -> DataFrame:
     """Fact rows lacking a location key, a crop key or a year (a row can count in several)."""
     return fact.agg(

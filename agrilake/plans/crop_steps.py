@@ -231,6 +231,12 @@ def fact_missing_key_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     return star_ops.missing_key_audit(published_star(spark, table_dir).fact_production)
 
 
+def reconcile_star_by_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows and production of the published fact against the raw table, per crop year."""
+    source = cleaning.source_balance(crop_rows(spark, table_dir))
+    return star_ops.reconcile_by_year(source, published_star(spark, table_dir).fact_production)
+
+
 def unmapped_states(spark: SparkSession, table_dir: str) -> DataFrame:
     """Normalized states without a zone."""
     return star_ops.unmapped_states(crop_rows(spark, table_dir), read_zone_map(spark, table_dir))
@@ -347,6 +353,22 @@ SELECT count(*) FILTER (WHERE location_id IS NULL) AS missing_location_id,
        count(*) FILTER (WHERE year IS NULL) AS missing_year
 FROM fact_production"""
 
+RECONCILE_STAR_BY_YEAR_SQL = STAR_SQL + """, received AS (
+  SELECT crop_year AS year, count(*) AS source_rows, coalesce(sum(production), 0) AS source_production,
+         coalesce(sum(area * yield) FILTER (WHERE production IS NULL), 0) AS imputed_production
+  FROM crop_rows GROUP BY ALL),
+copies AS (SELECT *, count(*) - 1 AS n FROM prepared_rows GROUP BY ALL),
+repeated AS (
+  SELECT crop_year AS year, sum(n) AS repeated_rows, coalesce(sum(n * production), 0) AS repeated_production
+  FROM copies GROUP BY ALL),
+held AS (
+  SELECT year, count(*) AS fact_rows, coalesce(sum(production), 0) AS fact_production
+  FROM fact_production GROUP BY ALL)
+SELECT s.year, source_rows, CAST(repeated_rows AS BIGINT) AS repeated_rows, fact_rows, source_production,
+       imputed_production, repeated_production, fact_production, true AS balanced
+FROM received s JOIN repeated r ON r.year IS NOT DISTINCT FROM s.year
+JOIN held h ON h.year IS NOT DISTINCT FROM s.year"""
+
 UNMAPPED_STATES_SQL = f"""SELECT DISTINCT {title_case_sql('State')} AS state FROM crop_yield_raw
 WHERE State IS NOT NULL AND {title_case_sql('State')} NOT IN (SELECT state FROM zone_map)"""
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agrilake.operators import forecast, sales, synthesis
 from agrilake.plans.common import job_folder, publish
+from agrilake.schema import nan_to_null
+from agrilake.sources.csv_io import SHEET_HEADERS, read_sales_sheet, write_sales_sheet
 from agrilake.sources.tables import read_sales_raw
 
 # Seeds of the generated 2021 sales; fixed seeds repeat the same rows.
@@ -58,6 +60,22 @@ def actual_vs_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
     return forecast.actual_vs_forecast(_history(spark, table_dir), 2021, FORECAST_SEED)
 
 
+def sales_forecast_full_run(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Clean the sheet, append the 2021 forecast and export it all as headed CSV; return the export.
+
+    The forecast is made once; the extended table, the plotted points and the export share it.
+    A rerun replaces all of them with the same rows.
+    """
+    folder = job_folder(spark, "sales_full_run", table_dir)
+    history = clean_sales_history(spark, table_dir)
+    added = publish(forecast.forecast_rows(history, 2021, FORECAST_SEED), f"{folder}/forecast")
+    publish(forecast.forecast_points(history, added), f"{folder}/points")
+    extended = publish(forecast.with_forecast(history, added), f"{folder}/sales")
+    sheet = nan_to_null(extended.select(*SHEET_HEADERS)).withColumnsRenamed(SHEET_HEADERS)
+    write_sales_sheet(sheet, f"{folder}/export", date_column=SHEET_HEADERS["order_date"])
+    return read_sales_sheet(spark, f"{folder}/export")
+
+
 def sales_trend_by_product(spark: SparkSession, table_dir: str) -> DataFrame:
     """A linear sales trend per product."""
     return forecast.trend_by_product(_history(spark, table_dir))

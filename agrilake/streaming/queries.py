@@ -148,11 +148,12 @@ def unmapped_state_alerts(stream: DataFrame, zones: DataFrame) -> DataFrame:
 
     Repeated raw spellings are dropped first, so only a spelling never seen before is
     title-cased and looked up; a second de-duplication keeps one alert per state when a
-    new spelling of an already reported state arrives.
+    new spelling of an already reported state arrives. Spark broadcasts the zones if they are
+    small and shuffles both sides otherwise.
     """
     spellings = stream.select(F.col("State").alias("raw")).where(F.col("raw").isNotNull()).dropDuplicates(["raw"])
     states = spellings.select(title_case(F.col("raw")).alias("state"))
-    unmapped = states.join(F.broadcast(zones.select("state")), on="state", how="left_anti")
+    unmapped = states.join(zones.select("state"), on="state", how="left_anti")
     return unmapped.dropDuplicates(["state"])
 
 

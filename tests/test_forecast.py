@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from agrilake.operators import forecast
 from agrilake.operators.sales import clean_sales_history
-from agrilake.plans.sales_jobs import actual_vs_forecast, extend_sales_forecast, sales_trend_fit
+from agrilake.plans.sales_jobs import actual_vs_forecast, extend_sales_forecast, sales_forecast_full_run, sales_trend_fit
 from agrilake.sources.tables import read_sales_raw
 
 SALES = "id long, order_date date, product_name string, sales double, quantity long, year long"
@@ -57,3 +57,13 @@ def test_backtest_without_test_rows(spark):
     h = _history(spark, [(1, d(2018, 1, 1), "A", 10.0, 1, 2018), (2, d(2019, 1, 1), "A", 20.0, 1, 2019)])
     row = forecast.backtest(h, 2020).first()
     assert row.train_rows == 2 and row.test_rows == 0 and row.mae is None and row.rmse is None
+
+
+def test_exported_sheet_holds_the_extended_table(spark, odd_dir):
+    expected = extend_sales_forecast(spark, odd_dir).select(
+        "id", F.date_format("order_date", "MM/dd/yyyy").alias("order_date"),
+        F.when(F.col("product_name") != "", F.col("product_name")).alias("product_name"), "sales", "quantity", "year",
+    )
+    exported = sales_forecast_full_run(spark, odd_dir)
+    assert exported.count() == expected.count()
+    assert exported.exceptAll(expected).isEmpty()

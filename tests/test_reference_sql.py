@@ -46,6 +46,7 @@ CASES = [
     (crop_steps.build_fact_production, crop_steps.BUILD_FACT_PRODUCTION_SQL),
     (crop_steps.model_crop_star, crop_steps.MODEL_CROP_STAR_SQL),
     (crop_steps.fact_missing_key_audit, crop_steps.FACT_MISSING_KEY_AUDIT_SQL),
+    (crop_steps.reconcile_star_by_year, crop_steps.RECONCILE_STAR_BY_YEAR_SQL),
     (crop_steps.unmapped_states, crop_steps.UNMAPPED_STATES_SQL),
     (database_jobs.load_one_table, database_jobs.LOAD_ONE_TABLE_SQL),
     (database_jobs.load_star_to_database, database_jobs.LOAD_STAR_TO_DATABASE_SQL),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from agrilake.operators import analytics
+from agrilake.operators import analytics, cleaning, star
 from agrilake.operators.star import build_star, missing_key_audit, unmapped_states
 from tests.test_cleaning import SCHEMA
 
@@ -76,3 +76,17 @@ def test_fact_keys_without_spelling_broadcast(spark):
     broadcast = fact_production(rows, locations, crops)
     in_place = fact_production(rows, locations, crops, max_lookup_rows=0)
     assert sorted(map(str, broadcast.collect())) == sorted(map(str, in_place.collect()))
+
+
+def test_lost_and_doubled_fact_rows_unbalance_their_year(spark):
+    columns = "crop string, crop_year long, season string, state string, area double, production double, " \
+        "annual_rainfall double, fertilizer double, pesticide double, yield double"
+    row = ("Rice", 2019, "Kharif", "Goa", 2.0, 6.0, 1.0, 1.0, 1.0, 3.0)
+    filled = ("Rice", 2019, "Kharif", "Goa", 5.0, None, 1.0, 1.0, 1.0, 2.0)
+    rows = spark.createDataFrame([row, row, filled, (row[0], 2020, *row[2:]), (row[0], None, *row[2:])], columns)
+    source = cleaning.source_balance(rows)
+    fact = spark.createDataFrame([(2019, 6.0), (2019, 10.0), (2020, 6.0), (2020, 6.0)], "year long, production double")
+    years = {r.year: r for r in star.reconcile_by_year(source, fact).collect()}
+    assert years[2019].balanced and years[2019].repeated_rows == 1 and years[2019].imputed_production == 10.0
+    assert not years[2020].balanced
+    assert not years[None].balanced and years[None].fact_rows == 0
