@@ -32,6 +32,8 @@ from agrilake.sources.storage import written
 
 # Shingles one task compares at a time; a region with more is cut into blocks.
 REGION_SHINGLES = 1_000_000
+# Shingles of the small regions that one call joins, region by region.
+BATCH_SHINGLES = 100_000
 # Pivots all sets of a large region are compared with.
 REGION_PIVOTS = 6
 # Bits of the filter that keeps other documents' texts out of a shuffle: 4 MB, whatever the input.
@@ -93,9 +95,14 @@ def join_region(sets: list[np.ndarray], searching: np.ndarray, percent: int) ->
 def _region_links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         # A set may come both as one that searches and as one of a block.
-        rows = rows.sort_values("searches", ascending=False).drop_duplicates("node").sort_values("node")
-        nodes = rows["node"].to_numpy()
-        found = join_region([np.frombuffer(s, "<u8") for s in rows["shingles"]], rows["searches"].to_numpy(), percent)
+        rows = rows.sort_values(["region", "node", "searches"], ascending=[True, True, False])
+        rows = rows.drop_duplicates(["region", "node"])
+        nodes, searching = rows["node"].to_numpy(), rows["searches"].to_numpy()
+        sets = [np.frombuffer(s, "<u8") for s in rows["shingles"]]
+        ends = [*(np.flatnonzero(np.diff(rows["region"].to_numpy())) + 1).tolist(), len(rows)]
+        found = []
+        for a, b in zip([0, *ends], ends):
+            found += [(a + i, a + j) for i, j in join_region(sets[a:b], searching[a:b], percent)]
         pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]})
 
@@ -141,16 +148,19 @@ def linked_sets(members: DataFrame, percent: int) -> DataFrame:
     ``members`` has ``region, node, n_shingles`` and ``shingles``, the sorted 64-bit hashes as
     bytes. It is read several times, so give it a written table.
     """
-    sizes = members.groupBy("region").agg(F.sum("n_shingles").alias("total"))
-    large = written(sizes.where(F.col("total") > REGION_SHINGLES))
-    whole = members.join(large, "region", "left_anti")
-    whole = whole.withColumns({"searches": F.lit(True), "block": F.lit(0), "chunk": F.lit(0)})
-    columns = ["region", "block", "chunk", "node", "shingles", "searches"]
+    sizes = written(members.groupBy("region").agg(F.sum("n_shingles").alias("total")))
+    large = sizes.where(F.col("total") > REGION_SHINGLES)
+    small = sizes.where(F.col("total") <= REGION_SHINGLES).agg(F.sum("total")).first()[0] or 0
+    # Most regions are a few sets: many share a call, so that calls stay few and of even size.
+    batch = F.pmod(F.xxhash64("region"), F.lit(small // BATCH_SHINGLES + 1))
+    whole = members.join(large, "region", "left_anti").withColumn("batch", batch)
+    whole = whole.withColumns({"searches": F.lit(True), "block": F.lit(-1), "chunk": F.lit(0)})
+    columns = ["batch", "block", "chunk", "region", "node", "shingles", "searches"]
     direct = None
     if not large.isEmpty():
         direct, outside = _split_large(members, large, percent)
         blocks = F.ceil(F.col("total") / REGION_SHINGLES).cast("int")
-        rows = members.join(large, "region").withColumn("blocks", blocks)
+        rows = members.join(large, "region").withColumns({"blocks": blocks, "batch": F.col("region")})
         searching = rows.join(outside, ["region", "node"], "left_semi")
         chunks = searching.groupBy("region").agg(F.ceil(F.sum("n_shingles") / REGION_SHINGLES).cast("int").alias("chunks"))
         # Every chunk of searching sets meets every block of the region.
@@ -160,7 +170,7 @@ def linked_sets(members: DataFrame, percent: int) -> DataFrame:
         asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         whole = whole.select(columns).union(spread.withColumn("searches", F.lit(False)).select(columns))
         whole = whole.union(asked.withColumn("searches", F.lit(True)).select(columns))
-    found = whole.select(columns).groupBy("region", "block", "chunk").applyInPandas(_region_links(percent), "a long, b long")
+    found = whole.select(columns).groupBy("batch", "block", "chunk").applyInPandas(_region_links(percent), "a long, b long")
     return found if direct is None else found.union(direct)
 
 

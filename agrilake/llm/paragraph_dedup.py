@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,10 +61,9 @@ def _sketches(docs: DataFrame, words: int, percent: int, shortest: int) -> DataF
                     for number, (start, end) in enumerate(passages(text)):
                         nodes.append((doc_id << NUMBER_BITS) + number)
                         parts.append(text[start:end])
-                sets = shingles.shingle_sets(parts, words)
-                kept = [i for i, s in enumerate(sets) if len(s) > shortest - words]
-                keys = [shingles.band_keys(sets[i], bands, BAND_ROWS) for i in kept]
-                columns = [pa.array([nodes[i] for i in kept], pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+                kept, keys = shingles.band_keys_of_texts(parts, words, max(words, shortest), bands, BAND_ROWS)
+                ends = pa.array(np.arange(len(kept) + 1) * bands, pa.int32())
+                columns = [pa.array(np.array(nodes, dtype=np.int64)[kept]), pa.ListArray.from_arrays(ends, keys.ravel())]
                 yield pa.RecordBatch.from_arrays(columns, ["node", "keys"])
 
     texts = docs.where("text is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "text")
@@ -76,11 +76,17 @@ def _chosen_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                text, places = row["text"], passages(row["text"])
-                wanted = [(w["region"], w["node"], *places[w["node"] % (1 << NUMBER_BITS)]) for w in row["wanted"]]
-                sets = shingles.shingle_sets([text[start:end] for *_, start, end in wanted], words)
-                rows = [(*w, len(s), s.astype("<u8").tobytes()) for w, s in zip(wanted, sets)]
+            texts = batch.column("text").to_pylist()
+            for a, b in in_slices(texts, 1_000_000):
+                places, parts = [], []
+                for text, wanted in zip(texts[a:b], batch.column("wanted").slice(a, b - a).to_pylist()):
+                    found = passages(text)
+                    for w in wanted:
+                        start, end = found[w["node"] % (1 << NUMBER_BITS)]
+                        places.append((w["region"], w["node"], start, end))
+                        parts.append(text[start:end])
+                sets = shingles.shingle_sets(parts, words)
+                rows = [(*p, len(s), s.astype("<u8").tobytes()) for p, s in zip(places, sets)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
@@ -98,8 +104,8 @@ def repeated_passages(docs: DataFrame, words: int = 5, percent: int = 80, shorte
 
     Returns ``doc_id, start, end`` (characters, end exclusive), ``first_doc_id`` and
     ``first_start``, where the group's first passage stands, and ``removed``, false for that one.
-    Passages link at ``percent`` similarity of their ``words``-word shingles; those with about
-    fewer than ``shortest`` words are left alone. Null texts and rows without ``doc_id`` have no
+    Passages link at ``percent`` similarity of their ``words``-word shingles; those with fewer
+    than ``shortest`` words are left alone. Null texts and rows without ``doc_id`` have no
     passages, and an empty table gives none. ``doc_id`` must be unique and not negative.
     """
     chosen = written(regions(written(_sketches(docs, words, percent, shortest))))

@@ -57,16 +57,24 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(sums[ends] - sums[begins]), np.searchsorted(begins, bounds)
 
 
-def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted 64-bit hashes.
+def running_shingles(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the shingles that begin at each word of all texts, the words' own hashes, and each text's bounds.
 
-    A text of fewer words is one shingle, its whole sequence; one without words has none.
+    A text's own shingles are those from its first word to ``words - 1`` before its end.
     """
     hashes, bounds = word_hashes(texts)
     full = np.zeros(max(0, len(hashes) - words + 1), dtype=np.uint64)
     for i in range(words):
         full += _mixed(hashes[i : i + len(full)] * _PLACES[i])
-    full = _mixed(full)
+    return _mixed(full), hashes, bounds
+
+
+def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
+    """Each text's distinct shingles as sorted 64-bit hashes.
+
+    A text of fewer words is one shingle, its whole sequence; one without words has none.
+    """
+    full, hashes, bounds = running_shingles(texts, words)
     sets = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if b - a >= words:
@@ -94,6 +102,25 @@ def band_keys(shingles: np.ndarray, bands: int, rows: int = 5) -> np.ndarray:
     return _mixed(keyed + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
+def band_keys_of_texts(texts: list[str], words: int, shortest: int, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the texts with at least ``shortest`` words, and their ``band_keys``, one line each.
+
+    All texts are hashed side by side, which suits many short ones. ``shortest`` must be at least ``words``.
+    """
+    full, _, bounds = running_shingles(texts, words)
+    kept = np.flatnonzero(np.diff(bounds) >= shortest)
+    if not len(kept):
+        return kept, np.empty((0, bands), dtype=np.int64)
+    # Every other stretch lies between the shingles of two texts; the last number closes the last one.
+    cuts = np.column_stack([bounds[kept], bounds[kept + 1] - words + 1]).ravel()
+    short = np.append((full >> np.uint64(32)).astype(np.uint32), np.uint32(0))
+    least = np.empty((len(kept), bands * rows), dtype=np.uint64)
+    for i in range(bands * rows):
+        least[:, i] = np.minimum.reduceat(_FACTORS[i] * short, cuts)[::2]
+    keyed = _mixed(least.reshape(-1, bands, rows) * _PLACES[:rows]).sum(axis=2, dtype=np.uint64)
+    return kept, _mixed(keyed + np.arange(bands, dtype=np.uint64)).view(np.int64)
+
+
 def digest(shingles: np.ndarray) -> bytes:
     """16 bytes that name a set."""
     import hashlib
