@@ -34,7 +34,7 @@ def star_folder(spark: SparkSession, table_dir: str) -> str:
 
 
 # Marker of a finished build, followed by its folder's name; the latest one counts.
-_PUBLISHED = "_PUBLISHED-"
+PUBLISHED = "_PUBLISHED-"
 
 # Dimension row counts of published stars, per star folder, measured once per process. A
 # folder is keyed by its inputs and a rebuild from them gives the same tables, so the
@@ -55,14 +55,14 @@ def publish_star(spark: SparkSession, table_dir: str) -> Star:
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     star = write_star(prepared_rows(spark, table_dir), read_zone_map(spark, table_dir), f"{folder}/{version}")
     # One new marker switches readers to all four tables at once; until then they see the last build.
-    mark_done(spark, folder, f"{_PUBLISHED}{version}")
+    mark_done(spark, folder, f"{PUBLISHED}{version}")
     return _sized(star, folder)
 
 
 def published_tables(spark: SparkSession, folder: str) -> str | None:
     """Folder of the latest finished build of a star, None if there is none."""
     names = [name for name, _ in list_entries(spark, folder)] if path_exists(spark, folder) else []
-    versions = [name.removeprefix(_PUBLISHED) for name in names if name.startswith(_PUBLISHED)]
+    versions = [name.removeprefix(PUBLISHED) for name in names if name.startswith(PUBLISHED)]
     return f"{folder}/{max(versions)}" if versions else None
 
 

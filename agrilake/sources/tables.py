@@ -1,4 +1,4 @@
-"""Readers of the three source tables, stored as Parquet in one folder."""
+"""Readers of the source tables, stored as Parquet in one folder."""
 
 from __future__ import annotations
 
@@ -28,6 +28,11 @@ def read_crop_raw(spark: SparkSession, table_dir: str, with_row_key: bool = Fals
     return checked
 
 
+def read_crop_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """crop_yield_new_year, the report of the next crop year, with the raw table's columns."""
+    return check_declared_schema(spark.read.parquet(table_path(table_dir, "crop_yield_new_year")), CROP_RAW_SCHEMA)
+
+
 def read_sales_raw(spark: SparkSession, table_dir: str) -> DataFrame:
     """retail_orders, order_date still text."""
     df = spark.read.parquet(table_path(table_dir, "retail_orders"))

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-SOURCE_TABLES = ("crop_yield_raw", "retail_orders", "zone_map")
+SOURCE_TABLES = ("crop_yield_raw", "crop_yield_new_year", "retail_orders", "zone_map")
 
 
 def duckdb_rows(table_dir: str, sql: str) -> list[tuple]:

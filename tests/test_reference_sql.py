@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from agrilake.plans import crop_reports, crop_steps, database_jobs, sales_jobs, stream_jobs
+from agrilake.plans import crop_reports, crop_steps, database_jobs, new_year_jobs, sales_jobs, stream_jobs
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -48,6 +48,7 @@ CASES = [
     (crop_steps.fact_missing_key_audit, crop_steps.FACT_MISSING_KEY_AUDIT_SQL),
     (crop_steps.reconcile_star_by_year, crop_steps.RECONCILE_STAR_BY_YEAR_SQL),
     (crop_steps.unmapped_states, crop_steps.UNMAPPED_STATES_SQL),
+    (new_year_jobs.star_append_year, new_year_jobs.STAR_APPEND_YEAR_SQL),
     (database_jobs.load_one_table, database_jobs.LOAD_ONE_TABLE_SQL),
     (database_jobs.load_star_to_database, database_jobs.LOAD_STAR_TO_DATABASE_SQL),
     (stream_jobs.stream_clean_crop_rows, stream_jobs.STREAM_CLEAN_CROP_ROWS_SQL),
