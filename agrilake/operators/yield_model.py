@@ -23,15 +23,15 @@ def _log(value: Column) -> Column:
     return F.when(value > 0, F.ln(value))
 
 
-def _departure(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Add the mean departure of the training rows that agree in ``keys``.
+def _departure(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``of_<key>``, the mean departure of the training rows that agree in ``key``.
 
-    A row's own departure stays in: without it, the means of a group would tell its rows apart by
-    the very values to predict.
+    Means over all crops, so that even small tables give each one many rows.
     """
+    name = f"of_{key}"
     mean = (F.sum("_above") / (F.count("_above") + PRIOR_ROWS)).alias(name)
-    means = rows.where("_train").groupBy(*keys).agg(mean)
-    return rows.join(means, keys, "left").withColumn(name, F.coalesce(name, F.lit(0.0)))
+    means = rows.where("_train").groupBy(key).agg(mean)
+    return rows.join(means, key, "left").withColumn(name, F.coalesce(name, F.lit(0.0)))
 
 
 def score_yield_model(fact: DataFrame, crops: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def score_yield_model(fact: DataFrame, crops: DataFrame) -> DataFrame:
         "fertilizer": _log(F.col("fertilizer_qty") / F.col("area")),
         "pesticide": _log(F.col("pesticide_qty") / F.col("area")),
     }
-    rows = usable.join(crops.select("crop_id", "crop_name"), "crop_id").select(
-        "crop_id",
+    rows = usable.join(crops.select("crop_id", "crop_name", "crop_type"), "crop_id").select(
         "crop_name",
+        F.coalesce("crop_type", F.lit("")).alias("season"),
         F.coalesce("location_id", F.lit(0)).alias("place"),
         (F.col("year") < F.lit(latest)).alias("_train"),
         F.ln("yield").alias("_actual"),
@@ -60,7 +60,7 @@ def score_yield_model(fact: DataFrame, crops: DataFrame) -> DataFrame:
     )
     usual = rows.where("_train").groupBy("crop_name").agg(F.avg("_actual").alias("_usual"), F.count(F.lit(1)).alias("train_rows"))
     rows = rows.join(usual, "crop_name").withColumn("_above", F.col("_actual") - F.col("_usual"))
-    rows = _departure(_departure(rows, ["crop_id"], "of_season"), ["crop_id", "place"], "of_place")
+    rows = _departure(_departure(rows, "season"), "place")
     average = rows.where("_train").agg(*[F.avg(m).alias(m) for m in MEASURES]).first()
     rows = rows.withColumns({m: F.coalesce(F.col(m) - F.lit(average[m]), F.lit(0.0)) for m in MEASURES})
     inputs = VectorAssembler(inputCols=[*MEASURES, "of_season", "of_place"], outputCol="_inputs")

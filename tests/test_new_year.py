@@ -27,7 +27,7 @@ def test_model_beats_the_crop_mean_where_place_matters(spark):
         F.when(F.col("id") % 3 > 0, F.lit(10.0)).alias("area"),
         *[F.lit(None).cast("double").alias(c) for c in ("annual_rainfall", "fertilizer_qty", "pesticide_qty")],
     )
-    crops = spark.createDataFrame([(1, "Rice"), (2, "Wheat"), (3, "Maize")], "crop_id long, crop_name string")
+    crops = spark.createDataFrame([(1, "Rice", "Rabi"), (2, "Wheat", None), (3, "Maize", None)], "crop_id long, crop_name string, crop_type string")
     scores = score_yield_model(rows, crops).collect()
     assert {(r.crop_name, r.train_rows, r.test_rows) for r in scores} == {("Rice", 1600, 400), ("Wheat", 1600, 400)}
     assert all(r.model_error < 0.2 * r.baseline_error for r in scores)
