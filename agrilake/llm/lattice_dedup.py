@@ -2,8 +2,9 @@
 
 Vectors are scaled to length 1, projected at random to eight numbers and sent to the nearest
 points of the lattice E8, in several tables. Vectors that meet in a cell are compared exactly.
-The lattice gets finer and the tables more as the number of vectors grows, so that a cell
-holds about as many at every size.
+The lattice gets finer as the number of vectors grows, so that a cell holds about as many at
+every size. Near vectors then share a cell less often; as many tables are made as it takes to
+find the same share of them.
 
 Angles are a metric, which keeps large groups of near-copies from being compared pair by pair.
 Near-copies first gather around one of them, in a ball so narrow that all its members link.
@@ -28,8 +29,8 @@ from agrilake.sources.storage import written
 
 # Members of a ball are at least this near its centre; two of them are then within twice the angle.
 BALL_COSINE = 0.99
-# Tables, and the size of a lattice step, for this many vectors.
-TABLES, STEP, VECTORS = 6, 2.0, 50_000
+# The size of a lattice step for this many vectors, and the chance to miss a pair at the limit.
+STEP, VECTORS, MISSED = 2.0, 50_000, 0.01
 # Cells a vector is sent to in each table: the nearest and its nearest neighbour.
 PROBES = 2
 # Members of two touching balls compared at a time.
@@ -65,6 +66,25 @@ def _cell_keys(unit: np.ndarray, step: float, seed: int, blocks: int, n: int) ->
     return keys ^ (keys >> 29)
 
 
+def tables_for(cosine: float, size: int, step: float) -> int:
+    """Tables after which a pair at ``cosine`` has shared no cell with a chance of ``MISSED``.
+
+    The chance in one table is measured on random pairs of vectors with ``size`` numbers.
+    """
+    if size < 2 or cosine >= 1:
+        return 1
+    met = []
+    for seed in range(16):
+        draw = np.random.default_rng([seed, 1])
+        a, b = draw.normal(size=(2, 4096, size))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        b = cosine * a + np.sqrt(1 - cosine**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+        a, b = (_cell_keys(x, step, seed, 1, PROBES) for x in (a, b))
+        met.append((a[:, :, None] == b[:, None, :]).any(axis=(1, 2)).mean())
+    return int(np.ceil(np.log(MISSED) / np.log1p(-min(max(np.mean(met), 1e-4), 1 - 1e-9))))
+
+
 def _with_cells(rows: DataFrame, step: float, seeds: list[int], blocks: int, n: int) -> DataFrame:
     """Every row once for each of its cells, with the cell's ``key``."""
 
@@ -148,9 +168,10 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     balls = rows.groupBy("ball").agg(F.count(F.lit(1)).alias("members"), F.max("width").alias("width"))
     centres = rows.where("vec_id = ball").select("ball", "embedding").join(balls, "ball")
     balls = written(centres)
-    growth = max(1.0, balls.count() / VECTORS)
-    tables = int(np.ceil(TABLES * growth**0.15))
-    cells = _with_cells(balls.select("ball", "width", "embedding"), STEP * growth ** (-1 / 8), [*range(1, tables + 1)], 1, PROBES)
+    count, size = balls.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
+    step = STEP * max(1.0, count / VECTORS) ** (-1 / 8)
+    tables = tables_for(cosine, size or 1, step)
+    cells = _with_cells(balls.select("ball", "width", "embedding"), step, [*range(1, tables + 1)], 1, PROBES)
     near = cells.groupBy("key").applyInPandas(_near_pairs(cosine), "a long, b long").distinct()
 
     sizes = balls.select("ball", "members", "width", F.col("embedding").alias("middle"))

@@ -41,6 +41,19 @@ def test_groups_of_near_copies(spark):
     assert (found["n_links"][-5:] == 0).all() and found["kept"][-5:].all()
 
 
+@pytest.mark.parametrize("vectors", [50_000, 2_000_000, 20_000_000])
+def test_share_of_pairs_found_at_every_size(vectors):
+    step = lattice_dedup.STEP * (vectors / lattice_dedup.VECTORS) ** (-1 / 8)
+    draw = np.random.default_rng(8)
+    a, b = np.linalg.qr(draw.normal(size=(4000, 64, 2)))[0].transpose(2, 0, 1)
+    b = 0.9 * a + np.sqrt(1 - 0.9**2) * b
+    met = np.zeros(len(a), dtype=bool)
+    for seed in range(1, lattice_dedup.tables_for(0.9, 64, step) + 1):
+        x, y = (lattice_dedup._cell_keys(v, step, seed, 1, lattice_dedup.PROBES) for v in (a, b))
+        met |= (x[:, :, None] == y[:, None, :]).any(axis=(1, 2))
+    assert met.mean() > 0.985
+
+
 def test_nearest_against_all_distances(spark, data_root):
     vectors = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
     queries = vectors.where("vec_id % 100 = 0")
