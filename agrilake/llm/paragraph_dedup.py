@@ -1,15 +1,16 @@
-"""Passages that repeat across documents, found by MinHash banding of paragraphs.
+"""Passages that repeat across documents, found by the shingles that similar ones must share.
 
-A paragraph is a line. Long lines are cut further, after sentences picked by how they end, so
-that a passage gets the same cuts wherever it stands, also in the middle of other text.
-Passages that share a band of minimum hashes are compared exactly by their word shingles, and
-each group of linked passages keeps its first one.
+Texts are cut into pieces at every line and sentence end. Long pieces are cut further, before
+words picked by their hash among those around them, so that a text gets the same cuts wherever
+it stands. A passage begins at each piece and takes as many pieces as make up enough words, so
+passages of short pieces overlap. Every repeated run of 50 words holds at least one whole passage.
+
+Two similar sets must share one of their first few shingles in any fixed order. Passages that do
+are compared exactly, and each group of linked passages keeps its first one.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,82 +22,105 @@ from pyspark.sql import functions as F
 from agrilake.llm import shingles
 from agrilake.llm.components import components
 from agrilake.llm.encoding import in_slices
-from agrilake.llm.jaccard_join import linked_sets, maybe_in, regions
+from agrilake.llm.jaccard_join import linked_sets, maybe_in
 from agrilake.sources.storage import written
 
-# Lines with more characters are cut at some of their sentence ends.
-LONG_LINE = 200
-SENTENCE_END = re.compile(r"[.!?…]['\"”»)]*\s+")
-# Minimum hashes in a band, and the chance to miss a pair at the limit.
-BAND_ROWS, MISSED = 3, 0.01
-# A passage's number takes the low bits of its id; the last of a document holds the rest.
-NUMBER_BITS = 20
-
-
-def passages(text: str) -> list[tuple[int, int]]:
-    """Start and end of each passage; white space between passages belongs to none."""
-    found, start = [], 0
-    for line in text.split("\n"):
-        cuts, end = [start], start + len(line)
-        if len(line) > LONG_LINE:
-            for m in SENTENCE_END.finditer(text, start, end):
-                if zlib.crc32(text[max(start, m.start() - 12) : m.start()].encode("utf-8", "surrogatepass")) % 2:
-                    cuts.append(m.end())
-        found += [(a, b) for a, b in zip(cuts, [*cuts[1:], end]) if b > a]
-        start = end + 1
-    most = 1 << NUMBER_BITS
-    return found if len(found) <= most else [*found[: most - 1], (found[most - 1][0], found[-1][1])]
-
-
-def _sketches(docs: DataFrame, words: int, percent: int, shortest: int) -> DataFrame:
-    """``node, keys`` of every passage with at least ``shortest`` words."""
-    bands = shingles.bands_for(percent / 100, BAND_ROWS, MISSED)
-
-    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, ids = batch.column("text").to_pylist(), batch.column("doc_id").to_pylist()
-            for a, b in in_slices(texts, 1_000_000):
-                nodes, parts = [], []
-                for doc_id, text in zip(ids[a:b], texts[a:b]):
-                    for number, (start, end) in enumerate(passages(text)):
-                        nodes.append((doc_id << NUMBER_BITS) + number)
-                        parts.append(text[start:end])
-                kept, keys = shingles.band_keys_of_texts(parts, words, max(words, shortest), bands, BAND_ROWS)
-                ends = pa.array(np.arange(len(kept) + 1) * bands, pa.int32())
-                columns = [pa.array(np.array(nodes, dtype=np.int64)[kept]), pa.ListArray.from_arrays(ends, keys.ravel())]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "keys"])
+# Pieces with more words are cut before the word with the least hash of every so many in a row.
+LONG_PIECE, WINDOW = 19, 10
+SENTENCE_ENDS = [ord(c) for c in ".!?…"]
+CLOSING = [ord(c) for c in "'\"”»)"]
 
-    texts = docs.where("text is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(sketch, "node long, keys array<long>")
+
+def _piece_starts(chars: np.ndarray, begins: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The words at which pieces start, for words at ``begins`` to ``ends``."""
+    last = ends - 1
+    for _ in range(3):
+        last = last - (np.isin(chars[last], CLOSING) & (last > begins))
+    lines = np.cumsum(chars == 10)
+    opens = np.ones(len(begins), dtype=bool)
+    opens[1:] = np.isin(chars[last[:-1]], SENTENCE_ENDS) | (lines[begins[1:]] != lines[begins[:-1]])
+    piece = np.cumsum(opens) - 1
+    if len(hashes) >= WINDOW:
+        inside = (piece[: 1 - WINDOW] == piece[WINDOW - 1 :]) & (np.bincount(piece)[piece[: 1 - WINDOW]] > LONG_PIECE)
+        windows = np.flatnonzero(inside)
+        opens[windows + np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)[windows].argmin(axis=1)] = True
+    return np.flatnonzero(opens)
 
 
-def _chosen_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
-    """Places and shingles of the passages that ``chosen`` lists by ``node`` and ``region``."""
-    names = ["region", "node", "start", "end", "n_shingles", "shingles"]
+def passages(texts: list[str], words: int, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All passages of the texts: ``text, start, end`` (characters), their shingles in order, and where each one's begin.
+
+    Shingles are distinct and sorted within a passage; the last array has one more number at the end.
+    """
+    full, hashes, bounds = shingles.running_shingles(texts, words)
+    chars = np.frombuffer("\n".join(texts).encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    space = np.concatenate([[True], (chars == 32) | ((chars >= 9) & (chars <= 13)), [True]])
+    begins, ends = np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
+    if not len(begins):
+        return np.empty((0, 3), dtype=np.int64), np.empty(0, dtype=np.uint64), np.zeros(1, dtype=np.int64)
+    starts = _piece_starts(chars, begins, ends, hashes)
+    edges = np.append(starts, len(begins))
+    text = np.searchsorted(bounds, starts, side="right") - 1
+    enough = starts + shortest <= bounds[text + 1]
+    starts, text = starts[enough], text[enough]
+    stops = edges[np.searchsorted(edges, starts + shortest)]
+    offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])[text]
+    places = np.column_stack([text, begins[starts] - offsets, ends[stops - 1] - offsets])
+
+    sizes = stops - starts - words + 1
+    owner = np.repeat(np.arange(len(starts)), sizes)
+    values = full[np.arange(len(owner)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
+    order = np.lexsort([values, owner])
+    values = values[order]
+    new = np.ones(len(owner), dtype=bool)
+    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
+    return places, values[new], np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(starts)))])
+
+
+def _names(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One number for each set; equal sets have equal ones."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(shingles.mixed(values), dtype=np.uint64)])
+    return shingles.mixed(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
+
+
+def _cut(docs: DataFrame, words: int, shortest: int, percent: int | None) -> DataFrame:
+    """Every passage's place, ``node`` and ``keys`` for ``percent``; without it, ``node`` and the shingles."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            texts, ids = batch.column("text").to_pylist(), batch.column("doc_id").to_numpy()
             for a, b in in_slices(texts, 1_000_000):
-                places, parts = [], []
-                for text, wanted in zip(texts[a:b], batch.column("wanted").slice(a, b - a).to_pylist()):
-                    found = passages(text)
-                    for w in wanted:
-                        start, end = found[w["node"] % (1 << NUMBER_BITS)]
-                        places.append((w["region"], w["node"], start, end))
-                        parts.append(text[start:end])
-                sets = shingles.shingle_sets(parts, words)
-                rows = [(*p, len(s), s.astype("<u8").tobytes()) for p, s in zip(places, sets)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
-    by_doc = chosen.groupBy(F.shiftright("node", NUMBER_BITS).alias("doc_id"))
-    wanted = by_doc.agg(F.collect_list(F.struct("region", "node")).alias("wanted"))
-    some = maybe_in(wanted.select(F.col("doc_id").alias("node")))
+                places, values, bounds = passages(texts[a:b], words, shortest)
+                node, sizes = pa.array(_names(values, bounds)), np.diff(bounds)
+                if percent is None:
+                    data = pa.py_buffer(values.astype("<u8").tobytes())
+                    sets = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((8 * bounds).astype(np.int32)), data])
+                    yield pa.RecordBatch.from_arrays([node, pa.array(sizes), sets], ["node", "n_shingles", "shingles"])
+                    continue
+                # Sets that share this part of their shingles share one of the first of them.
+                first = sizes + 1 + (-percent * sizes // 100)
+                chosen = np.arange(len(values)) - np.repeat(bounds[:-1], sizes) < np.repeat(first, sizes)
+                ends = pa.array(np.concatenate([[0], np.cumsum(first)]), pa.int32())
+                keys = pa.ListArray.from_arrays(ends, pa.array(values[chosen].view(np.int64)))
+                columns = [pa.array(ids[a:b][places[:, 0]]), *(pa.array(places[:, i], pa.int32()) for i in (1, 2)), node, keys]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "node", "keys"])
+
     texts = docs.where("text is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    texts = texts.where(some("doc_id"))
-    schema = "region long, node long, start int, end int, n_shingles long, shingles binary"
-    return texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(cut, schema)
+    sets = "node long, n_shingles long, shingles binary"
+    return texts.mapInArrow(cut, sets if percent is None else "doc_id long, start int, end int, node long, keys array<long>")
+
+
+def _apart(spans: pd.Series) -> pd.Series:
+    """Each document's spans in order, without those that overlap one before."""
+    kept = []
+    for row in spans:
+        end, apart = 0, []
+        for span in sorted(row, key=lambda s: s["start"]):
+            if span["start"] >= end:
+                apart.append(span)
+                end = span["end"]
+        kept.append(apart)
+    return pd.Series(kept, dtype=object)
 
 
 def repeated_passages(docs: DataFrame, words: int = 5, percent: int = 80, shortest: int = 12) -> DataFrame:
@@ -104,19 +128,36 @@ def repeated_passages(docs: DataFrame, words: int = 5, percent: int = 80, shorte
 
     Returns ``doc_id, start, end`` (characters, end exclusive), ``first_doc_id`` and
     ``first_start``, where the group's first passage stands, and ``removed``, false for that one.
-    Passages link at ``percent`` similarity of their ``words``-word shingles; those with fewer
-    than ``shortest`` words are left alone. Null texts and rows without ``doc_id`` have no
-    passages, and an empty table gives none. ``doc_id`` must be unique and not negative.
+    Passages link at ``percent`` similarity of their ``words``-word shingles and have at least
+    ``shortest`` words, which must not be below ``words``. Passages of different groups may
+    overlap. Null texts and rows without ``doc_id`` have no passages, and an empty table gives
+    none. ``doc_id`` must be unique.
     """
-    chosen = written(regions(written(_sketches(docs, words, percent, shortest))))
-    members = written(_chosen_sets(docs, chosen, words)).dropDuplicates(["node"])
+    found = written(_cut(docs, words, shortest, percent))
+    # Equal passages are one node. Only different ones that share a key need comparing.
+    keys = found.select("node", F.explode("keys").alias("region"))
+    shared = keys.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("region")
+    chosen = written(keys.join(written(shared), "region").distinct())
+    sets = _cut(docs, words, shortest, None).where(maybe_in(chosen)("node")).dropDuplicates(["node"])
+    members = written(chosen.join(written(sets), "node").select("region", "node", "n_shingles", "shingles"))
     named = written(components(linked_sets(members, percent)))
-    places = members.select("node", F.shiftright("node", NUMBER_BITS).alias("doc_id"), "start", "end").join(named, "node")
-    first = places.where("node = component").select(
-        "component", F.col("doc_id").alias("first_doc_id"), F.col("start").alias("first_start")
+
+    places = found.select("doc_id", "start", "end", "node").join(named, "node", "left")
+    places = written(places.select("doc_id", "start", "end", F.coalesce("component", "node").alias("component")))
+    several = written(places.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("component"))
+    apart = F.pandas_udf(_apart, "array<struct<start: int, end: int>>")
+    by_doc = places.join(several, "component").groupBy("component", "doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    places = written(by_doc.select("component", "doc_id", F.explode(apart("spans")).alias("span")))
+    place = F.struct("doc_id", "span.start")
+    first = written(places.groupBy("component").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    return places.join(first, "component").select(
+        "doc_id",
+        "span.start",
+        "span.end",
+        F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.start").alias("first_start"),
+        (place != F.col("first")).alias("removed"),
     )
-    removed = (F.col("node") != F.col("component")).alias("removed")
-    return places.join(first, "component").select("doc_id", "start", "end", "first_doc_id", "first_start", removed)
 
 
 def without_passages(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -127,8 +168,11 @@ def without_passages(docs: DataFrame, repeats: DataFrame) -> DataFrame:
         kept = []
         for text, removed in zip(texts, spans):
             if text is not None and removed is not None:
-                ends = [0, *(s["end"] for s in removed)]
-                text = "".join(text[a:b] for a, b in zip(ends, [*(s["start"] for s in removed), len(text)]))
+                parts, at = [], 0
+                for s in removed:  # spans may overlap
+                    parts.append(text[at : s["start"]])
+                    at = max(at, s["end"])
+                text = "".join([*parts, text[at:]]) if at else text
             kept.append(text)
         return pd.Series(kept, dtype=object)
 

@@ -20,7 +20,8 @@ _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
+    """The numbers with their bits mixed, one to one."""
     x = (x ^ (x >> np.uint64(30))) * _MIX[0]
     x = (x ^ (x >> np.uint64(27))) * _MIX[1]
     return x ^ (x >> np.uint64(31))
@@ -54,7 +55,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     values[space] = 0
     sums = np.concatenate([[np.uint64(0)], np.cumsum(values, dtype=np.uint64)])
     bounds = np.cumsum([1, *[len(b) + 1 for b in blobs]])
-    return _mixed(sums[ends] - sums[begins]), np.searchsorted(begins, bounds)
+    return mixed(sums[ends] - sums[begins]), np.searchsorted(begins, bounds)
 
 
 def running_shingles(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,8 +66,8 @@ def running_shingles(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarr
     hashes, bounds = word_hashes(texts)
     full = np.zeros(max(0, len(hashes) - words + 1), dtype=np.uint64)
     for i in range(words):
-        full += _mixed(hashes[i : i + len(full)] * _PLACES[i])
-    return _mixed(full), hashes, bounds
+        full += mixed(hashes[i : i + len(full)] * _PLACES[i])
+    return mixed(full), hashes, bounds
 
 
 def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
@@ -80,8 +81,8 @@ def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
         if b - a >= words:
             sets.append(np.unique(full[a : b - words + 1]))
         elif b > a:
-            short = _mixed(hashes[a:b] * _PLACES[: b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
-            sets.append(_mixed(np.array([short], dtype=np.uint64)))
+            short = mixed(hashes[a:b] * _PLACES[: b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
+            sets.append(mixed(np.array([short], dtype=np.uint64)))
         else:
             sets.append(np.empty(0, dtype=np.uint64))
     return sets
@@ -98,27 +99,8 @@ def band_keys(shingles: np.ndarray, bands: int, rows: int = 5) -> np.ndarray:
     least = np.full(bands * rows, 0xFFFFFFFF, dtype=np.uint32)
     for a in range(0, len(short), 4096):
         np.minimum(least, (_FACTORS[: bands * rows, None] * short[a : a + 4096]).min(axis=1), out=least)
-    keyed = _mixed(least.reshape(bands, rows).astype(np.uint64) * _PLACES[:rows]).sum(axis=1, dtype=np.uint64)
-    return _mixed(keyed + np.arange(bands, dtype=np.uint64)).view(np.int64)
-
-
-def band_keys_of_texts(texts: list[str], words: int, shortest: int, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the texts with at least ``shortest`` words, and their ``band_keys``, one line each.
-
-    All texts are hashed side by side, which suits many short ones. ``shortest`` must be at least ``words``.
-    """
-    full, _, bounds = running_shingles(texts, words)
-    kept = np.flatnonzero(np.diff(bounds) >= shortest)
-    if not len(kept):
-        return kept, np.empty((0, bands), dtype=np.int64)
-    # Every other stretch lies between the shingles of two texts; the last number closes the last one.
-    cuts = np.column_stack([bounds[kept], bounds[kept + 1] - words + 1]).ravel()
-    short = np.append((full >> np.uint64(32)).astype(np.uint32), np.uint32(0))
-    least = np.empty((len(kept), bands * rows), dtype=np.uint64)
-    for i in range(bands * rows):
-        least[:, i] = np.minimum.reduceat(_FACTORS[i] * short, cuts)[::2]
-    keyed = _mixed(least.reshape(-1, bands, rows) * _PLACES[:rows]).sum(axis=2, dtype=np.uint64)
-    return kept, _mixed(keyed + np.arange(bands, dtype=np.uint64)).view(np.int64)
+    keyed = mixed(least.reshape(bands, rows).astype(np.uint64) * _PLACES[:rows]).sum(axis=1, dtype=np.uint64)
+    return mixed(keyed + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
 def digest(shingles: np.ndarray) -> bytes:

@@ -63,3 +63,33 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert left[0] == texts[0] and len(left[1]) < len(texts[1]) - len(shared) / 3
     assert len(left) == 6 and left[3] == texts[3] and left[4] is None
     assert paragraph_dedup.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_every_repeated_run_of_fifty_words_is_found(spark):
+    # Made-up texts: runs of 50 words inside other text, with sentences of any length, in short lines, or without sentence ends.
+    draw = random.Random(6)
+
+    def words(n: int, ends: list[str]) -> str:
+        return "".join(f"w{draw.randrange(10**5)}{draw.choice(ends)}" for _ in range(n))
+
+    texts = []
+    for i in range(240):
+        ends = [[" "], [" "] * 6 + ["\n"], [" "] * 12 + [". "], [" "] * 25 + [".) "]][i % 4]
+        shared = words(50, ends)
+        texts += [words(draw.randrange(60), ends) + shared + words(draw.randrange(60), ends) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = paragraph_dedup.repeated_passages(docs).where("removed").toPandas()
+    assert set(found["doc_id"]) == set(range(1, 480, 2)) and (found["first_doc_id"] == found["doc_id"] - 1).all()
+
+
+def test_text_that_stands_once_is_kept(spark):
+    # Made-up text: passages that begin one short sentence apart are similar, but only because they overlap.
+    text = "Yes. " + " ".join(f"w{i}" for i in range(18)) + ". No. " + " ".join(f"v{i}" for i in range(18)) + "."
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert paragraph_dedup.repeated_passages(docs).count() == 0
+
+
+def test_passages_after_very_many_others():
+    text = "\n".join(f"{i} b c d e f g h i j k l" for i in range(1_050_000))
+    places, _, bounds = paragraph_dedup.passages([text], 5, 12)
+    assert len(places) == 1_050_000 == len(bounds) - 1 and text[slice(*places[-1, 1:])] == text[text.rindex("\n") + 1 :]
