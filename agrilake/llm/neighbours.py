@@ -1,17 +1,12 @@
-"""Nearest vectors of a query set by multi-probe p-stable hashing.
-
-A table projects vectors on a few random directions, whose steps make a bucket. For a query,
-the chance that a near vector lies in a bucket follows from where the query's own projections
-stand in their steps. Each table's buckets are visited in the order of that chance until it
-adds up to the share asked for, and candidates of all tables are compared exactly.
+"""Nearest vectors of a query set, by comparing every query with every vector.
 
 Vectors stay where they are: queries travel to them in blocks, and each task keeps only the
-nearest few it has seen for each query.
+nearest few it has seen for each query. One matrix product gives rough distances of many pairs
+at a time, so that few need measuring exactly.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,119 +16,49 @@ from pyspark.sql import functions as F
 
 from agrilake.llm.lattice_dedup import valid_vectors
 
-TABLES, DIRECTIONS = 4, 4
-# Width of a step, in units of the distance at which neighbours are expected.
-STEP = 1.0
-# Steps away from a query's own that are considered on each direction.
-REACH = 3
 # Queries sent to all tasks at once, and rows times queries compared at a time.
 QUERY_BLOCK, COMPARED = 8192, 4_000_000
-BUCKETS = 1 << 12
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
-class Tables:
-    """Hash tables for vectors of one length whose neighbours are expected at ``distance``."""
-
-    def __init__(self, size: int, distance: float, share: float, seed: int = 11):
-        draw = np.random.default_rng(seed)
-        self.distance, self.width = distance, STEP * distance
-        self.axes = draw.normal(size=(size, TABLES * DIRECTIONS))
-        self.shift = draw.random(TABLES * DIRECTIONS) * self.width
-        self.factors = draw.integers(1, 1 << 31, DIRECTIONS) | 1
-        # Each table alone reaches less; together they reach ``share``.
-        self.table_share = 1 - (1 - share) ** (1 / TABLES)
-
-    def _places(self, rows: np.ndarray) -> np.ndarray:
-        return ((rows @ self.axes + self.shift) / self.width).reshape(len(rows), TABLES, DIRECTIONS)
-
-    def _bucket(self, steps: np.ndarray) -> np.ndarray:
-        mixed = (steps.astype(np.int64) * self.factors).sum(axis=-1)
-        return (mixed ^ (mixed >> 13)) % BUCKETS
-
-    def buckets(self, rows: np.ndarray) -> np.ndarray:
-        """Bucket of each row in each table."""
-        return self._bucket(np.floor(self._places(rows)))
-
-    def visited(self, queries: np.ndarray) -> np.ndarray:
-        """For each table and query, which buckets are visited."""
-        places = self._places(queries)
-        steps = np.floor(places)
-        moves = np.arange(-REACH, REACH + 1)
-        # Chance that a neighbour's projection falls in each step: it differs by a normal draw.
-        edges = (steps - places)[..., None] + np.arange(-REACH, REACH + 2)
-        normal = 0.5 * (1 + np.vectorize(math.erf, otypes=[float])(edges * STEP / math.sqrt(2)))
-        chance = np.log(np.maximum(np.diff(normal, axis=-1), 1e-12))
-        choices = np.stack(np.meshgrid(*[moves] * DIRECTIONS, indexing="ij"), axis=-1).reshape(-1, DIRECTIONS)
-        seen = np.zeros((TABLES, len(queries), BUCKETS), dtype=bool)
-        for table in range(TABLES):
-            for i in range(len(queries)):
-                total = chance[i, table][np.arange(DIRECTIONS), choices + REACH].sum(axis=1)
-                order = np.argsort(-total)
-                reached = np.cumsum(np.exp(total[order]))
-                probes = order[: int(np.searchsorted(reached, self.table_share * reached[-1])) + 1]
-                seen[table, i, self._bucket(steps[i, table] + choices[probes])] = True
-        return seen
-
-
-def expected_distance(rows: np.ndarray, k: int) -> float:
-    """Distance to the k-th neighbour in a sample, which the whole table's neighbours don't exceed by much."""
-    some = rows[:200]
-    apart = np.sqrt(np.maximum(0, (some**2).sum(1)[:, None] + (rows**2).sum(1) - 2 * some @ rows.T))
-    apart.sort(axis=1)
-    return max(float(np.median(apart[:, min(k, len(rows) - 1)])), 1e-9)
-
-
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float = 0.97, sample: int = 4000) -> DataFrame:
-    """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each query.
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the ``k`` nearest vectors of each query, or all if there are fewer.
 
     Both tables have ``vec_id`` and ``embedding``. ``score`` is the Euclidean distance in double
     precision; ties go to the smaller ``vec_id``, and a query is never its own neighbour. Vectors that are null,
-    zero or have a missing or infinite number take no part. ``share`` is the part of true
-    neighbours to reach. The hash tables' step is fitted on at most ``sample`` vectors; every
-    vector is searched.
+    zero or have a missing or infinite number take no part.
     """
     vectors = valid_vectors(vectors.select(F.col("vec_id").cast("long"), "embedding")).where("vec_id is not null")
     queries = valid_vectors(queries.select(F.col("vec_id").cast("long"), "embedding")).where("vec_id is not null")
     schema = "query_id long, vec_id long, score double"
-    fitted = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toArrow()
     found = vectors.sparkSession.createDataFrame([], schema)
-    if fitted.num_rows:
-        rows = _matrix(fitted.column("embedding").combine_chunks())
-        tables = Tables(rows.shape[1], expected_distance(rows, k), share)
-        blocks = -(-queries.count() // QUERY_BLOCK)
-        for block in range(blocks):
-            asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-            if asked.num_rows:
-                found = found.union(vectors.mapInArrow(_search(asked, tables, k), schema))
+    blocks = -(-queries.count() // QUERY_BLOCK)
+    for block in range(blocks):
+        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
+        if asked.num_rows:
+            found = found.union(vectors.mapInArrow(_search(asked, k), schema))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _search(asked: pa.Table, tables: Tables, k: int) -> callable:
+def _search(asked: pa.Table, k: int) -> callable:
     query_ids = asked.column("vec_id").to_numpy()
     queries = _matrix(asked.column("embedding").combine_chunks())
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = None
         best = [(np.empty(0), np.empty(0, dtype=np.int64)) for _ in query_ids]
         for batch in batches:
             if not batch.num_rows:
                 continue
-            seen = tables.visited(queries) if seen is None else seen
             ids, rows = batch.column("vec_id").to_numpy(), _matrix(batch.column("embedding"))
             step = max(1, COMPARED // len(query_ids))
             for a in range(0, len(ids), step):
                 part, part_ids = rows[a : a + step], ids[a : a + step]
-                buckets = tables.buckets(part)
-                candidate = np.zeros((len(queries), len(part)), dtype=bool)
-                for table in range(TABLES):
-                    candidate |= seen[table][:, buckets[:, table]]
-                candidate &= query_ids[:, None] != part_ids
+                candidate = query_ids[:, None] != part_ids
                 # Rough distances leave the few that can be among the nearest; those are measured exactly.
                 rough = (queries**2).sum(1)[:, None] + (part**2).sum(1) - 2 * queries @ part.T
                 rough[~candidate] = np.inf

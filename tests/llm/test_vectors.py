@@ -67,7 +67,21 @@ def test_nearest_against_all_distances(spark, data_root):
         hits += len(set(rows["vec_id"]) & set(ids[np.lexsort([ids, apart])[:10]]))
         assert rows["score"].tolist() == pytest.approx([apart[ids == i][0] for i in rows["vec_id"]])
         assert rows["rank"].tolist() == list(range(1, 11)) and rows["score"].is_monotonic_increasing
-    assert found["query_id"].nunique() == queries.count() and hits >= 0.9 * len(found)
+    assert found["query_id"].nunique() == queries.count() and hits == len(found)
+
+
+def test_neighbours_at_any_distance(spark):
+    # Mostly tight groups of copies, and some vectors whose neighbours are far away.
+    draw = np.random.default_rng(5)
+    x = np.concatenate([np.repeat(draw.normal(size=(60, 64)), 20, axis=0) + 0.001 * draw.normal(size=(1200, 64)), 5 * draw.normal(size=(300, 64))])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>").repartition(4)
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0")).toPandas()
+    for i in range(0, 1500, 50):
+        apart = ((x - x[i]) ** 2).sum(axis=1)
+        apart[i] = np.inf
+        assert found[found["query_id"] == i].sort_values("rank")["vec_id"].tolist() == np.argsort(apart)[:10].tolist()
+    few = vectors.where("vec_id % 250 = 0")
+    assert neighbours.nearest(few, few).count() == 6 * 5
 
 
 def test_ties_go_to_the_smaller_id(spark):
