@@ -134,10 +134,12 @@ def repeated_passages(docs: DataFrame, words: int = 5, percent: int = 80, shorte
     none. ``doc_id`` must be unique.
     """
     found = written(_cut(docs, words, shortest, percent))
-    # Equal passages are one node. Only different ones that share a key need comparing.
-    keys = found.select("node", F.explode("keys").alias("region"))
-    shared = keys.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("region")
-    chosen = written(keys.join(written(shared), "region").distinct())
+    # Equal passages are one node. Only different ones that share a key need comparing, and only
+    # where they don't all overlap in one place.
+    keys = found.select("doc_id", "start", "end", "node", F.explode("keys").alias("region"))
+    different = F.expr("min(node) != max(node) AND (min(doc_id) != max(doc_id) OR max(start) >= min(end))")
+    shared = keys.groupBy("region").agg(different.alias("different")).where("different").select("region")
+    chosen = written(keys.select("node", "region").join(written(shared), "region").distinct())
     sets = _cut(docs, words, shortest, None).where(maybe_in(chosen)("node")).dropDuplicates(["node"])
     members = written(chosen.join(written(sets), "node").select("region", "node", "n_shingles", "shingles"))
     named = written(components(linked_sets(members, percent)))
