@@ -10,6 +10,9 @@ Angles are a metric, which keeps large groups of near-copies from being compared
 Near-copies first gather around one of them, in a ball so narrow that all its members link.
 Only the balls' centres are hashed. The angle between two centres and the balls' widths mostly
 decide whether all or none of their members link; where they don't, the members are compared.
+
+Looser copies stand alone, and very many may share a cell. Such a cell is compared in blocks by
+separate tasks, which return numbers of links and only the links that connect.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from agrilake.llm.components import components
 from agrilake.llm.lattice import nearest_cells
@@ -33,8 +36,8 @@ BALL_COSINE = 0.99
 STEP, VECTORS, MISSED = 2.0, 50_000, 0.01
 # Cells a vector is sent to in each table: the nearest and its nearest neighbour.
 PROBES = 2
-# Members of two touching balls compared at a time.
-CHUNK = 2048
+# Members of two touching balls compared at a time, and rows of a cell from which it is split.
+CHUNK, CELL = 2048, 4096
 _MIX = np.random.default_rng(5).integers(1, 1 << 62, 33, dtype=np.int64) | 1
 
 
@@ -86,25 +89,28 @@ def tables_for(cosine: float, size: int, step: float) -> int:
 
 
 def _with_cells(rows: DataFrame, step: float, seeds: list[int], blocks: int, n: int) -> DataFrame:
-    """Every row once for each of its cells, with the cell's ``key``."""
+    """Every row once for each of its cells, with the cell's ``key`` and its ``keys`` in all tables so far."""
 
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            unit = unit_rows(batch.column("embedding"))
+            unit, so_far = unit_rows(batch.column("embedding")), np.empty((batch.num_rows, 0), dtype=np.int64)
             for seed in seeds:
                 keys = _cell_keys(unit, step, seed, blocks, n)
+                so_far = np.hstack([so_far, keys])
+                ends = pa.array(np.arange(len(keys) + 1) * so_far.shape[1], pa.int32())
+                listed = pa.ListArray.from_arrays(ends, pa.array(so_far.ravel()))
                 for i in range(n):
-                    yield batch.append_column("key", pa.array(keys[:, i]))
+                    yield batch.append_column("key", pa.array(keys[:, i])).append_column("keys", listed)
 
-    schema = StructType([*rows.schema.fields, StructField("key", LongType())])
+    schema = StructType([*rows.schema.fields, StructField("key", LongType()), StructField("keys", ArrayType(LongType()))])
     return rows.mapInArrow(keyed, schema)
 
 
 def _balls(rows: DataFrame) -> DataFrame:
     """Add ``ball``, the id of the vector at its centre, and ``width``, the angle to it."""
-    keyed = written(_with_cells(rows, 1.2, [0], 2, 1))
+    keyed = written(_with_cells(rows, 1.2, [0], 2, 1).drop("keys"))
     first = keyed.groupBy("key").agg(F.min("vec_id").alias("vec_id"))
     centres = keyed.join(first, ["key", "vec_id"])
     centres = centres.select("key", F.col("vec_id").alias("centre"), F.col("embedding").alias("middle"))
@@ -123,21 +129,83 @@ def _balls(rows: DataFrame) -> DataFrame:
     )
 
 
-def _near_pairs(limit: float) -> callable:
+def _large_balls(rows: DataFrame) -> DataFrame:
+    """Only balls with many members stay; vectors of the others stand alone and are compared exactly."""
+    sizes = written(rows.groupBy("ball").agg(F.count(F.lit(1)).alias("members")))
+    least = max(2, int(np.sqrt(sizes.agg(F.sum("members")).first()[0] or 0)))
+    large = F.col("members").isNotNull()
+    return rows.join(sizes.where(F.col("members") >= least), "ball", "left").select(
+        "vec_id",
+        "embedding",
+        F.when(large, F.col("ball")).otherwise(F.col("vec_id")).alias("ball"),
+        F.when(large, F.col("width")).otherwise(0.0).alias("width"),
+    )
+
+
+def _in_blocks(cells: DataFrame) -> DataFrame:
+    """Cells with many rows are dealt into chunks, each of which meets every other in a block ``i, j`` of its own."""
+    large = cells.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / CELL).cast("int").alias("chunks")).where("chunks > 1")
+    rows = cells.join(written(large), "key", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    rows = rows.withColumn("own", F.pmod(F.hash("ball"), F.col("chunks")))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).drop("chunks")
+    return rows.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("other")
+
+
+def _cell_links(limit: float) -> callable:
+    """For a block of a cell, rows ``a, b, n``.
+
+    Vectors that stand alone get the number ``n`` of links to others, without ``b``, and as many
+    links with ``n`` 0 as connect them. Pairs with a wider ball have ``n`` -1 and are judged later.
+    A pair counts only in the first cell that it shares.
+    """
     angle = np.arccos(limit)
 
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("ball")
-        ids, widths, unit = rows["ball"].to_numpy(), rows["width"].to_numpy(), unit_rows(rows["embedding"])
-        found = []
-        for a in range(0, len(ids), CHUNK):
-            between = np.arccos(np.clip(unit[a : a + CHUNK] @ unit.T, -1, 1))
-            reach = angle + widths[a : a + CHUNK, None] + widths[None, :]
-            i, j = np.nonzero((between <= reach + 1e-7) & (ids[a : a + CHUNK, None] < ids[None, :]))
-            found.append(pd.DataFrame({"a": ids[a + i], "b": ids[j]}))
-        return pd.concat(found)
-
-    return pairs
+        ids, widths, members = (rows[c].to_numpy() for c in ("ball", "width", "members"))
+        own, i, j, key = rows["own"].to_numpy(), rows["i"].iloc[0], rows["j"].iloc[0], rows["key"].iloc[0]
+        if len(ids) < 2:
+            return pd.DataFrame({"a": [], "b": [], "n": []}).astype("Int64")
+        unit, keys = unit_rows(rows["embedding"]), np.stack(rows["keys"].to_numpy())
+        # Of this table's cells only those before this one matter; the others get numbers that match nothing.
+        low = np.iinfo(np.int64).min
+        before = [np.hstack([keys[:, :-PROBES], np.where(keys[:, -PROBES:] < key, keys[:, -PROBES:], low + k)]) for k in (0, 1)]
+        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        counts, names, found = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids)), []
+        for start in range(0, len(left), CHUNK):
+            part = left[start : start + CHUNK]
+            cosines = unit[part] @ unit[right].T
+            near, alone = cosines >= limit, (widths[part, None] == 0) & (widths[right] == 0)
+            if not alone.all():
+                reach = angle + widths[part, None] + widths[right] + 1e-7
+                near = np.where(alone, near, np.arccos(np.clip(cosines, -1, 1)) <= reach)
+            if i == j:
+                near &= ids[part, None] < ids[right]
+            if not near.any():
+                continue
+            for table in range(0, keys.shape[1], PROBES):
+                for p in range(table, table + PROBES):
+                    for q in range(table, table + PROBES):
+                        near &= before[0][part, p][:, None] != before[1][right, q]
+            x, y = np.nonzero(near & ~alone)
+            found.append(pd.DataFrame({"a": ids[part[x]], "b": ids[right[y]], "n": -1}))
+            near &= alone
+            counts[part] += near @ members[right]
+            counts[right] += members[part] @ near
+            tied = []
+            for row in np.flatnonzero(near.any(axis=1)):
+                others = right[near[row]]
+                groups, first = np.unique(names[others], return_index=True)
+                new = groups != names[part[row]]
+                if new.any():
+                    tied += [(ids[part[row]], ids[o]) for o in others[first[new]]]
+                    names[np.isin(names, groups)] = names[part[row]]
+            found.append(pd.DataFrame(np.array(tied, dtype=np.int64).reshape(-1, 2), columns=["a", "b"]).assign(n=0))
+        some = counts > 0
+        found.append(pd.DataFrame({"a": ids[some], "b": pd.array([None] * int(some.sum()), "Int64"), "n": counts[some]}))
+        return pd.concat([f.astype("Int64") for f in found])
+
+    return links
 
 
 def _member_links(limit: float) -> callable:
@@ -164,15 +232,16 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     rows without one are left as they are. All vectors must have the same length.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    rows = written(_balls(valid_vectors(vectors).where("vec_id is not null")))
+    rows = written(_large_balls(written(_balls(valid_vectors(vectors).where("vec_id is not null")))))
     balls = rows.groupBy("ball").agg(F.count(F.lit(1)).alias("members"), F.max("width").alias("width"))
     centres = rows.where("vec_id = ball").select("ball", "embedding").join(balls, "ball")
     balls = written(centres)
     count, size = balls.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
     step = STEP * max(1.0, count / VECTORS) ** (-1 / 8)
     tables = tables_for(cosine, size or 1, step)
-    cells = _with_cells(balls.select("ball", "width", "embedding"), step, [*range(1, tables + 1)], 1, PROBES)
-    near = cells.groupBy("key").applyInPandas(_near_pairs(cosine), "a long, b long").distinct()
+    cells = _with_cells(balls.select("ball", "members", "width", "embedding"), step, [*range(1, tables + 1)], 1, PROBES)
+    compared = written(_in_blocks(cells).groupBy("key", "i", "j").applyInPandas(_cell_links(cosine), "a long, b long, n long"))
+    near = compared.where("n < 0").select("a", "b").distinct()
 
     sizes = balls.select("ball", "members", "width", F.col("embedding").alias("middle"))
     a, b = (sizes.toDF(*[f"{side}_{c}" for c in sizes.columns]) for side in "ab")
@@ -206,10 +275,10 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     met = sides[0].union(sides[1]).groupBy("a", "b", "i", "j")
     partly = written(met.applyInPandas(_member_links(cosine), "a long, b long, vec_id long, n long"))
 
-    links = whole.select("a", "b").union(partly.select("a", "b")).distinct()
+    links = whole.select("a", "b").union(partly.select("a", "b")).union(compared.where("n = 0").select("a", "b")).distinct()
     named = components(links).withColumnRenamed("node", "ball")
     of_ball = whole.select(F.col("a").alias("ball"), F.col("b_members").alias("n"))
-    of_ball = of_ball.union(whole.select("b", "a_members")).groupBy("ball").agg(F.sum("n").alias("by_ball"))
+    of_ball = of_ball.union(whole.select("b", "a_members")).union(compared.where("b is null").select("a", "n")).groupBy("ball").agg(F.sum("n").alias("by_ball"))
     of_member = partly.groupBy("vec_id").agg(F.sum("n").alias("by_member"))
     ball_facts = balls.select("ball", "members").join(of_ball, "ball", "left").join(named, "ball", "left")
     found = rows.select("vec_id", "ball").join(ball_facts, "ball").join(of_member, "vec_id", "left")

@@ -41,6 +41,20 @@ def test_groups_of_near_copies(spark):
     assert (found["n_links"][-5:] == 0).all() and found["kept"][-5:].all()
 
 
+def test_large_cells_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(lattice_dedup, "CELL", 100)
+    draw = np.random.default_rng(2)
+    x = draw.normal(size=64) + 0.25 * draw.normal(size=(900, 64))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = lattice_dedup.similar_vectors(rows).orderBy("vec_id").toPandas()
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    links = (x @ x.T >= 0.9).sum(axis=1) - 1
+    assert (found["n_links"] <= links).all() and found["n_links"].sum() >= 0.99 * links.sum()
+    assert (found["component_id"] == 0).all()
+    cells = lattice_dedup._with_cells(rows.withColumnRenamed("vec_id", "ball"), 2.0, [1], 1, lattice_dedup.PROBES)
+    assert lattice_dedup._in_blocks(cells).groupBy("key", "i", "j").count().agg(F.max("count")).first()[0] < 300
+
+
 @pytest.mark.parametrize("vectors", [50_000, 2_000_000, 20_000_000])
 def test_share_of_pairs_found_at_every_size(vectors):
     step = lattice_dedup.STEP * (vectors / lattice_dedup.VECTORS) ** (-1 / 8)
