@@ -111,6 +111,10 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[int, list[int]]]:
                     sets = min(int(counts[x]) // (filling.count(x) + (x == longest)) for x in {*filling, longest})
                     counts[longest] -= sets
                 else:
+                    if len(held) == 1:
+                        # All pieces of this length take the same filling.
+                        times += int(counts[longest])
+                        counts[longest] = 0
                     sets = min(times, *(int(counts[x]) // filling.count(x) for x in filling))
                     if times > sets:
                         open_now.append((times - sets, held))

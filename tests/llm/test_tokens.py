@@ -128,3 +128,14 @@ def test_token_files_of_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(docs, str(tmp_path / "none"), queries.tokenizer_file(FILES[1]), end_id=1)
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_plan_stays_short_with_many_pieces():
+    counts = np.zeros(2049, dtype=np.int64)
+    counts[[1000, 524, 300]] = 100_000, 150_000, 70_000
+    plan = packing.plan_sequences(counts)
+    placed = np.zeros_like(counts)
+    for times, lengths in plan:
+        assert sum(lengths) <= 2048
+        np.add.at(placed, lengths, times)
+    assert (placed == counts).all() and len(plan) < 20
