@@ -3,7 +3,8 @@
 Numbers and addresses written in full are found by fixed patterns and checks. Loose patterns
 then propose further spans, such as a phone number without its country code or an address that
 spells out "at". Boosted trees judge those by their format and the words before them, and a
-threshold set on examples kept out of training selects what counts.
+threshold set on examples kept out of training selects what counts. Card numbers and IP addresses
+that stand in longer rows of numbers are found by trying every part of the row.
 
 The trees become a column expression. Finding, judging and redacting are then one pass
 over the texts without a shuffle, in built-in functions only.
@@ -90,6 +91,37 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.aggregate(pairs, start, add, lambda state: state["found"])
 
 
+def _inner_matches(text: Column) -> dict[str, Column]:
+    """Valid card numbers and IP addresses inside longer rows of numbers, also overlapping ones, as ``start, value``."""
+
+    def cards(match: Column) -> Column:
+        def from_place(place: Column) -> Column:
+            rest = F.substring(match["value"], place, F.lit(40))
+            sizes = [F.regexp_extract(rest, rf"^[0-9](?:[\x20-]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in range(12, 20)]
+            start = (match["start"] + place - 1).alias("start")
+            return F.transform(F.array(*sizes), lambda value: F.struct(start, value.alias("value")))
+
+        # Numbers begin where digits follow something else.
+        places = F.filter(
+            F.sequence(F.lit(1), F.length(match["value"]) - 11),
+            lambda i: F.substring(F.concat(F.lit(" "), match["value"]), i, F.lit(2)).rlike("^[^0-9][0-9]"),
+        )
+        return F.flatten(F.transform(places, from_place))
+
+    def addresses(match: Column) -> Column:
+        parts = F.split(match["value"], r"\.")
+
+        def window(i: Column) -> Column:
+            before = F.length(F.array_join(F.slice(parts, F.lit(1), i), ".")) + F.when(i > 0, 1).otherwise(0)
+            return F.struct((match["start"] + before).alias("start"), F.array_join(F.slice(parts, i + 1, F.lit(4)), ".").alias("value"))
+
+        return F.transform(F.sequence(F.lit(0), F.size(parts) - 4), window)
+
+    long = F.filter(_matches(text, PATTERNS["card"]), lambda m: (F.length(_digits(m["value"])) > 12) & ~_is_valid("card", m["value"]))
+    dotted = _matches(text, r"(?<![0-9])[0-9]++(?:\.[0-9]++){4,}+")
+    return {"card": F.flatten(F.transform(long, cards)), "ip": F.flatten(F.transform(dotted, addresses))}
+
+
 def _as_spans(found: Column, kind: str) -> Column:
     def span(match: Column) -> Column:
         end = match["start"] + F.length(match["value"])
@@ -208,7 +240,10 @@ def all_spans(text: Column, certain: Column) -> Column:
         return _as_spans(F.filter(_matches(text, LOOSE[kind]), counts), kind)
 
     proposals = F.when(text.rlike(r"[0-9]|\(at\)|\[at\]|@"), F.concat(*[selected(kind) for kind in LOOSE]))
-    return F.array_sort(F.concat(certain, F.coalesce(proposals, F.expr(f"CAST(array() AS array<{_SPAN}>)"))))
+    none = F.expr(f"CAST(array() AS array<{_SPAN}>)")
+    possible = {"card": r"(?:[0-9][\x20-]?){13}", "ip": r"[0-9](?:\.[0-9]++){4}"}
+    inner = [F.when(text.rlike(possible[k]), _as_spans(_valid(found, k), k)).otherwise(none) for k, found in _inner_matches(text).items()]
+    return F.array_sort(F.array_distinct(F.concat(certain, F.coalesce(proposals, none), *inner)))
 
 
 def listed(spans: Column) -> Column:

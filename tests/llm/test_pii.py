@@ -80,6 +80,16 @@ def test_trees_select_spelled_out_data(spark):
     assert personal == "ask tel. [PHONE] or [EMAIL]" and other == TEXTS[-1]
 
 
+def test_numbers_beside_other_numbers(spark):
+    # Made-up texts with a well-known test card number and private addresses.
+    texts = ["é 12 4111111111111111", "4111 1111 1111 1111 12 27 x", "300.10.0.0.1", "no 7.10.0.0.1 here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in pii.with_spans(docs).withColumn("redacted", pii.redacted(F.col("text"), F.col("spans"))).collect()}
+    for i, (kind, start, end) in enumerate([(2, 5, 21), (2, 0, 19), (1, 4, 12), (1, 5, 13)]):
+        assert (start, kind, end) in set(map(tuple, found[i]["spans"])), texts[i]
+    assert found[0]["redacted"] == "é 12 [CARD]" and found[2]["redacted"] == "300.[IP]"
+
+
 def test_judgement_on_other_examples(spark):
     trees, threshold = pii.judgement()
     later = pii.example_spans(spark, 12_000).where("id >= 6000")
