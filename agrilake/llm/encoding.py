@@ -3,12 +3,10 @@
 Two kinds of pre-tokenizer never join text across a single space between words: the
 byte-level one, which gives the space to the word after it, and one that drops white space.
 With these a text's ids are its words' ids in order, so words are encoded once and looked up
-after that. Any other tokenizer, and any text with runs of white space, is encoded whole.
+after that. Any other tokenizer, and any text with unusual white space, is encoded whole.
 
-New words of plain letters are encoded in bulk by a second library from the same vocabulary.
-It merges by a token's place in the vocabulary instead of by listed pairs, which comes to the
-same where vocabulary order is merge order and every token's own text encodes to that token.
-Tokens that fail this never occur, so they are left out.
+Words of plain letters go straight to the tokenizer's merging model, which needs no
+pre-tokenizer for them. All other words take the library's whole way.
 """
 
 from __future__ import annotations
@@ -16,64 +14,39 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 
-# Distinct words an encoder remembers before it starts over.
-REMEMBERED_WORDS = 700_000
-# A space beside more white space: such a text isn't cut at its spaces.
-_WIDE_SPACE = re.compile(r" \s|\s ")
-# White space of the regular expressions of both libraries, other than space and line feed.
-_OTHER_SPACE = re.compile(r"[^\S \n]")
+# Distinct words an encoder keeps between calls: some 90 MB.
+REMEMBERED_WORDS = 450_000
+# White space of the library's regular expressions, other than space and line feed.
+_OTHER_SPACE = re.compile("[\t\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# White space after which a byte-level tokenizer joins other pieces than single words.
+_WIDE_SPACES = ["  ", " \n", "\n\n\n", "\n\n "]
 
 # Latin letters whose lower case and normal form don't depend on their neighbours.
-_LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
-_SPACED_LETTERS = re.compile(" " + _LETTERS.pattern)
-# Stands for the end of a word in the bulk encoding.
-_END = "\x00"
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
 
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[tuple[str, bool], Encoder] = {}
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[int, str]:
     """The printable letter that byte-level vocabularies write for each byte."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in set(shown)]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
-def _bulk_encoding(spec: dict, model) -> tuple | None:
-    """The vocabulary by place, with a table of the tokens at a word's edge; None if it can't be used."""
-    import tiktoken
-
-    vocab, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
-    merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-    places = [vocab[a.removesuffix(suffix) + b if suffix else a + b] for a, b in merges]
-    if places != sorted(places):
-        return None
-    letters, special = _byte_letters(), {t["content"] for t in spec.get("added_tokens", [])}
-    ranks, edge = {}, np.zeros(max(vocab.values()) + 1, dtype=bool)
-    for token, place in vocab.items():
-        ends = bool(suffix) and token.endswith(suffix)
-        text = token[: len(token) - len(suffix)] if ends else token
-        if token in special or not all(c in letters for c in text):
-            continue
-        raw = bytes(letters[c] for c in text)
-        # Without its end, a token can't be checked alone: the library ends every word it gets.
-        if (ends or not suffix) and [t.id for t in model.tokenize(text)] != [place]:
-            continue
-        ranks[raw + _END.encode() if ends else raw] = place
-        edge[place] = ends if suffix else raw[:1] == b" "
-    pattern = f"[^{_END}]*{_END}" if suffix else " [^ ]+"
-    encoding = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    return encoding, edge
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without added special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids, without added special tokens.
 
-    def __init__(self, path: str):
+    With ``plain_specials`` a special token's name inside a text is ordinary text.
+    """
+
+    def __init__(self, path: str, plain_specials: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         os.environ.setdefault("RAYON_NUM_THREADS", "1")
         from tokenizers import Tokenizer
@@ -83,6 +56,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(json.dumps(spec))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = plain_specials
         before = spec.get("pre_tokenizer") or {}
         steps = before.get("pretokenizers", [before])
         cuts = steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed" and steps[0].get("invert")
@@ -95,43 +69,41 @@ class Encoder:
             and before.get("use_regex", True)
             and not before.get("add_prefix_space")
         )
+        self._letters = byte_letters()
+        *ends, self._line_feed = self._whole([".", ",", "\n"])
+        self._single = dict(zip(".,", ends))
+        self._wide = _WIDE_SPACES + ([] if plain_specials else [t["content"] for t in spec.get("added_tokens", [])])
         self._known: dict[str, bytes] = {}
-        self._bulk = _bulk_encoding(spec, self._tokenizer.model) if self._drops_space or self._gives_space else None
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
     def _learn(self, words: set[str]) -> None:
-        known = self._known
-        if len(known) + len(words) > REMEMBERED_WORDS:
-            known.clear()
-        # A full stop or comma after a letter is a piece of its own.
-        marked = [w for w in words if len(w) > 1 and w[-1] in ".," and w[-2].isalpha()]
-        bare = {w[:-1] for w in marked}
-        new = [w for w in (words | bare | {".", ","}).difference(marked) if w not in known]
-        if self._bulk:
-            letters = _LETTERS if self._drops_space else _SPACED_LETTERS
-            plain = [w for w in new if letters.fullmatch(w)]
-            known.update(zip(plain, self._bulk_words(plain)))
-            new = [w for w in new if w not in known]
-        known.update(zip(new, self._whole(new)))
-        for w in marked:
-            known[w] = known[w[:-1]] + known[w[-1]]
-
-    def _bulk_words(self, words: list[str]) -> list[bytes]:
-        if not words:
-            return []
-        encoding, edge = self._bulk
-        joined = "".join([w.lower() + _END for w in words]) if self._drops_space else "".join(words)
-        ids = encoding.encode_to_numpy(joined).astype("<u4")
-        # Edge tokens end a word, or begin it where words carry their space.
-        at = np.flatnonzero(edge[ids])
-        cuts = np.concatenate([[0], at + 1]) if self._drops_space else np.concatenate([at, [len(ids)]])
-        blob, cuts = ids.tobytes(), (cuts * 4).tolist()
-        return [blob[a:b] for a, b in zip(cuts, cuts[1:])]
+        """Remember the ids of words as ``encode`` cuts them; one that opens a line begins with a line feed."""
+        known, single, others = self._known, self._single, []
+        letters, merge, drops_space = _LETTERS.fullmatch, self._tokenizer.model.tokenize, self._drops_space
+        for word in words:
+            # A full stop or comma after a plain letter is a piece of its own.
+            bare, end = (word[:-1], single[word[-1]]) if word[-1:] in single else (word, b"")
+            start, opening = ("", b"") if drops_space else (self._letters[32], b"")
+            if bare[:1] == "\n":
+                bare, start, opening = bare[1:], "", self._line_feed
+            if not letters(bare):
+                others.append(word)
+                continue
+            if drops_space:
+                bare = bare.lower()
+            if not bare.isascii():
+                bare = bare.encode().decode("latin-1").translate(self._letters)
+            known[word] = opening + array("I", [t.id for t in merge(start + bare)]).tobytes() + end
+        texts = others if drops_space else [w if w[:1] == "\n" else " " + w for w in others]
+        known.update(zip(others, self._whole(texts)))
 
     def _word_ids(self, parts: list[list[str]]) -> Iterator[list[bytes]]:
+        if len(self._known) > REMEMBERED_WORDS:
+            # Frequent words are met first, so the later half goes.
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
         found, missing = [], set()
         get = self._known.get
         for p in parts:
@@ -140,11 +112,7 @@ class Encoder:
                 missing.update([w for w, i in zip(p, ids) if i is None])
                 ids = None
             found.append(ids)
-        if missing:
-            held = len(self._known)
-            self._learn(missing)
-            if len(self._known) < held:
-                self._learn({w for p, ids in zip(parts, found) if ids is None for w in p})
+        self._learn(missing)
         item = self._known.__getitem__
         return (list(map(item, p)) if ids is None else ids for p, ids in zip(parts, found))
 
@@ -156,16 +124,14 @@ class Encoder:
             return self._whole(texts)
         parts, whole = [], []
         for i, text in enumerate(texts):
-            if "\n\n" in text or _WIDE_SPACE.search(text) or text[-1:] in (" ", "\n") or _OTHER_SPACE.search(text):
+            if text[-1:] in ("", " ", "\n") or _OTHER_SPACE.search(text) or any(map(text.__contains__, self._wide)):
                 whole.append(i)
                 parts.append([])
             else:
-                # Words after a space carry it; a line feed between words is a piece of its own.
-                spaced = text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00") if "\x00" not in text else None
-                if spaced is None:
-                    whole.append(i)
-                parts.append(spaced.split("\x00") if spaced is not None else [])
-        ids = [b"".join(p) for p in self._word_ids(parts)]
+                # Words carry the space before them; the first of a line carries its line feed.
+                parts.append(("\n" + text.replace("\n", " \n")).split(" "))
+        # The first word's line feed was added here and goes again.
+        ids = [b"".join(p)[4:] for p in self._word_ids(parts)]
         for i, found in zip(whole, self._whole([texts[i] for i in whole])):
             ids[i] = found
         return ids
@@ -185,11 +151,11 @@ class Encoder:
         return found
 
 
-def encoder(path: str) -> Encoder:
+def encoder(path: str, plain_specials: bool = False) -> Encoder:
     """The encoder of a tokenizer file, kept for the life of the process."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    if (path, plain_specials) not in _encoders:
+        _encoders[path, plain_specials] = Encoder(path, plain_specials)
+    return _encoders[path, plain_specials]
 
 
 def in_slices(texts: list[str], characters: int = 4_000_000) -> Iterator[tuple[int, int]]:

@@ -17,7 +17,7 @@ from agrilake.llm.encoding import Encoder
 ODD_TEXTS = [
     "", "a  b", " a", "a ", "a\n\nb", "x<|endoftext|> y", "it's a, b.. c.,", "a\x1cb c", "é x.", "\x00 a b",
     "Σας ΣΑΣ. ok", "don't. can't, 'tis", "12. 3,4 5.", "a\tb c\r\nd", "ſ İi. K", "日本. 語, a", "\n", "a \n b", "ª. ².",
-    "word " * 5000, "x" * 9000,
+    "word " * 5000, "x" * 9000, "MECLİSİ. İ.", "a\n\n<|endoftext|> b", "a\n\n\nb", "a\n\n b", "\na", " \na", "a\n b", "a\u3000b", "a, b\nc.",
 ]
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
