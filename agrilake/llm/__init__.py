@@ -12,6 +12,7 @@ Each module holds one operation on a table of documents or vectors:
     token_files      compressed files of token ids
     lattice_dedup    groups of vectors that point the same way
     toxicity         abusive documents scored
+    decontamination  benchmark passages found in documents
 
 ``queries`` applies them to the tables of a folder.
 """

@@ -12,7 +12,19 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilake.llm import jaccard_join, lattice_dedup, mixing, neighbours, packing, paragraph_dedup, pii, token_counts, token_files, toxicity
+from agrilake.llm import (
+    decontamination,
+    jaccard_join,
+    lattice_dedup,
+    mixing,
+    neighbours,
+    packing,
+    paragraph_dedup,
+    pii,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from agrilake.llm.tables import read_table
 from agrilake.sources.storage import work_dir, written
 
@@ -112,3 +124,18 @@ def personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
     """Passages that repeat across or within documents, and where each stands first."""
     return paragraph_dedup.repeated_passages(read_table(spark, table_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Words of every document that repeat ten consecutive words of a benchmark item, and the items they come from."""
+    docs, items = read_table(spark, table_dir, "documents"), read_table(spark, table_dir, "benchmark")
+    found = decontamination.benchmark_passages(docs, items, words=10)
+    n_hit = decontamination.hit_words(F.col("hit_edges"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("item_ids"), ",").cast("binary"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
