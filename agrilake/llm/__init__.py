@@ -13,6 +13,7 @@ Each module holds one operation on a table of documents or vectors:
     lattice_dedup    groups of vectors that point the same way
     toxicity         abusive documents scored
     decontamination  benchmark passages found in documents
+    spelling         rare spellings of frequent words
 
 ``queries`` applies them to the tables of a folder.
 """
