@@ -67,15 +67,21 @@ def word_counts(docs: DataFrame, shortest: int = 6) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+# The group of each letter up to U+00FF; U+0100 stands for all others.
+_GROUP_OF = np.full(257, len(LETTER_GROUPS))
+for _place, _group in enumerate(LETTER_GROUPS):
+    _GROUP_OF[[ord(c) for c in _group]] = _place
+
+
 def letter_counts(words: list[str]) -> np.ndarray:
     """Each word's count of every letter group, capped at what two bytes hold.
 
     The cap keeps near words at most one apart.
     """
-    counts = np.array([[sum(map(w.count, group)) for group in LETTER_GROUPS] for w in words], dtype=np.int64)
-    counts = counts.reshape(-1, LEVELS - 1)
-    rest = np.array([len(w) for w in words], dtype=np.int64) - counts.sum(axis=1)
-    return np.minimum(np.column_stack([counts, rest]), 0xFFFF)
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+    places = np.repeat(np.arange(len(words)) * LEVELS, sizes) + _GROUP_OF[np.minimum(letters, 256)]
+    return np.minimum(np.bincount(places, minlength=len(words) * LEVELS).reshape(-1, LEVELS), 0xFFFF)
 
 
 def _nodes(counts: np.ndarray) -> list[bytes]:
@@ -120,6 +126,9 @@ def one_edit_apart(a: str, b: str) -> bool:
 def near_words(words: list[str], visits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions ``a, b`` of all pairs of words that one edit parts, each pair once, without pairs of two visitors."""
     counts = letter_counts(words)
+    # One edit leaves at least half of a word as it is, at its start or at its end.
+    half = min(map(len, words), default=0) // 2
+    starts, ends = (np.unique([w[part] for w in words], return_inverse=True)[1] for part in (slice(half), slice(-half or None, None)))
     found: list[tuple[int, int]] = []
 
     def descend(level: int, stored: np.ndarray, sought: np.ndarray, surplus: np.ndarray, deficit: np.ndarray) -> None:
@@ -139,8 +148,9 @@ def near_words(words: list[str], visits: np.ndarray) -> tuple[np.ndarray, np.nda
             # Two words of this part meet twice.
             once = visits[sought][:, None] | (sought[:, None] < part[None, :])
             a, b = np.nonzero((up <= 1) & (down <= 1) & once)
-            pairs = zip(sought[a].tolist(), part[b].tolist())
-            found.extend([(i, j) for i, j in pairs if one_edit_apart(words[i], words[j])])
+            a, b = sought[a], part[b]
+            alike = (starts[a] == starts[b]) | (ends[a] == ends[b])
+            found.extend([(i, j) for i, j in zip(a[alike].tolist(), b[alike].tolist()) if one_edit_apart(words[i], words[j])])
 
     none = np.zeros(len(words), dtype=bool)
     descend(0, np.flatnonzero(~visits), np.arange(len(words)), none, none)
