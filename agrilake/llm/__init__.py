@@ -14,6 +14,7 @@ Each module holds one operation on a table of documents or vectors:
     toxicity         abusive documents scored
     decontamination  benchmark passages found in documents
     spelling         rare spellings of frequent words
+    alignment        tokens of two tokenizers over the same text
 
 ``queries`` applies them to the tables of a folder.
 """

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrilake.llm import (
+    alignment,
     decontamination,
     jaccard_join,
     lattice_dedup,
@@ -139,3 +140,16 @@ def contaminated_documents(spark: SparkSession, table_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("item_ids"), ",").cast("binary"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def aligned_token_groups(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its linked tokens are in the corpus."""
+    docs = read_table(spark, table_dir, "documents")
+    found = alignment.aligned_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    # A group is never empty, so its bars count them.
+    n_groups = (F.length("groups") - F.length(F.replace("groups", F.lit("|")))).cast("long")
+    rows = written(found.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), digest.alias("groups_sha256"), "links"))
+    return alignment.scored_links(rows).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
