@@ -41,7 +41,7 @@ def written(df: DataFrame, compression: str = "zstd") -> DataFrame:
 
 
 # Part of every key: raise it when the layout of published tables changes.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 def input_key(*parts: str) -> str:
