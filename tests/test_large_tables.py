@@ -76,3 +76,17 @@ def test_csv_cells_with_breaks_quotes_and_missing_values(spark, tmp_path):
 
 def test_outputs_stay_in_the_configured_folder(spark):
     assert work_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_files_of_one_folder_may_order_their_columns_differently(spark, tmp_path):
+    names = CROP_RAW_SCHEMA.fieldNames()
+    folder = tmp_path / "two orders"
+    folder.mkdir()
+    values = dict(zip(names, ["Rice", "2001", "Rabi", "\"Goa\nNorth\"", "1.5", "20.5", "3", "4", "5", "NA"]))
+    for i, order in enumerate((names, names[::-1], names[::-1])):
+        (folder / f"part {i}.csv").write_text(",".join(order) + "\n" + ",".join(values[n] for n in order) + "\n")
+    rows = land_crop_csv(spark, str(folder), CROP_RAW_SCHEMA, f"{tmp_path}/landed").collect()
+    assert [tuple(r) for r in rows] == 3 * [("Rice", 2001, "Rabi", "Goa\nNorth", 1.5, 20.5, 3.0, 4.0, 5.0, None)]
+    (folder / "short.csv").write_text(",".join(names[1:]) + "\n" + "1," * 8 + "1\n")
+    with pytest.raises(ValueError, match="Crop"):
+        land_crop_csv(spark, str(folder), CROP_RAW_SCHEMA, f"{tmp_path}/landed")
