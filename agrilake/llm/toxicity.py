@@ -45,8 +45,8 @@ SHORTEST_MISSPELLED = 5
 QUOTES = re.compile("[\"“”«»„]")
 REPORTS = re.compile(r"\b(said|says|called|calls|quote|quoted|word|words|term|wrote|reported|insult|slur)\b", re.I)
 ADDRESSES = re.compile(r"\b(you|your|youre|you're|ur|u|are|shut|hate)\b", re.I)
-# Words of Latin letters, as stems are learned from.
-WORDS = re.compile("[a-z\u00df-\u00f6\u00f8-\u024f]+")
+# Words as stems are learned from, in any script.
+WORDS = re.compile(r"[^\W\d_]+")
 # Characters before and after a match that make up its context.
 WINDOW = 48
 
@@ -57,27 +57,28 @@ STEM_LETTERS, STEM_CONTEXTS, STEM_RATIO, STEMS = 3, 6, 10, 200
 FEATURES = ["written", "misspelled", "stems", "quoted", "addressed", "distinct", "density"]
 KINDS = {1: "misspelled", 2: "written", 3: "stems"}
 OTHER_LETTER = 27
+LAST_CLASS = 0x10000
 
 
 def _letter_classes(own: str = "") -> np.ndarray:
-    """Class of each code point up to U+024F: 1 to 26 a letter, 27 another letter, 0 no letter.
+    """Class of each code point below U+10000: 1 to 26 a letter, 27 another letter, 0 no letter.
 
-    Accents are dropped, except from the letters in ``own``, which get classes from 28 on. Digits
-    and signs that stand in for letters count as those letters.
+    The last class stands for all code points beyond. Accents are dropped, except from the letters in
+    ``own``, which get classes from 28 on. Digits and signs that stand in for letters count as those letters.
     """
-    classes = np.zeros(0x251, dtype=np.uint8)
-    for point in range(0x250):
+    classes = np.zeros(LAST_CLASS + 1, dtype=np.uint16)
+    places = {letter: OTHER_LETTER + 1 + i for i, letter in enumerate(own)}
+    for point in range(LAST_CLASS):
         char = chr(point).lower()
-        base = _plain(char)
-        if char in own:
-            classes[point] = OTHER_LETTER + 1 + own.index(char)
-        elif "a" <= base <= "z":
-            classes[point] = ord(base) - 96
+        if char in places:
+            classes[point] = places[char]
+        elif point < 0x250 and "a" <= _plain(char) <= "z":
+            classes[point] = ord(_plain(char)) - 96
         elif char.isalnum():
             classes[point] = OTHER_LETTER
     for sign, letter in zip("013457@$", "oieastas"):
         classes[ord(sign)] = ord(letter) - 96
-    classes[0x250] = OTHER_LETTER  # all code points beyond
+    classes[LAST_CLASS] = OTHER_LETTER
     return classes
 
 
@@ -100,16 +101,16 @@ def build_automaton(terms: list[str], stems: Iterable[str] = ()) -> Automaton:
 
     Stems match any word that begins with them as written.
     """
-    own = "".join(sorted({c for stem in stems for c in stem if not "a" <= c <= "z"}))
+    own = "".join(sorted({c for stem in stems for c in stem if not "a" <= c <= "z" and ord(c) < LAST_CLASS}))
     classes = _letter_classes(own)
-    plain = {OTHER_LETTER + 1 + i: ord(_plain(c)) - 96 for i, c in enumerate(own)}
+    plain = {OTHER_LETTER + 1 + i: ord(_plain(c)) - 96 for i, c in enumerate(own) if "a" <= _plain(c) <= "z"}
     children: list[dict[int, int]] = [{}]
     ends: list[int] = [0]
     begun: set[int] = set()
     for term, is_stem in [*((t, False) for t in terms), *((t, True) for t in stems)]:
         node = 0
         for letter in term:
-            code = int(classes[ord(letter)])
+            code = int(classes[min(ord(letter), LAST_CLASS)])
             if code not in children[node]:
                 children[node][code] = len(children)
                 children.append({})
@@ -156,7 +157,7 @@ def build_automaton(terms: list[str], stems: Iterable[str] = ()) -> Automaton:
 def find_terms(text: str, automaton: Automaton) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Starts, ends and kinds of the matching words, and the number of words."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    letters = np.append(automaton.classes[np.minimum(points, 0x250)], np.uint8(0))
+    letters = np.append(automaton.classes[np.minimum(points, LAST_CLASS)], np.uint16(0))
     is_letter = letters > 0
     begins = np.flatnonzero(is_letter & ~np.concatenate([[False], is_letter[:-1]]))
     at, state = begins, np.full(len(begins), automaton.start, dtype=np.int32)
@@ -243,8 +244,9 @@ def _learn_words(labelled: DataFrame) -> tuple[list[str], list[str]]:
     lengths = F.sequence(F.lit(STEM_LETTERS), F.length("word"))
     begun = words.where((F.length("word") >= STEM_LETTERS) & ~F.col("word").isin(LEXICON)).withColumn("n", F.explode(lengths))
     begun = begun.groupBy(F.expr("left(word, n)").alias("stem")).agg(F.sum("abusive").alias("abusive"), F.sum("other").alias("other"))
-    total = words.agg(F.sum("abusive"), F.sum("other")).first()
-    ratio = F.col("abusive") / total[0] / (F.greatest(F.col("other"), F.lit(0.5)) / max(1, total[1]))
+    # Either kind of document may be without words.
+    abusive, other = (max(1, total or 0) for total in words.agg(F.sum("abusive"), F.sum("other")).first())
+    ratio = F.col("abusive") / abusive / (F.greatest(F.col("other"), F.lit(0.5)) / other)
     telling = begun.where((F.col("abusive") >= STEM_CONTEXTS) & (ratio >= STEM_RATIO))
     stems: list[str] = []
     for row in telling.orderBy(F.desc(F.col("abusive") * F.log(ratio)), "stem").limit(10 * STEMS).collect():

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 
+import pytest
+
 from agrilake.llm import queries, toxicity
 
 
@@ -53,3 +55,29 @@ def test_held_out_accuracy(spark, data_root):
     false_alarms = rows[rows["toxic"] == 0]["predicted"].mean()
     # Abuse in other languages is learned from about forty labelled documents each.
     assert caught > 0.9 and false_alarms < 0.01
+
+
+# Made-up words that mark a text as abusive, ordinary words, and what joins words, by script.
+SCRIPTS = {
+    "cyrillic": (["Дурбан", "дурбаны", "дурбанка"], ["дом", "Река", "поле", "ветер", "город", "книга", "утро", "снег"], " "),
+    "chinese": (["坏坏坏", "坏坏坏人", "坏坏坏事"], ["天气", "河流", "城市", "早上", "书本", "山水", "学校", "花园"], "，"),
+    "no words": (["", "!"], ["", "1 2", "..."], " "),
+}
+
+
+@pytest.mark.parametrize("script", SCRIPTS)
+@pytest.mark.parametrize("others", [*SCRIPTS, "latin"])
+def test_abuse_is_learned_in_any_script(spark, script, others):
+    abusive, plain, space = SCRIPTS[script]
+    clean = ["house", "river", "field", "wind", "town", "book", "snow", "morning"] if others == "latin" else SCRIPTS[others][1]
+    rows = []
+    for i in range(60):
+        words = [plain[i % len(plain)], abusive[i % len(abusive)], plain[i * 5 % len(plain)], abusive[i * 3 % len(abusive)]]
+        rows.append((2 * i, space.join(words), 1))
+        rows.append((2 * i + 1, " ".join(clean[i // step % len(clean)] for step in (1, 8, 3, 5)), 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    found = docs.select("toxic", toxicity.toxicity_score(docs["text"], model).alias("score")).collect()
+    assert len(found) == len(rows) and all(0 <= r["score"] <= 1 for r in found)
+    if "no words" not in (script, others):
+        assert all((r["score"] >= 0.7) == bool(r["toxic"]) for r in found)
