@@ -1,12 +1,12 @@
-"""Passages that repeat across documents, found by the shingles that similar ones must share.
+"""Passages that repeat across documents, found by MinHash banding.
 
-Texts are cut into pieces at every line and sentence end. Long pieces are cut further, before
-words picked by their hash among those around them, so that a text gets the same cuts wherever
-it stands. A passage begins at each piece and takes as many pieces as make up enough words, so
-passages of short pieces overlap. Every repeated run of 50 words holds at least one whole passage.
+A passage is a run of some words. Passages begin at words picked by their hash among those around
+them, so that a text gets the same ones wherever it stands, and every repeated run of 50 words
+holds at least one whole passage.
 
-Two similar sets must share one of their first few shingles in any fixed order. Passages that do
-are compared exactly, and each group of linked passages keeps its first one.
+Each passage gets a few band keys from the least hashes of its shingles. Passages that share a key
+are compared exactly, those similar enough are linked, and each group of linked passages keeps
+its first one.
 """
 
 from __future__ import annotations
@@ -25,89 +25,74 @@ from agrilake.llm.encoding import in_slices
 from agrilake.llm.jaccard_join import linked_sets, maybe_in
 from agrilake.sources.storage import written
 
-# Pieces with more words are cut before the word with the least hash of every so many in a row.
-LONG_PIECE, WINDOW = 19, 10
-SENTENCE_ENDS = [ord(c) for c in ".!?…"]
-CLOSING = [ord(c) for c in "'\"”»)"]
+# Among so many words in a row, one begins a passage; with 24 words a passage fits into any run of 49.
+WINDOW = 26
+# Least hashes in a band. Unrelated passages share no shingle, so few are enough.
+BAND_ROWS = 2
+# Chance to miss a pair of different passages at the limit; equal ones are never missed.
+MISSED = 0.002
 
 
-def _piece_starts(chars: np.ndarray, begins: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The words at which pieces start, for words at ``begins`` to ``ends``."""
-    last = ends - 1
-    for _ in range(3):
-        last = last - (np.isin(chars[last], CLOSING) & (last > begins))
-    lines = np.cumsum(chars == 10)
-    opens = np.ones(len(begins), dtype=bool)
-    opens[1:] = np.isin(chars[last[:-1]], SENTENCE_ENDS) | (lines[begins[1:]] != lines[begins[:-1]])
-    piece = np.cumsum(opens) - 1
-    if len(hashes) >= WINDOW:
-        inside = (piece[: 1 - WINDOW] == piece[WINDOW - 1 :]) & (np.bincount(piece)[piece[: 1 - WINDOW]] > LONG_PIECE)
-        windows = np.flatnonzero(inside)
-        opens[windows + np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)[windows].argmin(axis=1)] = True
-    return np.flatnonzero(opens)
+def passages(texts: list[str], words: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """All passages of the texts: ``text, start, end`` (characters), and their shingles, sorted.
 
-
-def passages(texts: list[str], words: int, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All passages of the texts: ``text, start, end`` (characters), their shingles in order, and where each one's begin.
-
-    Shingles are distinct and sorted within a passage; the last array has one more number at the end.
+    A text of fewer than ``size`` words has none.
     """
     full, hashes, bounds = shingles.running_shingles(texts, words)
     chars = np.frombuffer("\n".join(texts).encode("utf-32-le", "surrogatepass"), dtype="<u4")
     space = np.concatenate([[True], (chars == 32) | ((chars >= 9) & (chars <= 13)), [True]])
     begins, ends = np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
-    if not len(begins):
-        return np.empty((0, 3), dtype=np.int64), np.empty(0, dtype=np.uint64), np.zeros(1, dtype=np.int64)
-    starts = _piece_starts(chars, begins, ends, hashes)
-    edges = np.append(starts, len(begins))
+    picked = [np.empty(0, dtype=np.int64)]
+    for first, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        places = stop - first - size + 1
+        if places > 0:
+            windows = np.lib.stride_tricks.sliding_window_view(full[first : first + places], min(WINDOW, places))
+            picked.append(np.unique(first + np.arange(len(windows)) + windows.argmin(axis=1)))
+    starts = np.concatenate(picked)
     text = np.searchsorted(bounds, starts, side="right") - 1
-    enough = starts + shortest <= bounds[text + 1]
-    starts, text = starts[enough], text[enough]
-    stops = edges[np.searchsorted(edges, starts + shortest)]
     offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])[text]
-    places = np.column_stack([text, begins[starts] - offsets, ends[stops - 1] - offsets])
+    places = np.column_stack([text, begins[starts] - offsets, ends[starts + size - 1] - offsets])
+    return places, np.sort(full[starts[:, None] + np.arange(size - words + 1)], axis=1)
 
-    sizes = stops - starts - words + 1
-    owner = np.repeat(np.arange(len(starts)), sizes)
-    values = full[np.arange(len(owner)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
-    order = np.lexsort([values, owner])
-    values = values[order]
-    new = np.ones(len(owner), dtype=bool)
-    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-    return places, values[new], np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(starts)))])
 
+def band_keys(values: np.ndarray, similarity: float) -> np.ndarray:
+    """Keys of each passage, enough that a pair at ``similarity`` shares one but for ``MISSED``."""
+    bands = shingles.bands_for(similarity, BAND_ROWS, MISSED)
+    keys = np.zeros((len(values), bands), dtype=np.uint64)
+    for i in range(bands * BAND_ROWS):
+        factor = np.uint64((2 * i + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+        keys[:, i // BAND_ROWS] += shingles.mixed((values * factor).min(axis=1) + np.uint64(i))
+    return shingles.mixed(keys).view(np.int64)
 
-def _names(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One number for each set; equal sets have equal ones."""
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(shingles.mixed(values), dtype=np.uint64)])
-    return shingles.mixed(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
 
+def _cut(docs: DataFrame, words: int, size: int, percent: int | None, sets: bool = False) -> DataFrame:
+    """Every passage's place and ``node``, which equal passages share, with ``keys`` for ``percent``.
 
-def _cut(docs: DataFrame, words: int, shortest: int, percent: int | None) -> DataFrame:
-    """Every passage's place, ``node`` and ``keys`` for ``percent``; without it, ``node`` and the shingles."""
+    With ``sets`` only ``node`` and the distinct shingles.
+    """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, ids = batch.column("text").to_pylist(), batch.column("doc_id").to_numpy()
             for a, b in in_slices(texts, 1_000_000):
-                places, values, bounds = passages(texts[a:b], words, shortest)
-                node, sizes = pa.array(_names(values, bounds)), np.diff(bounds)
-                if percent is None:
-                    data = pa.py_buffer(values.astype("<u8").tobytes())
-                    sets = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((8 * bounds).astype(np.int32)), data])
-                    yield pa.RecordBatch.from_arrays([node, pa.array(sizes), sets], ["node", "n_shingles", "shingles"])
+                places, values = passages(texts[a:b], words, size)
+                new = np.ones(values.shape, dtype=bool)
+                new[:, 1:] = values[:, 1:] != values[:, :-1]
+                node = pa.array(shingles.mixed((shingles.mixed(values) * new).sum(axis=1, dtype=np.uint64)).view(np.int64))
+                if sets:
+                    held = [v[n].astype("<u8").tobytes() for v, n in zip(values, new)]
+                    yield pa.RecordBatch.from_arrays([node, pa.array(new.sum(axis=1)), pa.array(held, pa.binary())], ["node", "n_shingles", "shingles"])
                     continue
-                # Sets that share this part of their shingles share one of the first of them.
-                first = sizes + 1 + (-percent * sizes // 100)
-                chosen = np.arange(len(values)) - np.repeat(bounds[:-1], sizes) < np.repeat(first, sizes)
-                ends = pa.array(np.concatenate([[0], np.cumsum(first)]), pa.int32())
-                keys = pa.ListArray.from_arrays(ends, pa.array(values[chosen].view(np.int64)))
-                columns = [pa.array(ids[a:b][places[:, 0]]), *(pa.array(places[:, i], pa.int32()) for i in (1, 2)), node, keys]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "node", "keys"])
+                columns = [pa.array(ids[a:b][places[:, 0]]), *(pa.array(places[:, i], pa.int32()) for i in (1, 2)), node]
+                if percent is not None:
+                    keys = band_keys(values, percent / 100)
+                    ends = pa.array(np.arange(len(keys) + 1) * keys.shape[1], pa.int32())
+                    columns.append(pa.ListArray.from_arrays(ends, pa.array(keys.ravel())))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "node", "keys"][: len(columns)])
 
     texts = docs.where("text is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    sets = "node long, n_shingles long, shingles binary"
-    return texts.mapInArrow(cut, sets if percent is None else "doc_id long, start int, end int, node long, keys array<long>")
+    places = "doc_id long, start int, end int, node long"
+    return texts.mapInArrow(cut, "node long, n_shingles long, shingles binary" if sets else places if percent is None else f"{places}, keys array<long>")
 
 
 def _apart(spans: pd.Series) -> pd.Series:
@@ -123,28 +108,27 @@ def _apart(spans: pd.Series) -> pd.Series:
     return pd.Series(kept, dtype=object)
 
 
-def repeated_passages(docs: DataFrame, words: int = 5, percent: int = 80, shortest: int = 12) -> DataFrame:
-    """Passages that stand in the table more than once, one row each.
+def repeated_passages(docs: DataFrame, words: int = 5, percent: int = 80, size: int = 24) -> DataFrame:
+    """Passages of ``size`` words that stand in the table more than once, one row each.
 
     Returns ``doc_id, start, end`` (characters, end exclusive), ``first_doc_id`` and
     ``first_start``, where the group's first passage stands, and ``removed``, false for that one.
-    Passages link at ``percent`` similarity of their ``words``-word shingles and have at least
-    ``shortest`` words, which must not be below ``words``. Passages of different groups may
-    overlap. Null texts and rows without ``doc_id`` have no passages, and an empty table gives
-    none. ``doc_id`` must be unique.
+    Passages link at ``percent`` similarity of their ``words``-word shingles; ``size`` must not be
+    below ``words``. Passages of different groups may overlap. Null texts and rows without
+    ``doc_id`` have no passages, and an empty table gives none. ``doc_id`` must be unique.
     """
-    found = written(_cut(docs, words, shortest, percent))
     # Equal passages are one node. Only different ones that share a key need comparing, and only
     # where they don't all overlap in one place.
-    keys = found.select("doc_id", "start", "end", "node", F.explode("keys").alias("region"))
+    keys = _cut(docs, words, size, percent).select("doc_id", "start", "end", "node", F.explode("keys").alias("region"))
     different = F.expr("min(node) != max(node) AND (min(doc_id) != max(doc_id) OR max(start) >= min(end))")
-    shared = keys.groupBy("region").agg(different.alias("different")).where("different").select("region")
-    chosen = written(keys.select("node", "region").join(written(shared), "region").distinct())
-    sets = _cut(docs, words, shortest, None).where(maybe_in(chosen)("node")).dropDuplicates(["node"])
+    shared = written(keys.groupBy("region").agg(different.alias("different")).where("different").select("region"))
+    near = keys.select("node", "region").where(maybe_in(shared.select(F.col("region").alias("node")))("region"))
+    chosen = written(near.distinct().join(shared, "region"))
+    sets = _cut(docs, words, size, None, sets=True).where(maybe_in(chosen)("node")).dropDuplicates(["node"])
     members = written(chosen.join(written(sets), "node").select("region", "node", "n_shingles", "shingles"))
     named = written(components(linked_sets(members, percent)))
 
-    places = found.select("doc_id", "start", "end", "node").join(named, "node", "left")
+    places = _cut(docs, words, size, None).join(named, "node", "left")
     places = written(places.select("doc_id", "start", "end", F.coalesce("component", "node").alias("component")))
     several = written(places.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("component"))
     apart = F.pandas_udf(_apart, "array<struct<start: int, end: int>>")

@@ -90,6 +90,39 @@ def test_text_that_stands_once_is_kept(spark):
 
 
 def test_passages_after_very_many_others():
-    text = "\n".join(f"{i} b c d e f g h i j k l" for i in range(1_050_000))
-    places, _, bounds = paragraph_dedup.passages([text], 5, 12)
-    assert len(places) == 1_050_000 == len(bounds) - 1 and text[slice(*places[-1, 1:])] == text[text.rindex("\n") + 1 :]
+    text = "\n".join(f"{i} b c d e f g h i j k l" for i in range(300_000))
+    places, _ = paragraph_dedup.passages([text], 5, 24)
+    assert len(places) > 300_000 * 12 / 26 and len(text[places[-1, 2] :].split()) < 26
+    assert all(len(text[start:end].split()) == 24 for _, start, end in places[:: 10_000])
+
+
+def test_groups_are_those_of_all_pairs(spark):
+    # Made-up texts: copies of some runs of words, many with a word changed near an end.
+    draw = random.Random(8)
+    runs = [[f"w{draw.randrange(10**6)}" for _ in range(60)] for _ in range(12)]
+    texts = []
+    for _ in range(150):
+        run = list(draw.choice(runs))
+        run[draw.choice([0, 1, 24, 30, 58, 59])] = f"x{draw.randrange(40)}"
+        texts.append(" ".join([f"v{draw.randrange(10**6)}" for _ in range(draw.randrange(5))] + run))
+    places, values = paragraph_dedup.passages(texts, 5, 24)
+    sets = [set(v.tolist()) for v in values]
+    group = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            shared = len(sets[i] & sets[j])
+            if group[i] != group[j] and 100 * shared >= 80 * (len(sets[i]) + len(sets[j]) - shared):
+                group = [group[j] if g == group[i] else g for g in group]
+    first = {}
+    for (doc, start, _), g in sorted(zip(places.tolist(), group)):
+        first.setdefault(g, (doc, start))
+    expected = {(doc, start): first[g] for (doc, start, _), g in zip(places.tolist(), group)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["start"]): (r["first_doc_id"], r["first_start"]) for r in paragraph_dedup.repeated_passages(docs).collect()}
+    assert all(expected[place] == owner for place, owner in found.items())
+    # Every passage that another document has too is found, or one of its group that it overlaps.
+    ends = {(doc, start): end for doc, start, end in places.tolist()}
+    several = {owner for (doc, _), owner in expected.items() if doc != owner[0]}
+    for (doc, start), owner in expected.items():
+        near = [s for (d, s), o in found.items() if d == doc and o == owner and s < ends[doc, start] and start < ends[d, s]]
+        assert bool(near) == (owner in several)
