@@ -1,13 +1,14 @@
 """Personal data found in texts: e-mail and IP addresses, card and phone numbers.
 
-Numbers and addresses written in full are found by fixed patterns and checks. Loose patterns
-then propose further spans, such as a phone number without its country code or an address that
-spells out "at". Boosted trees judge those by their format and the words before them, and a
-threshold set on examples kept out of training selects what counts. Card numbers and IP addresses
-that stand in longer rows of numbers are found by trying every part of the row.
+Numbers and addresses written in full are found by fixed patterns and checks. Further spans are
+only proposed: a phone number without its country code, an address that spells out "at", and
+every stretch of a longer row of numbers that could be a card number or an IP address. Boosted
+trees judge these, which may overlap, by their format and what stands around them. A threshold
+set on examples kept out of training selects what counts, so that a table of numbers stays as it is.
 
 The trees become a column expression. Finding, judging and redacting are then one pass
-over the texts without a shuffle, in built-in functions only.
+over the texts without a shuffle, in built-in functions only. Texts are worked on in parts of
+about a thousand characters, cut where no span can lie, so the time grows with a text's length.
 """
 
 from __future__ import annotations
@@ -35,7 +36,12 @@ LOOSE = {
     r"(?: ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z0-9-]{1,63}+){1,4}+",
     "phone": r"(?<![0-9A-Za-z.+])\(?[0-9]{2,4}+\)?(?:[ ./-]{1,2}+[0-9]{2,4}+){2,4}+(?![0-9A-Za-z])",
 }
+# A part of a text: it ends between two words, or at a character that no pattern takes.
+PART = r"(?s).{1000}.*?(?:[A-Za-z] (?=[A-Za-z])|[^A-Za-z0-9._%+@()\[\]/\x20-])|.+"
+# Rows of numbers that may hold a span, and how many numbers of the row a span takes.
+ROWS = {"card": (PATTERNS["card"], [1, 2, 3, 4, 5]), "ip": (r"(?<![0-9])[0-9]++(?:\.[0-9]++){4,}+", [4])}
 # Shapes of made-up examples: # stands for a digit, ~ for a name. True is personal data.
+# Where text stands around the span, < and > mark the span.
 EXAMPLES = [
     ("phone", "(###) 555-####", True), ("phone", "###-555-####", True), ("phone", "### 555 ####", True),
     ("phone", "0## ### ## ##", True), ("phone", "0### ######", True), ("phone", "###.555.####", True),
@@ -44,6 +50,21 @@ EXAMPLES = [
     ("email", "~ (at) ~.com", True), ("email", "~[at]~[dot]org", True), ("email", "~.~ (at) ~ (dot) net", True),
     ("email", "~ @ ~.example.com", True), ("email", "~ (at) ##.##", False), ("email", "~ @ ##.#", False),
     ("email", "##@ ##.##", False), ("email", "~ (at) ~. Then", False),
+    ("phone", "<#### #### #### #### ####> ####", False), ("phone", "#### <#### #### ####> ####", False),
+    ("phone", "### <### ### ### ### ###> ###", False), ("phone", "## <## ## ## ## ##> ##", False),
+    ("phone", "## <### #### ## ###> #####", False), ("phone", "##### <#### ### ##> #", False),
+    ("card", "<4### #### #### ####> ## ##", True), ("card", "## <4###############>", True),
+    ("card", "<5###-####-####-####> ###", True), ("card", "### <5### #### #### ####>", True),
+    ("card", "# <3### ###### #####>", True), ("card", "<6###############> ##", True),
+    ("card", "#### <4### #### #### ####> ####", False), ("card", "<5### #### #### ####> #### ####", False),
+    ("card", "#### #### <4### #### #### ####>", False), ("card", "#### <#### #### ####> ####", False),
+    ("card", "### <### ### ### ###> ###", False), ("card", "## <##### ### ######> #", False),
+    ("card", "<######## ######> ########", False), ("card", "############### <4###############> ################", False),
+    ("card", "################ <5###############>", False), ("card", "<4###############> ################", False),
+    ("card", "##### <# ###### #### ##> ###", False), ("card", "## <############> ###", False),
+    ("ip", "###.<10.#.#.#>", True), ("ip", "#.<10.#.#.#>", True), ("ip", "#.<192.168.#.##>", True), ("ip", "<192.168.#.#>.#", True),
+    ("ip", "#.<#.#.#.#>", False), ("ip", "<#.#.#.#>.#.#", False), ("ip", "##.<##.##.##.##>.##", False),
+    ("ip", "#.#.<#.#.#.###>.#", False), ("ip", "<###.###.###.###>.###", False),
 ]
 PERSONAL_WORDS = ["call me on ", "phone: ", "tel. ", "write to ", "e-mail: ", "contact ", "and then ", "was "]
 OTHER_WORDS = ["order ", "version ", "the date ", "total ", "page ", "ratio ", "and then ", "was "]
@@ -52,6 +73,8 @@ PRECISION = 0.995
 # Characters before a span that count as its context.
 CONTEXT = 24
 CUES = {"email": r"e-?mail|write to|contact|reach", "phone": r"phone|tel|call|mobile|fax|ring|reach"}
+# How card numbers are usually written, and addresses of private networks.
+USUAL = r"^[3-6][0-9]{12,18}$|^[4-6][0-9]{3}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}$|^3[0-9]{3}([ -])[0-9]{6}\2[0-9]{5}$|^(?:10|192\.168)\."
 OTHER_CUES = r"order|invoice|version|item|date|price|total|page|room|ratio|score"
 
 _SPAN = "struct<start: int, kind: int, end: int>"
@@ -91,35 +114,27 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.aggregate(pairs, start, add, lambda state: state["found"])
 
 
-def _inner_matches(text: Column) -> dict[str, Column]:
-    """Valid card numbers and IP addresses inside longer rows of numbers, also overlapping ones, as ``start, value``."""
-
-    def cards(match: Column) -> Column:
-        def from_place(place: Column) -> Column:
-            rest = F.substring(match["value"], place, F.lit(40))
-            sizes = [F.regexp_extract(rest, rf"^[0-9](?:[\x20-]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in range(12, 20)]
-            start = (match["start"] + place - 1).alias("start")
-            return F.transform(F.array(*sizes), lambda value: F.struct(start, value.alias("value")))
-
-        # Numbers begin where digits follow something else.
-        places = F.filter(
-            F.sequence(F.lit(1), F.length(match["value"]) - 11),
-            lambda i: F.substring(F.concat(F.lit(" "), match["value"]), i, F.lit(2)).rlike("^[^0-9][0-9]"),
-        )
-        return F.flatten(F.transform(places, from_place))
+def _parts_of_rows(text: Column, kind: str) -> Column:
+    """Every valid stretch of whole numbers inside longer rows of numbers, also overlapping ones, as ``start, value``."""
+    pattern, widths = ROWS[kind]
+    rows = _matches(text, pattern)
+    if kind == "card":
+        rows = F.filter(rows, lambda row: (F.length(_digits(row["value"])) > 12) & ~_is_valid(kind, row["value"]))
 
-    def addresses(match: Column) -> Column:
-        parts = F.split(match["value"], r"\.")
+    def stretches(row: Column) -> Column:
+        def stretches_of(numbers: Column) -> callable:
+            def stretch(first: Column, i: Column) -> Column:
+                ends = [F.get(numbers, i + (width - 1)) for width in widths]
+                values = [F.substring(row["value"], first["start"] + 1, e["start"] + F.length(e["value"]) - first["start"]) for e in ends]
+                return F.transform(F.array(*values), lambda v: F.struct((row["start"] + first["start"]).alias("start"), v.alias("value")))
 
-        def window(i: Column) -> Column:
-            before = F.length(F.array_join(F.slice(parts, F.lit(1), i), ".")) + F.when(i > 0, 1).otherwise(0)
-            return F.struct((match["start"] + before).alias("start"), F.array_join(F.slice(parts, i + 1, F.lit(4)), ".").alias("value"))
+            return stretch
 
-        return F.transform(F.sequence(F.lit(0), F.size(parts) - 4), window)
+        # The one-element array lets the numbers be found once for the whole row.
+        numbers = F.array(_matches(row["value"], "[0-9]++"))
+        return _valid(F.flatten(F.flatten(F.transform(numbers, lambda n: F.transform(n, stretches_of(n))))), kind)
 
-    long = F.filter(_matches(text, PATTERNS["card"]), lambda m: (F.length(_digits(m["value"])) > 12) & ~_is_valid("card", m["value"]))
-    dotted = _matches(text, r"(?<![0-9])[0-9]++(?:\.[0-9]++){4,}+")
-    return {"card": F.flatten(F.transform(long, cards)), "ip": F.flatten(F.transform(dotted, addresses))}
+    return F.flatten(F.transform(rows, stretches))
 
 
 def _as_spans(found: Column, kind: str) -> Column:
@@ -130,44 +145,54 @@ def _as_spans(found: Column, kind: str) -> Column:
     return F.transform(found, span)
 
 
-def certain_spans(text: Column) -> Column:
-    """Spans written in full, an array of ``start, kind, end`` in order. Positions count characters, ends are exclusive."""
-    spans = [_as_spans(_valid(_matches(text, PATTERNS[kind]), kind), kind) for kind in KINDS]
-    # Few texts hold any; the rest need no pattern at all.
-    possible = text.rlike("[0-9@]")
-    return F.when(possible, F.array_sort(F.concat(*spans))).otherwise(F.expr(f"CAST(array() AS array<{_SPAN}>)"))
+def _certain_spans(text: Column) -> Column:
+    return F.array_sort(F.concat(*[_as_spans(_valid(_matches(text, PATTERNS[kind]), kind), kind) for kind in KINDS]))
 
 
-def features(kind: Column, value: Column, before: Column) -> Column:
-    """What the trees see of a proposed span: its format, and words before it."""
+def features(kind: Column, value: Column, before: Column, after: Column) -> Column:
+    """What the trees see of a proposed span: its format, words before it, and numbers beside it."""
     count = [F.regexp_count(value, F.lit(p)) for p in ("[0-9]", "[A-Za-z]", "[ ]", "[.]", "[-/]", r"[(\[]", "[0-9]+")]
     lowered = F.lower(before)
     cue = F.when(kind == KINDS.index("email"), lowered.rlike(CUES["email"])).otherwise(lowered.rlike(CUES["phone"]))
-    flags = [cue, lowered.rlike(OTHER_CUES), value.rlike(r"\b(?:19|20)[0-9]{2}\b"), value.rlike("[A-Za-z]{2,6}$")]
-    return F.array(*[c.cast("double") for c in [*count, *flags, F.length(value), kind]])
+    flags = [cue, lowered.rlike(OTHER_CUES), value.rlike(r"\b(?:19|20)[0-9]{2}\b"), value.rlike("[A-Za-z]{2,6}$"), value.rlike(USUAL)]
+    # Numbers beside the span as long as its own are a table's.
+    left, right = F.regexp_extract(before, "([0-9]+)[ .-]$", 1), F.regexp_extract(after, "^[ .-]([0-9]+)", 1)
+    first, last = F.regexp_extract(value, "^[0-9]+", 0), F.regexp_extract(value, "[0-9]+$", 0)
+    beside = [F.length(left), F.length(right), F.abs(F.length(left) - F.length(first)), F.abs(F.length(right) - F.length(last))]
+    return F.array(*[c.cast("double") for c in [*count, *flags, *beside, F.length(value), kind]])
 
 
 def example_spans(spark: SparkSession, rows: int = 6000) -> DataFrame:
-    """Made-up proposals to learn from: ``id, kind, value, before, label``, the same on every run."""
+    """Made-up proposals to learn from: ``id, kind, value, before, after, label``, the same on every run."""
 
     def drawn(choices: Column, seed: int) -> Column:
         return F.get(choices, F.pmod(F.xxhash64("id", F.lit(seed)), F.size(choices)).cast("int"))
 
     shapes = F.array(*[
-        F.struct(F.lit(KINDS.index(kind)).alias("kind"), F.lit(shape).alias("shape"), F.lit(float(label)).alias("label"))
+        F.struct(
+            F.lit(KINDS.index(kind)).alias("kind"),
+            F.array(*map(F.lit, re.split("[<>]", shape) if "<" in shape else ["", shape, ""])).alias("pieces"),
+            F.lit(float(label)).alias("label"),
+        )
         for kind, shape, label in EXAMPLES
     ])
     names = F.array(*[F.lit(n) for n in ["anna", "j.smith", "info", "mueller", "shop", "office", "lee-42", "kim"]])
     rows = spark.range(rows).withColumn("shape", drawn(shapes, 1))
-    filled = F.transform(
-        F.split("shape.shape", ""),
-        lambda char, i: F.when(char == "#", F.pmod(F.xxhash64("id", i), F.lit(10)).cast("string"))
-        .when(char == "~", F.get(names, F.pmod(F.xxhash64("id", i), F.size(names)).cast("int")))
-        .otherwise(char),
-    )
+
+    def filled(piece: int) -> Column:
+        def char_of(char: Column, i: Column) -> Column:
+            draw = F.xxhash64("id", i + 100 * piece)
+            name = F.get(names, F.pmod(draw, F.size(names)).cast("int"))
+            return F.when(char == "#", F.pmod(draw, F.lit(10)).cast("string")).when(char == "~", name).otherwise(char)
+
+        return F.array_join(F.transform(F.split(F.get("shape.pieces", F.lit(piece)), ""), char_of), "")
+
     personal, other = (F.array(*[F.lit(w) for w in words]) for words in (PERSONAL_WORDS, OTHER_WORDS))
-    before = F.when(F.col("shape.label") == 1, drawn(personal, 2)).otherwise(drawn(other, 2))
-    return rows.select("id", "shape.kind", F.array_join(filled, "").alias("value"), before.alias("before"), "shape.label")
+    words = F.when(F.col("shape.label") == 1, drawn(personal, 2)).otherwise(drawn(other, 2))
+    before = F.right(F.concat(words, filled(0)), F.lit(CONTEXT))
+    return rows.select(
+        "id", "shape.kind", filled(1).alias("value"), before.alias("before"), F.left(filled(2), F.lit(CONTEXT)).alias("after"), "shape.label"
+    )
 
 
 # A leaf's value, or the number of a feature, its limit, and the trees below and above it.
@@ -198,52 +223,100 @@ def margin(trees: list[tuple[float, Tree]], seen: Column) -> Column:
 
 
 @cache
-def judgement(rows: int = 6000) -> tuple[list[tuple[float, Tree]], float]:
-    """The boosted trees with their weights, and the margin from which spans count.
+def judgement(rows: int = 12_000) -> tuple[list[tuple[float, Tree]], list[float]]:
+    """The boosted trees with their weights, and for each kind the margin from which spans count.
 
-    Fitted on made-up examples, four fifths of them; the threshold is the lowest margin at which
+    Fitted on made-up examples, four fifths of them; a kind's threshold is the lowest margin at which
     the rest reach ``PRECISION``. Kept for the life of the process.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
 
     examples = example_spans(SparkSession.active(), rows)
-    examples = examples.withColumn("f", features(F.col("kind"), F.col("value"), F.col("before")))
+    examples = examples.withColumn("f", features(*map(F.col, ["kind", "value", "before", "after"])))
     examples = examples.withColumn("features", array_to_vector("f")).coalesce(1)
     held_out = F.col("id") % 5 == 0
-    model = GBTClassifier(maxIter=8, maxDepth=4, seed=7, labelCol="label").fit(examples.where(~held_out))
+    model = GBTClassifier(maxIter=12, maxDepth=5, stepSize=0.3, seed=7, labelCol="label").fit(examples.where(~held_out))
     trees = [_parse_tree(tree.toDebugString.splitlines()[1:]) for tree in model.trees]
     trees = list(zip(model.treeWeights, trees))
-    scored = examples.where(held_out).select(margin(trees, F.col("f")).alias("margin"), "label")
+    scored = examples.where(held_out).select("kind", margin(trees, F.col("f")).alias("margin"), "label")
     scored = scored.orderBy(F.desc("margin")).collect()
+    return trees, [_threshold([(r["margin"], r["label"]) for r in scored if r["kind"] == kind]) for kind in range(len(KINDS))]
+
+
+def _threshold(scored: list[tuple[float, float]]) -> float:
+    """The lowest margin from which ``PRECISION`` of the examples are personal data; they come in falling order."""
     threshold, right = float("inf"), 0.0
-    for seen, row in enumerate(scored, 1):
-        right += row["label"]
-        if right / seen >= PRECISION and (seen == len(scored) or scored[seen]["margin"] < row["margin"]):
-            threshold = row["margin"]
-    return trees, threshold
+    for seen, (value, label) in enumerate(scored, 1):
+        right += label
+        if right / seen >= PRECISION and (seen == len(scored) or scored[seen][0] < value):
+            threshold = value
+    return threshold
+
+
+def is_selected(kind: Column, seen: Column) -> Column:
+    """Whether the trees take a proposal of a kind for personal data, given its features."""
+    trees, thresholds = judgement()
+    return margin(trees, seen) >= F.get(F.array(*map(F.lit, thresholds)), kind)
+
+
+def _parts(text: Column) -> Column:
+    """The text in parts that no span crosses, as ``start, before, text``; ``before`` is the context from the part before."""
+    start = F.expr("struct(0 AS at, '' AS before, CAST(array() AS array<struct<start: int, before: string, text: string>>) AS parts)")
+
+    def add(state: Column, part: Column) -> Column:
+        one = F.struct(state["at"].alias("start"), state["before"].alias("before"), part.alias("text"))
+        at, before = state["at"] + F.length(part), F.right(part, F.lit(CONTEXT))
+        return F.struct(at.alias("at"), before.alias("before"), F.concat(state["parts"], F.array(one)).alias("parts"))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(PART), F.lit(0)), start, add, lambda state: state["parts"])
+
 
+def _selected(part: Column, certain: Column) -> Column:
+    """The proposed spans of a part that the trees select. Loosely written ones never overlap a certain one."""
+    text = part["text"]
 
-def all_spans(text: Column, certain: Column) -> Column:
-    """The certain spans and the proposals that the trees select, in order, none of these overlapping a certain one."""
-    trees, threshold = judgement()
+    def of_kind(found: Column, kind: str) -> Column:
+        return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["value"].alias("value")))
+
+    def free(match: Column) -> Column:
+        end = match["start"] + F.length(match["value"])
+        return ~F.exists(certain, lambda span: (span["start"] < end) & (span["end"] > match["start"]))
+
+    def counts(match: Column) -> Column:
+        before = F.right(F.concat(part["before"], F.substring(text, F.lit(1), match["start"])), F.lit(CONTEXT))
+        after = F.substring(text, match["start"] + F.length(match["value"]) + 1, F.lit(CONTEXT))
+        seen = F.array(features(match["kind"], match["value"], before, after))
+        return F.exists(seen, lambda f: is_selected(match["kind"], f))
+
+    loose = [of_kind(F.filter(_matches(text, LOOSE[kind]), free), kind) for kind in LOOSE]
+    inner = [of_kind(_parts_of_rows(text, kind), kind) for kind in ROWS]
+
+    def span(match: Column) -> Column:
+        end = match["start"] + F.length(match["value"])
+        return F.struct(match["start"].alias("start"), match["kind"].alias("kind"), end.alias("end"))
+
+    return F.transform(F.filter(F.concat(*loose, *inner), counts), span)
 
-    def selected(kind: str) -> Column:
-        def counts(match: Column) -> Column:
-            before = F.substring(text, F.greatest(F.lit(1), match["start"] + 1 - CONTEXT), F.least(F.lit(CONTEXT), match["start"]))
-            seen = features(F.lit(KINDS.index(kind)), match["value"], before)
-            judged = F.transform(F.array(seen), lambda f: margin(trees, f) >= threshold)
-            end = match["start"] + F.length(match["value"])
-            free = ~F.exists(certain, lambda span: (span["start"] < end) & (span["end"] > match["start"]))
-            return free & F.get(judged, F.lit(0))
 
-        return _as_spans(F.filter(_matches(text, LOOSE[kind]), counts), kind)
+def judged_parts(text: Column) -> Column:
+    """The text in parts, each as ``start, text, certain, spans``; positions count from the part's start.
 
-    proposals = F.when(text.rlike(r"[0-9]|\(at\)|\[at\]|@"), F.concat(*[selected(kind) for kind in LOOSE]))
+    ``certain`` are the spans written in full, ``spans`` these and the ones the trees select, in order.
+    """
     none = F.expr(f"CAST(array() AS array<{_SPAN}>)")
-    possible = {"card": r"(?:[0-9][\x20-]?){13}", "ip": r"[0-9](?:\.[0-9]++){4}"}
-    inner = [F.when(text.rlike(possible[k]), _as_spans(_valid(found, k), k)).otherwise(none) for k, found in _inner_matches(text).items()]
-    return F.array_sort(F.array_distinct(F.concat(certain, F.coalesce(proposals, none), *inner)))
+
+    def judged(part: Column) -> Column:
+        def with_certain(certain: Column) -> Column:
+            spans = F.array_sort(F.array_distinct(F.concat(certain, _selected(part, certain))))
+            return F.struct(part["start"].alias("start"), part["text"].alias("text"), certain.alias("certain"), spans.alias("spans"))
+
+        without = F.struct(part["start"].alias("start"), part["text"].alias("text"), none.alias("certain"), none.alias("spans"))
+        # Few parts hold any; the rest need no pattern at all.
+        possible = part["text"].rlike(r"[0-9@]|\(at\)|\[at\]")
+        return F.when(possible, F.get(F.transform(F.array(_certain_spans(part["text"])), with_certain), F.lit(0))).otherwise(without)
+
+    return F.transform(_parts(text), judged)
 
 
 def listed(spans: Column) -> Column:
@@ -257,10 +330,27 @@ def listed(spans: Column) -> Column:
 
 
 def with_spans(docs: DataFrame) -> DataFrame:
-    """Add ``certain_spans`` and ``spans`` to documents with a ``text``; a null text has none of either."""
-    text = F.coalesce("text", F.lit(""))
-    found = docs.withColumn("certain_spans", certain_spans(text))
-    return found.withColumn("spans", all_spans(text, F.col("certain_spans")))
+    """``doc_id, text, certain_spans, spans`` of every row; a null or empty text has none of either.
+
+    Spans are arrays of ``start, kind, end`` in order. Positions count characters, ends are exclusive.
+    """
+    found = docs.select("doc_id", "text", judged_parts(F.coalesce("text", F.lit(""))).alias("parts"))
+
+    def whole(name: str) -> Column:
+        def placed(part: Column) -> Column:
+            return F.transform(part[name], lambda s: F.struct(
+                (s["start"] + part["start"]).alias("start"), s["kind"].alias("kind"), (s["end"] + part["start"]).alias("end")
+            ))
+
+        return F.flatten(F.transform("parts", placed))
+
+    return found.select("doc_id", "text", whole("certain").alias("certain_spans"), whole("spans").alias("spans"))
+
+
+def without_personal_data(text: Column) -> Column:
+    """The text with all its personal data replaced by its kind in brackets; null stays null."""
+    parts = F.transform(judged_parts(text), lambda part: redacted(part["text"], part["spans"]))
+    return F.array_join(parts, "")
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -54,7 +55,7 @@ def named(spans: list[tuple]) -> str:
 
 def test_certain_spans_of_odd_texts(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, spans string")
-    for row in pii.with_spans(docs.drop("spans")).collect():
+    for row in pii.with_spans(docs).collect():
         expected = plain_spans(row["text"] or "")
         assert [tuple(s) for s in row["certain_spans"]] == expected, row["text"]
         assert set(map(tuple, row["spans"])) >= set(expected)
@@ -91,13 +92,35 @@ def test_numbers_beside_other_numbers(spark):
 
 
 def test_judgement_on_other_examples(spark):
-    trees, threshold = pii.judgement()
-    later = pii.example_spans(spark, 12_000).where("id >= 6000")
-    seen = pii.features(F.col("kind"), F.col("value"), F.col("before"))
-    rows = later.select((pii.margin(trees, seen) >= threshold).alias("chosen"), "label").toPandas()
+    later = pii.example_spans(spark, 24_000).where("id >= 12000")
+    seen = pii.features(*map(F.col, ["kind", "value", "before", "after"]))
+    rows = later.select(pii.is_selected(F.col("kind"), seen).alias("chosen"), "label").toPandas()
     assert rows[rows["chosen"]]["label"].mean() > 0.98 and rows[rows["label"] == 1]["chosen"].mean() > 0.8
 
 
+def test_tables_of_numbers_stay(spark):
+    # Made-up rows of random numbers, and the same rows with a valid card number among words after them.
+    draw = random.Random(4)
+    layouts = [lambda: 4, lambda: 16, lambda: draw.randint(1, 7), lambda: 3]
+    rows = [" ".join(str(draw.randrange(10 ** (n - 1), 10**n)) for n in [size() for _ in range(20)]) for size in layouts for _ in range(500)]
+    planted = [f"{row} paid with 12 4111 1111 1111 1111 today" for row in rows]
+    docs = spark.createDataFrame(list(enumerate(rows + planted)), "doc_id long, text string")
+    found = [r["spans"] for r in pii.with_spans(docs).orderBy("doc_id").collect()]
+    assert sum(map(bool, found[:2000])) < 20
+    for text, spans in zip(planted, found[2000:]):
+        at = text.index("4111 1111 1111 1111 today")
+        assert (at, 2, at + 19) in set(map(tuple, spans))
+
+
+def test_parts_of_long_texts(spark):
+    # Made-up addresses and numbers with words, punctuation and line ends between them.
+    draw = random.Random(9)
+    pieces = ["a.b@c.de", "10.1.2.3", "4111 1111 1111 1111", "+1 (988) 555-2485", "word", "é", "x - 7", "lee (at) shop.com"]
+    text = "".join(draw.choice(pieces) + draw.choice([" ", " ", ", ", "\n"]) for _ in range(6000))
+    row = pii.with_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [tuple(s) for s in row["certain_spans"]] == plain_spans(text)
+
+
 def test_overlapping_spans_leave_nothing(spark):
     spans = F.expr("array(struct(2 AS start, 3 AS kind, 6 AS end), struct(4 AS start, 2 AS kind, 8 AS end))")
     text = spark.createDataFrame([("ab123456cd",)], "text string")
