@@ -35,19 +35,20 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
     named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
     first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    named = named.withColumn("_row", first).where("_row = 1").drop("_row")
+    named = named.select(F.struct("*").alias("doc"), first.alias("place")).where("place = 1").select("doc.*")
     return named.union(docs.where("doc_id is null"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data in ``text`` replaced by its kind; ``n_chars`` follows."""
-    found = docs.withColumn("_certain", pii.certain_spans(F.coalesce("text", F.lit(""))))
-    found = found.withColumn("_spans", pii.all_spans(F.coalesce("text", F.lit("")), F.col("_certain")))
-    found = found.withColumn("text", pii.redacted(F.col("text"), F.col("_spans")))
+    """All documents, with personal data in ``text`` replaced by its kind; ``n_chars`` follows.
+
+    Null and empty texts and repeated rows stay as they are.
+    """
+    found = docs.withColumn("text", pii.without_personal_data(F.col("text")))
     if "n_chars" in docs.columns:
         size = F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text"))
         found = found.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+    return found
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
