@@ -98,6 +98,52 @@ def test_neighbours_at_any_distance(spark):
     assert neighbours.nearest(few, few).count() == 6 * 5
 
 
+def test_buckets_find_near_vectors(spark):
+    # Groups at several distances among strangers: tables must find them without comparing everything.
+    draw = np.random.default_rng(6)
+    centres = draw.normal(size=(90, 64))
+    widths = np.repeat([0.01, 0.05, 0.2], 30)[:, None, None]
+    x = np.concatenate([(centres[:, None] + widths * draw.normal(size=(90, 20, 64))).reshape(-1, 64), draw.normal(size=(2000, 64))])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>").repartition(4)
+    usual = neighbours.usual_distance(vectors)
+    assert 10 < usual < 12.5
+    asked = vectors.where("vec_id % 20 = 0 and vec_id < 1800")
+    found = neighbours._from_buckets(vectors, asked, usual / 4, 10).toPandas()
+    hits = 0
+    for i in range(0, 1800, 20):
+        apart = ((x - x[i]) ** 2).sum(axis=1)
+        apart[i] = np.inf
+        hits += len(set(found[found["query_id"] == i]["vec_id"]) & set(np.argsort(apart)[:10]))
+    assert hits >= 0.95 * 900
+
+
+def test_share_of_neighbours_met_at_a_distance():
+    draw = np.random.default_rng(7)
+    a, apart = draw.normal(size=(4000, 64)), draw.normal(size=(4000, 64))
+    apart /= np.linalg.norm(apart, axis=1, keepdims=True)
+    near, far = (
+        np.any([
+            (neighbours.bucket_keys(a, neighbours.STEP, t, neighbours.PROBES) == neighbours.bucket_keys(a + r * apart, neighbours.STEP, t, 1)).any(axis=1)
+            for t in range(neighbours.TABLES)
+        ], axis=0).mean()
+        for r in (1, 4)
+    )
+    assert near > 0.95 and far < 0.005
+
+
+def test_queries_in_crowded_buckets_are_compared_with_all(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CROWDED", 50)
+    rows = made_up_vectors()
+    vectors = spark.createDataFrame(rows + [(20_000, [1.0, 2.0], "other length", 1)], SCHEMA).repartition(5)
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0")).toPandas()
+    x = np.array([r[1] for r in rows[:-5]], dtype=np.float64)
+    assert found["query_id"].nunique() == len(range(0, len(x), 100))
+    for i in range(1500, 1900, 100):
+        apart = ((x - x[i]) ** 2).sum(axis=1)
+        apart[i] = np.inf
+        assert found[found["query_id"] == i].sort_values("rank")["vec_id"].tolist() == np.argsort(apart)[:10].tolist()
+
+
 def test_ties_go_to_the_smaller_id(spark):
     rows = made_up_vectors()
     vectors = spark.createDataFrame(rows, SCHEMA).repartition(5)
