@@ -48,7 +48,7 @@ EXAMPLES = [
     ("phone", "20##-##-##", False), ("phone", "##/##/19##", False), ("phone", "## ## ##", False),
     ("phone", "#### #### ####", False), ("phone", "##.##.20##", False), ("phone", "### ### ###", False),
     ("email", "~ (at) ~.com", True), ("email", "~[at]~[dot]org", True), ("email", "~.~ (at) ~ (dot) net", True),
-    ("email", "~ @ ~.example.com", True), ("email", "~ (at) ##.##", False), ("email", "~ @ ##.#", False),
+    ("email", "~ @ ~.example.com", True), ("email", "~ [at] ~ [dot] org", True), ("email", "~ (at) ##.##", False), ("email", "~ @ ##.#", False),
     ("email", "##@ ##.##", False), ("email", "~ (at) ~. Then", False),
     ("phone", "<#### #### #### #### ####> ####", False), ("phone", "#### <#### #### ####> ####", False),
     ("phone", "### <### ### ### ### ###> ###", False), ("phone", "## <## ## ## ## ##> ##", False),
@@ -236,7 +236,7 @@ def judgement(rows: int = 12_000) -> tuple[list[tuple[float, Tree]], list[float]
     examples = examples.withColumn("f", features(*map(F.col, ["kind", "value", "before", "after"])))
     examples = examples.withColumn("features", array_to_vector("f")).coalesce(1)
     held_out = F.col("id") % 5 == 0
-    model = GBTClassifier(maxIter=12, maxDepth=5, stepSize=0.3, seed=7, labelCol="label").fit(examples.where(~held_out))
+    model = GBTClassifier(maxIter=7, maxDepth=5, stepSize=0.3, seed=7, labelCol="label").fit(examples.where(~held_out))
     trees = [_parse_tree(tree.toDebugString.splitlines()[1:]) for tree in model.trees]
     trees = list(zip(model.treeWeights, trees))
     scored = examples.where(held_out).select("kind", margin(trees, F.col("f")).alias("margin"), "label")
