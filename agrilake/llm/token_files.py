@@ -23,6 +23,8 @@ from agrilake.llm.encoding import encoder, in_slices
 SEGMENT_TOKENS = 2_000_000
 LANES = 32
 BLOCK_TOKENS = LANES * 1024
+# Ids up to this one are counted in a table with a place for each.
+MOST_COUNTED = 1 << 22
 # Frequencies of a table sum to two to this power.
 SCALE_BITS = 18
 # States stay at or above this, and give off 32 bits when they would pass 63.
@@ -58,10 +60,22 @@ def _shape(n_tokens: int) -> tuple[int, int]:
     return blocks, -(-n_tokens // (blocks * LANES))
 
 
+def _counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids in order, each id's place among them, and how often each occurs."""
+    if ids.max() > MOST_COUNTED:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    # Vocabularies are small against a segment, so counting beats sorting.
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    places = np.zeros(len(counts), dtype=np.int64)
+    places[symbols] = np.arange(len(symbols))
+    return symbols, places[ids], counts[symbols]
+
+
 def encode_segment(ids: np.ndarray) -> dict:
     """One segment's table, streams, states and checksums; ``ids`` must not be empty."""
     blocks, steps = _shape(len(ids))
-    symbols, index, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    symbols, index, counts = _counted(ids)
     frequencies = scaled_frequencies(counts)
     starts = np.cumsum(frequencies) - frequencies
     # The last block is filled up with the most frequent token, which costs least.

@@ -124,6 +124,14 @@ def test_segment_round_trip(n):
         token_files.decode_segment(segment)
 
 
+@pytest.mark.parametrize("largest", [9, token_files.MOST_COUNTED, 2**32 - 1])
+def test_segment_with_ids_of_any_size(largest):
+    ids = np.array([3, largest, 0, 3, largest - 1, 3], dtype="<u4")
+    segment = token_files.encode_segment(ids) | {"n_tokens": len(ids)}
+    assert np.frombuffer(segment["symbols"], "<u4").tolist() == [0, 3, largest - 1, largest]
+    assert (token_files.decode_segment(segment) == ids).all()
+
+
 def test_token_files_of_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(docs, str(tmp_path / "none"), queries.tokenizer_file(FILES[1]), end_id=1)
