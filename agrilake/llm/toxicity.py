@@ -54,6 +54,9 @@ WINDOW = 48
 # and is so many times as frequent there as in others. So many of the most telling ones are kept.
 STEM_LETTERS, STEM_CONTEXTS, STEM_RATIO, STEMS = 3, 6, 10, 200
 
+# Distinct pairs of words a task collects before it hands them on.
+HELD_PAIRS = 50_000
+
 FEATURES = ["written", "misspelled", "stems", "quoted", "addressed", "distinct", "density"]
 KINDS = {1: "misspelled", 2: "written", 3: "stems"}
 OTHER_LETTER = 27
@@ -232,8 +235,14 @@ def _learn_words(labelled: DataFrame) -> tuple[list[str], list[str]]:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 words = WORDS.findall((text or "").lower())
                 seen.update((a, b, toxic) for a, b in zip(words, [*words[1:], ""]))
+                if len(seen) > HELD_PAIRS:
+                    yield handed(seen)
+                    seen.clear()
+        yield handed(seen)
+
+    def handed(seen: set[tuple[str, str, bool]]) -> pa.RecordBatch:
         columns = [pa.array(c, t) for c, t in zip(zip(*seen) if seen else ([], [], []), types)]
-        yield pa.RecordBatch.from_arrays(columns, ["word", "after", "toxic"])
+        return pa.RecordBatch.from_arrays(columns, ["word", "after", "toxic"])
 
     types = [pa.string(), pa.string(), pa.bool_()]
     rows = labelled.select("text", (F.col("toxic") > 0).alias("toxic"))
