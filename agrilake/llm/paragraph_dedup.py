@@ -108,6 +108,17 @@ def _apart(spans: pd.Series) -> pd.Series:
     return pd.Series(kept, dtype=object)
 
 
+def regions_apart(chosen: DataFrame) -> DataFrame:
+    """``chosen`` without the regions whose nodes are all those of another region, which stays.
+
+    Similar passages share several keys and would be compared once for each. ``chosen`` has distinct
+    rows of ``region`` and ``node``. Regions are told apart by 128 bits over their nodes.
+    """
+    nodes = [F.expr(f"bit_xor(xxhash64(node, {seed}))").alias(f"nodes_{seed}") for seed in (0, 1)]
+    named = chosen.groupBy("region").agg(*nodes)
+    return chosen.join(named.groupBy("nodes_0", "nodes_1").agg(F.min("region").alias("region")), "region", "left_semi")
+
+
 def repeated_passages(docs: DataFrame, words: int = 5, percent: int = 80, size: int = 24) -> DataFrame:
     """Passages of ``size`` words that stand in the table more than once, one row each.
 
@@ -123,7 +134,7 @@ def repeated_passages(docs: DataFrame, words: int = 5, percent: int = 80, size:
     different = F.expr("min(node) != max(node) AND (min(doc_id) != max(doc_id) OR max(start) >= min(end))")
     shared = written(keys.groupBy("region").agg(different.alias("different")).where("different").select("region"))
     near = keys.select("node", "region").where(maybe_in(shared.select(F.col("region").alias("node")))("region"))
-    chosen = written(near.distinct().join(shared, "region"))
+    chosen = written(regions_apart(written(near.distinct().join(shared, "region"))))
     sets = _cut(docs, words, size, None, sets=True).where(maybe_in(chosen)("node")).dropDuplicates(["node"])
     members = written(chosen.join(written(sets), "node").select("region", "node", "n_shingles", "shingles"))
     named = written(components(linked_sets(members, percent)))

@@ -40,6 +40,14 @@ def test_run(spark, small_dir):
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
 
 
+def test_passages_that_share_several_keys_are_compared_once(spark):
+    regions = {1: [7, 8], 2: [8, 7], 3: [7, 8, 9], 4: [9, 8], 5: [7, 9, 8], 6: [8, 9]}
+    rows = spark.createDataFrame([(r, n) for r, nodes in regions.items() for n in nodes], "region long, node long")
+    left = {tuple(r) for r in paragraph_dedup.regions_apart(rows).collect()}
+    assert left == {(r, n) for r in (1, 3, 4) for n in regions[r]}
+    assert paragraph_dedup.regions_apart(rows.limit(0)).count() == 0
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     # Made-up documents: one passage of 55 words stands inside other text, on a line of its own, and changed a little.
     draw = random.Random(4)
