@@ -98,9 +98,25 @@ def conform_labels(
     return out.select(*df.columns)
 
 
+# Bits of the table that marks repeated rows: at most some 1,000,000 words of 64 bits.
+REPEAT_BITS = 1 << 26
+
+
 def dedup_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct full row; NULL equals NULL and text compares exactly."""
-    return df.dropDuplicates()
+    """One row per distinct full row; NULL equals NULL and text compares exactly.
+
+    Grouping whole rows fills the memory of a task and spills, though few rows have an equal one.
+    So the rows' hashes are counted first, and a table of fixed size marks those that occur again.
+    Only marked rows are grouped. Rows marked by chance cost time but change no result. ``df`` is
+    evaluated several times and must give the same rows each time.
+    """
+    bit = F.pmod(F.xxhash64(*df.columns), F.lit(REPEAT_BITS))
+    repeated = df.select(F.xxhash64(*df.columns).alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    bits = repeated.select(F.pmod("hash", F.lit(REPEAT_BITS)).alias("bit"))
+    words = bits.groupBy(F.expr("shiftright(bit, 6)").alias("_word")).agg(F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS int)))").alias("_ones"))
+    rows = df.withColumn("_bit", bit).join(F.broadcast(words), F.expr("shiftright(_bit, 6) = _word"), "left")
+    marked = F.expr("_ones IS NOT NULL AND shiftright(_ones, CAST(_bit & 63 AS int)) & 1 = 1")
+    return rows.where(~marked).select(df.columns).unionAll(rows.where(marked).select(df.columns).dropDuplicates())
 
 
 def source_balance(df: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from agrilake.operators import cleaning
@@ -72,6 +73,22 @@ def test_duplicates_and_dedup(spark):
     assert report == {("Rice", 3), (None, 2)}
 
 
+@pytest.mark.parametrize("bits", [1, 1 << 26])
+def test_dedup_keeps_one_of_each_row(spark, monkeypatch, bits):
+    monkeypatch.setattr(cleaning, "REPEAT_BITS", bits)
+    values = [0.0, -0.0, float("nan"), float("nan"), None, None, 1.0]
+    df = spark.createDataFrame([(i % 50, v) for i in range(100) for v in values], "a long, b double")
+    assert sorted(map(str, cleaning.dedup_rows(df).collect())) == sorted(map(str, df.dropDuplicates().collect()))
+    assert cleaning.dedup_rows(df).count() == 200
+
+
+def test_dedup_moves_only_rows_that_repeat(spark):
+    df = spark.range(0, 1000, 1, 4).union(spark.range(10))
+    found = cleaning.dedup_rows(df).withColumn("part", F.spark_partition_id()).collect()
+    assert sorted(r["id"] for r in found) == list(range(1000))
+    assert all(r["part"] == r["id"] // 250 for r in found if r["id"] >= 10)
+
+
 def test_label_variants_sum_to_conformed_counts(spark):
     rows = [(c, 2000, s, "Goa", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for c, s in
             [("rice", "Kharif     "), ("Rice", "kharif"), (" RICE", None), ("Rice", "Kharif     ")]]
