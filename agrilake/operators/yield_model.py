@@ -26,11 +26,12 @@ def _log(value: Column) -> Column:
 def _departure(rows: DataFrame, key: str) -> DataFrame:
     """Add ``of_<key>``, the mean departure of the training rows that agree in ``key``.
 
-    Means over all crops, so that even small tables give each one many rows.
+    Means over all crops, so that even small tables give each one many rows. They are written first,
+    so that Spark knows how few they are and doesn't gather all rows of a season or place for the join.
     """
     name = f"of_{key}"
     mean = (F.sum("_above") / (F.count("_above") + PRIOR_ROWS)).alias(name)
-    means = rows.where("_train").groupBy(key).agg(mean)
+    means = written(rows.where("_train").groupBy(key).agg(mean))
     return rows.join(means, key, "left").withColumn(name, F.coalesce(name, F.lit(0.0)))
 
 
@@ -59,7 +60,7 @@ def score_yield_model(fact: DataFrame, crops: DataFrame) -> DataFrame:
         *[value.alias(name) for name, value in measures.items()],
     )
     usual = rows.where("_train").groupBy("crop_name").agg(F.avg("_actual").alias("_usual"), F.count(F.lit(1)).alias("train_rows"))
-    rows = rows.join(usual, "crop_name").withColumn("_above", F.col("_actual") - F.col("_usual"))
+    rows = rows.join(written(usual), "crop_name").withColumn("_above", F.col("_actual") - F.col("_usual"))
     rows = _departure(_departure(rows, "season"), "place")
     average = rows.where("_train").agg(*[F.avg(m).alias(m) for m in MEASURES]).first()
     rows = rows.withColumns({m: F.coalesce(F.col(m) - F.lit(average[m]), F.lit(0.0)) for m in MEASURES})

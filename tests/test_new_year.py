@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from agrilake.operators import yield_model
 from agrilake.operators.yield_model import score_yield_model
 from agrilake.plans import new_year_jobs
 from agrilake.plans.common import published_star
@@ -33,3 +34,19 @@ def test_model_beats_the_crop_mean_where_place_matters(spark):
     assert all(r.model_error < 0.2 * r.baseline_error for r in scores)
     assert score_yield_model(rows.where("year = 2000"), crops).isEmpty()
     assert score_yield_model(rows.limit(0), crops).isEmpty()
+
+
+def test_model_does_not_gather_the_rows_of_a_season(spark, monkeypatch):
+    plans, written = [], yield_model.written
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df)
+
+    monkeypatch.setattr(yield_model, "written", watched)
+    measures = ["area", "annual_rainfall", "fertilizer_qty", "pesticide_qty"]
+    rows = spark.range(100).selectExpr("1L AS crop_id", "id % 3 AS location_id", "2000 + id % 2 AS year", "id + 1D AS yield", *[f"1D AS {m}" for m in measures])
+    crops = spark.sql("SELECT 1L AS crop_id, 'Rice' AS crop_name, 'Rabi' AS crop_type")
+    assert score_yield_model(rows, crops).count() == 1
+    # The last table written holds all rows.
+    assert "Join" in plans[-1] and "hashpartitioning" not in plans[-1]
