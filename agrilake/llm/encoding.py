@@ -15,7 +15,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -28,7 +28,9 @@ _OTHER_SPACE = re.compile("[\t\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202
 _WIDE_SPACES = ["  ", " \n", "\n\n\n", "\n\n "]
 
 # Latin letters whose lower case and normal form don't depend on their neighbours.
-_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]+"
+# A word of such letters, and signs after it that are one piece of their own.
+_CUT = re.compile(f"(\n?)({_LETTERS})([!-&(-/:-@[-`{{-~]*)")
 
 _encoders: dict[tuple[str, bool], Encoder] = {}
 
@@ -40,6 +42,17 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class _Known(dict[str, bytes]):
+    """Ids of words. One that is missing gets an empty array, to be filled once all missing ones are known."""
+
+    def __init__(self, items: Iterable[tuple[str, bytes]] = ()):
+        super().__init__(items)
+        self.asked: dict[str, bytearray] = {}
+
+    def __missing__(self, word: str) -> bytearray:
+        return self.asked.setdefault(word, bytearray())
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without added special tokens.
 
@@ -70,51 +83,52 @@ class Encoder:
             and not before.get("add_prefix_space")
         )
         self._letters = byte_letters()
-        *ends, self._line_feed = self._whole([".", ",", "\n"])
-        self._single = dict(zip(".,", ends))
+        self._line_feed = self._whole(["\n"])[0]
         self._wide = _WIDE_SPACES + ([] if plain_specials else [t["content"] for t in spec.get("added_tokens", [])])
-        self._known: dict[str, bytes] = {}
+        self._known = _Known()
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of words as ``encode`` cuts them; one that opens a line begins with a line feed."""
-        known, single, others = self._known, self._single, []
-        letters, merge, drops_space = _LETTERS.fullmatch, self._tokenizer.model.tokenize, self._drops_space
-        for word in words:
-            # A full stop or comma after a plain letter is a piece of its own.
-            bare, end = (word[:-1], single[word[-1]]) if word[-1:] in single else (word, b"")
-            start, opening = ("", b"") if drops_space else (self._letters[32], b"")
-            if bare[:1] == "\n":
-                bare, start, opening = bare[1:], "", self._line_feed
-            if not letters(bare):
+    def _learn(self) -> None:
+        """Find the ids of the words asked for, as ``encode`` cuts them; one that opens a line begins with a line feed."""
+        asked, known, drops_space = self._known.asked, self._known.get, self._drops_space
+        cut, merge, letters = _CUT.fullmatch, self._tokenizer.model.tokenize, self._letters
+        found, merged, ends, others = {}, {}, {"": b""}, []
+        for word in asked:
+            parts = cut(word)
+            if not parts:
                 others.append(word)
                 continue
+            opens, bare, signs = parts.groups()
             if drops_space:
                 bare = bare.lower()
-            if not bare.isascii():
-                bare = bare.encode().decode("latin-1").translate(self._letters)
-            known[word] = opening + array("I", [t.id for t in merge(start + bare)]).tobytes() + end
+            # Many words differ from one met before only in case or in the signs after them.
+            ids = merged.get(opens + bare) or (None if opens else known(bare))
+            if ids is None:
+                form = bare if bare.isascii() else bare.encode().decode("latin-1").translate(letters)
+                if not drops_space and not opens:
+                    form = letters[32] + form
+                ids = array("I", [t.id for t in merge(form)]).tobytes()
+                ids = merged[opens + bare] = self._line_feed + ids if opens else ids
+            if signs not in ends:
+                ends[signs] = self._whole([signs])[0]
+            found[word] = ids + ends[signs]
         texts = others if drops_space else [w if w[:1] == "\n" else " " + w for w in others]
-        known.update(zip(others, self._whole(texts)))
+        found.update(zip(others, self._whole(texts)))
+        for word, ids in found.items():
+            asked[word][:] = ids
+        self._known.update(found)
+        asked.clear()
 
-    def _word_ids(self, parts: list[list[str]]) -> Iterator[list[bytes]]:
+    def _word_ids(self, parts: list[list[str]]) -> list[list[bytes | bytearray]]:
         if len(self._known) > REMEMBERED_WORDS:
             # Frequent words are met first, so the later half goes.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
-        found, missing = [], set()
-        get = self._known.get
-        for p in parts:
-            ids = list(map(get, p))
-            if None in ids:
-                missing.update([w for w, i in zip(p, ids) if i is None])
-                ids = None
-            found.append(ids)
-        self._learn(missing)
-        item = self._known.__getitem__
-        return (list(map(item, p)) if ids is None else ids for p, ids in zip(parts, found))
+            self._known = _Known(islice(self._known.items(), REMEMBERED_WORDS // 2))
+        found = [list(map(self._known.__getitem__, p)) for p in parts]
+        self._learn()
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text."""

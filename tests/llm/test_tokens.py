@@ -45,6 +45,17 @@ def test_encoder_gives_the_library_ids(file, texts):
         assert found == library_ids(file, batch)
 
 
+@pytest.mark.parametrize("file", FILES)
+def test_signs_after_a_word_are_encoded_once(file, monkeypatch):
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], file))
+    asked, whole = [], encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda texts: asked.extend(texts) or whole(texts))
+    batch = ["house&&& Garden&&& house,$$$ garden.", "été... it's house&&&"]
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(batch)] == library_ids(file, batch)
+    assert sorted(t.strip() for t in asked) == ["&&&", ",$$$", ".", "...", "it's"]
+
+
 def test_every_sequence_is_filled_without_gaps(spark, small_dir, texts):
     placed = queries.packed_sequences(spark, small_dir).toPandas()
     expected = library_ids(FILES[0], texts)
