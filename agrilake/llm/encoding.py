@@ -130,6 +130,10 @@ class Encoder:
         self._learn()
         return found
 
+    def forget(self) -> None:
+        """Free the memory that the words met so far take."""
+        self._known = _Known()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text."""
         if self._drops_space:

@@ -54,6 +54,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, room: int = 2048, end_id: int =
                         rows.append((doc_id, piece, s, e - s, ids[4 * s : 4 * e]))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays(columns, PIECES.fieldNames())
+        # The process waits for other work now, which needs the memory.
+        encoder(tokenizer).forget()
 
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))

@@ -56,6 +56,15 @@ def test_signs_after_a_word_are_encoded_once(file, monkeypatch):
     assert sorted(t.strip() for t in asked) == ["&&&", ",$$$", ".", "...", "it's"]
 
 
+def test_cutting_leaves_no_words_in_memory():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], FILES[0])
+    encoder = Encoder(path)
+    before = encoder.encode(["some words, some more"])
+    assert encoder._known
+    encoder.forget()
+    assert not encoder._known and encoder.encode(["some words, some more"]) == before
+
+
 def test_every_sequence_is_filled_without_gaps(spark, small_dir, texts):
     placed = queries.packed_sequences(spark, small_dir).toPandas()
     expected = library_ids(FILES[0], texts)
