@@ -36,7 +36,8 @@ REGION_SHINGLES = 1_000_000
 BATCH_SHINGLES = 100_000
 # Pivots all sets of a large region are compared with.
 REGION_PIVOTS = 6
-# Bits of the filter that keeps other documents' texts out of a shuffle: 4 MB, whatever the input.
+# Bits of the filter that keeps other documents' texts out of a shuffle: at most half a million
+# rows of 64, whatever the input.
 FILTER_BITS = 1 << 25
 # Characters shingled at a time; the arrays that takes need about 50 bytes for each.
 SHINGLED_CHARACTERS = 1_000_000
@@ -205,25 +206,22 @@ def document_sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
-def maybe_in(nodes: DataFrame) -> Callable[[str], Column]:
-    """A test that passes every node of ``nodes`` and few others, for use before a join.
+def maybe_in(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is a node of ``nodes``, and few others, for use before a join.
 
-    The test is a bitmap of fixed size. With very many nodes it lets more others through, which
-    costs time but changes no result.
+    The test is a bitmap of fixed size that is safe to send to every task. With very many nodes it
+    lets more others through, which costs time but changes no result. Spark tests the rows itself:
+    beside a step in Python, a second one would double the Python processes of an executor.
     """
-    bit = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
-    bits = nodes.select(bit.alias("bit"))
-    bits = bits.selectExpr("shiftright(bit, 6) AS word", "shiftleft(1L, CAST(bit & 63 AS int)) AS one")
-    found = bits.groupBy("word").agg(F.expr("bit_or(one)").alias("ones")).toArrow()
-    words = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    words[found.column("word").to_numpy()] = found.column("ones").to_numpy()
 
-    @F.pandas_udf("boolean")
-    def passes(bit: pd.Series) -> pd.Series:
-        at = bit.to_numpy()
-        return pd.Series((words[at >> 6] >> (at & 63)) & 1 == 1)
+    def bit(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
 
-    return lambda column: passes(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+    bits = nodes.select(bit("node").alias("_bit"))
+    bits = bits.selectExpr("shiftright(_bit, 6) AS _word", "shiftleft(1L, CAST(_bit & 63 AS int)) AS _one")
+    bits = bits.groupBy("_word").agg(F.expr("bit_or(_one)").alias("_ones"))
+    held = F.call_function("getbit", F.col("_ones"), bit(column).bitwiseAND(63).cast("int")) == 1
+    return rows.join(F.broadcast(bits), (F.shiftright(bit(column), 6) == F.col("_word")) & held, "left_semi")
 
 
 def document_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
@@ -240,7 +238,7 @@ def document_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["region", "node", "n_shingles", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    texts = texts.where("text is not null and node is not null").where(maybe_in(chosen)("node"))
+    texts = maybe_in(texts.where("text is not null and node is not null"), "node", chosen)
     rows = chosen.join(texts, "node").select("region", "node", "text")
     return rows.mapInArrow(cut, "region long, node long, n_shingles long, shingles binary")
 

@@ -133,9 +133,9 @@ def repeated_passages(docs: DataFrame, words: int = 5, percent: int = 80, size:
     keys = _cut(docs, words, size, percent).select("doc_id", "start", "end", "node", F.explode("keys").alias("region"))
     different = F.expr("min(node) != max(node) AND (min(doc_id) != max(doc_id) OR max(start) >= min(end))")
     shared = written(keys.groupBy("region").agg(different.alias("different")).where("different").select("region"))
-    near = keys.select("node", "region").where(maybe_in(shared.select(F.col("region").alias("node")))("region"))
+    near = maybe_in(keys.select("node", "region"), "region", shared.select(F.col("region").alias("node")))
     chosen = written(regions_apart(written(near.distinct().join(shared, "region"))))
-    sets = _cut(docs, words, size, None, sets=True).where(maybe_in(chosen)("node")).dropDuplicates(["node"])
+    sets = maybe_in(_cut(docs, words, size, None, sets=True), "node", chosen).dropDuplicates(["node"])
     members = written(chosen.join(written(sets), "node").select("region", "node", "n_shingles", "shingles"))
     named = written(components(linked_sets(members, percent)))
 

@@ -8,8 +8,9 @@ import re
 import numpy as np
 import pytest
 
-from agrilake.llm import jaccard_join
+from agrilake.llm import jaccard_join, paragraph_dedup
 from agrilake.llm.shingles import shingle_sets
+from agrilake.sources.storage import written
 
 
 def plain_set(text: str | None, words: int) -> set:
@@ -86,3 +87,28 @@ def test_texts_without_words_and_clashing_columns(spark):
         (0, 1, 0), (3, 0, 3), (4, 0, 4), (5, 1, 5), (6, 1, 5), (6, 1, 5),
     ]
     assert jaccard_join.similar_documents(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_membership_filter_keeps_all_members(spark):
+    rows = spark.range(-3000, 3000).selectExpr("id AS doc")
+    nodes = spark.range(-3000, 3000, 7).selectExpr("id AS node")
+    kept = [r["doc"] for r in jaccard_join.maybe_in(rows, "doc", nodes).collect()]
+    assert len(kept) == len(set(kept)) < 1000
+    assert set(kept) >= set(range(-3000, 3000, 7))
+    assert jaccard_join.maybe_in(rows, "doc", nodes.where("false")).isEmpty()
+
+
+@pytest.mark.parametrize("step", [jaccard_join.similar_documents, paragraph_dedup.repeated_passages])
+def test_no_task_needs_two_python_processes(spark, monkeypatch, step):
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df)
+
+    monkeypatch.setattr(jaccard_join, "written", recorded)
+    monkeypatch.setattr(paragraph_dedup, "written", recorded)
+    text = " ".join(f"word{i}" for i in range(60))
+    step(spark.createDataFrame([(1, text), (2, text + " end"), (3, "other")], "doc_id long, text string")).collect()
+    assert any("MapInArrow" in plan for plan in plans)
+    assert not any("MapInArrow" in plan and "ArrowEvalPython" in plan for plan in plans)
