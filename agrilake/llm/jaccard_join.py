@@ -43,6 +43,8 @@ FILTER_BITS = 1 << 25
 SHINGLED_CHARACTERS = 1_000_000
 # Pivots whose distances are kept to rule out later comparisons.
 KEPT_PIVOTS = 12
+# Sets of a region up to which all its pairs are compared, together with those of other such regions.
+FEW_SETS = 8
 
 
 class _Groups:
@@ -93,6 +95,27 @@ def join_region(sets: list[np.ndarray], searching: np.ndarray, percent: int) ->
     return links
 
 
+def join_few(sets: list[np.ndarray], region: np.ndarray, percent: int) -> np.ndarray:
+    """All pairs of ``sets`` that are similar and lie in the same region; regions are in order and of few sets each."""
+    sizes = np.array([len(s) for s in sets])
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    # Equal shingles of one region come to lie side by side, their sets in order.
+    values = shingles.mixed(np.concatenate(sets) ^ shingles.mixed(region.astype(np.uint64))[owners])
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    pairs = []
+    for step in range(1, FEW_SETS):
+        same = np.flatnonzero(values[step:] == values[:-step])
+        if not len(same):
+            break
+        pairs.append(owners[same] * len(sets) + owners[same + step])
+    if not pairs:
+        return np.empty((0, 2), dtype=np.int64)
+    pair, shared = np.unique(np.concatenate(pairs), return_counts=True)
+    a, b = pair // len(sets), pair % len(sets)
+    return np.column_stack([a, b])[100 * shared >= percent * (sizes[a] + sizes[b] - shared)]
+
+
 def _region_links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         # A set may come both as one that searches and as one of a block.
@@ -100,11 +123,15 @@ def _region_links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         rows = rows.drop_duplicates(["region", "node"])
         nodes, searching = rows["node"].to_numpy(), rows["searches"].to_numpy()
         sets = [np.frombuffer(s, "<u8") for s in rows["shingles"]]
-        ends = [*(np.flatnonzero(np.diff(rows["region"].to_numpy())) + 1).tolist(), len(rows)]
+        _, region, counts = np.unique(rows["region"].to_numpy(), return_inverse=True, return_counts=True)
+        ends = np.cumsum(counts)
         found = []
-        for a, b in zip([0, *ends], ends):
+        for a, b in zip((ends - counts)[counts > FEW_SETS].tolist(), ends[counts > FEW_SETS].tolist()):
             found += [(a + i, a + j) for i, j in join_region(sets[a:b], searching[a:b], percent)]
         pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+        few = np.flatnonzero(counts[region] <= FEW_SETS)
+        if len(few):
+            pairs = np.concatenate([pairs, few[join_few([sets[i] for i in few], region[few], percent)]])
         return pd.DataFrame({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]})
 
     return links

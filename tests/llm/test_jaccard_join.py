@@ -112,3 +112,13 @@ def test_no_task_needs_two_python_processes(spark, monkeypatch, step):
     step(spark.createDataFrame([(1, text), (2, text + " end"), (3, "other")], "doc_id long, text string")).collect()
     assert any("MapInArrow" in plan for plan in plans)
     assert not any("MapInArrow" in plan and "ArrowEvalPython" in plan for plan in plans)
+
+
+def test_small_regions_are_compared_together():
+    texts = [text for _, text in changed_copies(400, seed=3)]
+    sets, region = shingle_sets(texts, 4), np.arange(400) // 7
+    found = {tuple(pair) for pair in jaccard_join.join_few(sets, region, 80).tolist()}
+    plain = [set(s.tolist()) for s in sets]
+    pairs = [(i, j) for j in range(400) for i in range(j) if region[i] == region[j]]
+    assert found == {(i, j) for i, j in pairs if 100 * len(plain[i] & plain[j]) >= 80 * len(plain[i] | plain[j])}
+    assert found
