@@ -24,6 +24,10 @@ from agrilake.llm.encoding import byte_letters, encoder, in_slices
 
 # Steps of the merge in one piece.
 PIECE = 256
+# Characters aligned at a time.
+ALIGNED_CHARACTERS = 500_000
+# Rows whose links are counted at a time: a batch of long texts holds many millions of links.
+COUNTED_ROWS = 500
 
 ALIGNED = "doc_id long, n_a long, n_b long, groups string, links binary"
 
@@ -36,7 +40,10 @@ class _Tokenizers:
 
         self.a = encoder(byte_level, plain_specials=True)
         with open(byte_level, encoding="utf-8") as file:
-            vocab = json.load(file)["model"]["vocab"]
+            spec = json.load(file)
+        vocab = spec["model"]["vocab"]
+        # Without a normalizer, byte-level tokens spell the text's own bytes; they can only lack some.
+        self.a_rewrites = spec.get("normalizer") is not None
         letters = {letter: byte for byte, letter in byte_letters().items()}
         self.a_bytes = [b""] * (max(vocab.values()) + 1)
         for token, place in vocab.items():
@@ -88,7 +95,12 @@ def _align(texts: list[str], tools: _Tokenizers) -> tuple[np.ndarray, np.ndarray
     empty = np.empty(0, dtype="<u4")
     for i, text in enumerate(spaced):
         raw = text.encode()
-        if len(text) == 1 or any(b"".join(map(of.__getitem__, ids.tolist())) != raw for of, ids in ((tools.a_bytes, a[i]), (tools.b_bytes, b[i]))):
+        spelled = [(tools.b_bytes, b[i])] + [(tools.a_bytes, a[i])] * tools.a_rewrites
+        if (
+            len(text) == 1
+            or tools.a_sizes[a[i]].sum() != len(raw)
+            or any(b"".join(map(of.__getitem__, ids.tolist())) != raw for of, ids in spelled)
+        ):
             a[i] = b[i] = empty
     sizes_a, sizes_b = np.array([*map(len, a)]), np.array([*map(len, b)])
     # One line of bytes for all texts: each begins where the one before ends.
@@ -127,7 +139,7 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for s, e in in_slices(texts, 1_000_000):
+            for s, e in in_slices(texts, ALIGNED_CHARACTERS):
                 found = _align(texts[s:e], _tokenizers(byte_level, pieces))
                 types = [pa.int64(), pa.int64(), pa.string(), pa.binary()]
                 columns = [batch.column("doc_id").slice(s, e - s), *map(pa.array, found, types)]
@@ -137,22 +149,38 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     return texts.mapInArrow(align, ALIGNED)
 
 
+def _few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, COUNTED_ROWS):
+            yield batch.slice(start, COUNTED_ROWS)
+
+
+def count_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``pair, n`` of all batches together, in memory that grows with the distinct pairs only."""
+    pairs, n = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    found, held = [], 0
+    for batch in _few_rows(batches):
+        found.append(np.unique(_pairs(batch.column("links")), return_counts=True))
+        held += len(found[-1][0])
+        if held > len(pairs) + 500_000:
+            pairs, n = _summed([(pairs, n), *found])
+            found, held = [], 0
+    pairs, n = _summed([(pairs, n), *found])
+    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+
+
+def _summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    pairs, place = np.unique(np.concatenate([p for p, _ in counts]), return_inverse=True)
+    return pairs, np.bincount(place, np.concatenate([n for _, n in counts]), len(pairs)).astype(np.int64)
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
     """``pair, n``: how often each pair of ids is linked; ``pair`` is both ids in one number, the first on top.
 
     Of two linked tokens one is the end of the other, so there are at most twice as many pairs as
     both vocabularies have bytes, however long the texts are.
     """
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, n = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-        for batch in batches:
-            new, times = np.unique(_pairs(batch.column("links")), return_counts=True)
-            pairs, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
-            n = np.bincount(place, np.concatenate([n, times]), len(pairs)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
-
-    return aligned.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return aligned.select("links").mapInArrow(count_links, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def _pairs(links: pa.Array) -> np.ndarray:
@@ -177,7 +205,7 @@ def scored_links(aligned: DataFrame) -> DataFrame:
     schema = aligned.select(*kept, *[F.lit(0).cast("long").alias(c) for c in ("n_links", "n_best", "count_sum")]).schema
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             links = batch.column("links")
             at = np.searchsorted(pairs, _pairs(links))
             bounds = np.cumsum([0, *(len(x) // 8 for x in links.to_pylist())])

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -77,3 +79,17 @@ def test_whole_tables_and_odd_texts(spark, small_dir, tmp_path):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert queries.aligned_token_groups(spark, str(tmp_path)).count() == 0
+
+
+def test_links_are_counted_in_little_memory():
+    # Made-up links of 2,000 long texts in one batch, between few distinct ids.
+    links = np.random.default_rng(3).integers(0, 50, (2000, 1000, 2), dtype=np.uint32)
+    batch = pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in links], pa.binary())], ["links"])
+    tracemalloc.start()
+    (counted,) = alignment.count_links([batch, batch])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * links.nbytes
+    pairs, n = np.unique(links.reshape(-1, 2).astype(np.int64) @ [1 << 32, 1], return_counts=True)
+    assert counted.column("pair").to_pylist() == pairs.tolist()
+    assert counted.column("n").to_pylist() == (2 * n).tolist()
