@@ -31,6 +31,8 @@ WINDOW = 26
 BAND_ROWS = 2
 # Chance to miss a pair of different passages at the limit; equal ones are never missed.
 MISSED = 0.002
+# Where in a region's number the bits begin that place its marks in the filter.
+MARK_SHIFTS = (0, 11, 22, 33)
 
 
 def passages(texts: list[str], words: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,10 +67,30 @@ def band_keys(values: np.ndarray, similarity: float) -> np.ndarray:
     return shingles.mixed(keys).view(np.int64)
 
 
-def _cut(docs: DataFrame, words: int, size: int, percent: int | None, sets: bool = False) -> DataFrame:
-    """Every passage's place and ``node``, which equal passages share, with ``keys`` for ``percent``.
+def region_marks(regions: DataFrame) -> np.ndarray:
+    """A Bloom filter of ``regions``: 16 bits or more for each, of which it sets four, but 64 MB at most."""
+    bits = min(29, max(16, (16 * regions.count()).bit_length()))
+    bit = F.explode(F.array(*[F.shiftright("region", s).bitwiseAND(F.lit((1 << bits) - 1)) for s in MARK_SHIFTS])).alias("bit")
+    ones = F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS int)))").alias("ones")
+    words = regions.select(bit).groupBy(F.expr("shiftright(bit, 6)").alias("word")).agg(ones).toArrow()
+    marks = np.zeros((1 << bits) // 64, dtype=np.int64)
+    marks[words.column("word").to_numpy()] = words.column("ones").to_numpy()
+    return marks
 
-    With ``sets`` only ``node`` and the distinct shingles.
+
+def marked(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Which keys may be regions of ``marks``: all that are, and few others."""
+    found = np.ones(keys.shape, dtype=bool)
+    for shift in MARK_SHIFTS:
+        bit = keys >> shift
+        found &= (marks[(bit >> 6) & (len(marks) - 1)] >> (bit & 63)) & 1 == 1
+    return found
+
+
+def _cut(docs: DataFrame, words: int, size: int, percent: int, marks: np.ndarray | None = None) -> DataFrame:
+    """Every passage's place and ``node``, which equal passages share, with its ``keys`` for ``percent``.
+
+    With ``marks`` only the marked keys stay, and passages that have any come with their distinct shingles.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,20 +101,34 @@ def _cut(docs: DataFrame, words: int, size: int, percent: int | None, sets: bool
                 new = np.ones(values.shape, dtype=bool)
                 new[:, 1:] = values[:, 1:] != values[:, :-1]
                 node = pa.array(shingles.mixed((shingles.mixed(values) * new).sum(axis=1, dtype=np.uint64)).view(np.int64))
-                if sets:
-                    held = [v[n].astype("<u8").tobytes() for v, n in zip(values, new)]
-                    yield pa.RecordBatch.from_arrays([node, pa.array(new.sum(axis=1)), pa.array(held, pa.binary())], ["node", "n_shingles", "shingles"])
-                    continue
+                keys = band_keys(values, percent / 100)
+                kept = np.ones(keys.shape, dtype=bool) if marks is None else marked(keys, marks)
+                ends = pa.array(np.cumsum([0, *kept.sum(axis=1)]), pa.int32())
                 columns = [pa.array(ids[a:b][places[:, 0]]), *(pa.array(places[:, i], pa.int32()) for i in (1, 2)), node]
-                if percent is not None:
-                    keys = band_keys(values, percent / 100)
-                    ends = pa.array(np.arange(len(keys) + 1) * keys.shape[1], pa.int32())
-                    columns.append(pa.ListArray.from_arrays(ends, pa.array(keys.ravel())))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "node", "keys"][: len(columns)])
+                columns.append(pa.ListArray.from_arrays(ends, pa.array(keys[kept])))
+                if marks is not None:
+                    held = [v[n].astype("<u8").tobytes() if k else None for v, n, k in zip(values, new, kept.any(axis=1))]
+                    columns += [pa.array(new.sum(axis=1)), pa.array(held, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names[: len(columns)])
 
+    names = ["doc_id", "start", "end", "node", "keys", "n_shingles", "shingles"]
     texts = docs.where("text is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    places = "doc_id long, start int, end int, node long"
-    return texts.mapInArrow(cut, "node long, n_shingles long, shingles binary" if sets else places if percent is None else f"{places}, keys array<long>")
+    keyed = "doc_id long, start int, end int, node long, keys array<long>"
+    return texts.mapInArrow(cut, keyed if marks is None else f"{keyed}, n_shingles long, shingles binary")
+
+
+def shared_regions(keys: DataFrame) -> DataFrame:
+    """The regions of ``doc_id, start, end, node, region`` with different nodes that don't all overlap in one place.
+
+    Every passage of the table is shuffled here once for each of its keys, so little is kept of it:
+    32 bits of its node, and where it lies on one long line that holds all documents, placed by hash.
+    Two documents lie in the same place there, or two nodes look alike, with a chance near one in a million.
+    """
+    short, line = (F.col(c).bitwiseAND(F.lit(0xFFFFFFFF)).alias("node") for c in ("node", "_line"))
+    keys = keys.withColumn("_line", F.xxhash64("doc_id"))
+    lying = keys.select("region", short, (line + F.col("start")).alias("start"), (line + F.col("end")).alias("end"))
+    different = F.expr("min(node) != max(node) AND max(start) >= min(end)")
+    return lying.groupBy("region").agg(different.alias("different")).where("different").select("region")
 
 
 def _apart(spans: pd.Series) -> pd.Series:
@@ -130,16 +166,18 @@ def repeated_passages(docs: DataFrame, words: int = 5, percent: int = 80, size:
     """
     # Equal passages are one node. Only different ones that share a key need comparing, and only
     # where they don't all overlap in one place.
+    # The texts are cut twice: writing all keys and shingles would take several times their size.
     keys = _cut(docs, words, size, percent).select("doc_id", "start", "end", "node", F.explode("keys").alias("region"))
-    different = F.expr("min(node) != max(node) AND (min(doc_id) != max(doc_id) OR max(start) >= min(end))")
-    shared = written(keys.groupBy("region").agg(different.alias("different")).where("different").select("region"))
-    near = maybe_in(keys.select("node", "region"), "region", shared.select(F.col("region").alias("node")))
-    chosen = written(regions_apart(written(near.distinct().join(shared, "region"))))
-    sets = maybe_in(_cut(docs, words, size, None, sets=True), "node", chosen).dropDuplicates(["node"])
+    shared = written(shared_regions(keys))
+    found = written(_cut(docs, words, size, percent, region_marks(shared)))
+    near = found.select("node", F.explode("keys").alias("region")).distinct()
+    chosen = written(regions_apart(written(near.join(shared, "region"))))
+    sets = found.where("shingles is not null").select("node", "n_shingles", "shingles")
+    sets = maybe_in(sets, "node", chosen).dropDuplicates(["node"])
     members = written(chosen.join(written(sets), "node").select("region", "node", "n_shingles", "shingles"))
     named = written(components(linked_sets(members, percent)))
 
-    places = _cut(docs, words, size, None).join(named, "node", "left")
+    places = found.select("doc_id", "start", "end", "node").join(named, "node", "left")
     places = written(places.select("doc_id", "start", "end", F.coalesce("component", "node").alias("component")))
     several = written(places.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("component"))
     apart = F.pandas_udf(_apart, "array<struct<start: int, end: int>>")

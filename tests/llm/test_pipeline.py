@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
 from agrilake.llm import jaccard_join, paragraph_dedup, pii
 
@@ -134,3 +136,35 @@ def test_groups_are_those_of_all_pairs(spark):
     for (doc, start), owner in expected.items():
         near = [s for (d, s), o in found.items() if d == doc and o == owner and s < ends[doc, start] and start < ends[d, s]]
         assert bool(near) == (owner in several)
+
+
+def test_regions_to_compare_hold_different_passages_in_different_places(spark):
+    # Each region's passages as document, start, end and node.
+    regions = {
+        1: [(1, 0, 90, 7), (2, 0, 90, 8)],
+        2: [(1, 0, 90, 7), (1, 40, 130, 8)],
+        3: [(1, 0, 90, 7), (1, 90, 180, 8)],
+        4: [(1, 0, 90, 7), (2, 5, 95, 7), (3, 0, 90, 7)],
+        5: [(-(1 << 62), 0, 90, -7), (1 << 62, 10, 100, -8)],
+        6: [(4, 0, 90, 7)],
+    }
+    rows = [(*passage, region) for region, held in regions.items() for passage in held]
+    keys = spark.createDataFrame(rows, "doc_id long, start int, end int, node long, region long")
+    assert {r["region"] for r in paragraph_dedup.shared_regions(keys).collect()} == {1, 3, 5}
+
+
+def test_marks_let_all_regions_and_few_others_through(spark):
+    numbers = np.random.default_rng(2).integers(-(1 << 63), 1 << 63, 60_000)
+    regions, others = numbers[:20_000], numbers[20_000:]
+    marks = paragraph_dedup.region_marks(spark.createDataFrame([(int(n),) for n in regions], "region long"))
+    assert paragraph_dedup.marked(regions, marks).all()
+    assert paragraph_dedup.marked(others, marks).mean() < 0.01
+    assert not paragraph_dedup.marked(others, paragraph_dedup.region_marks(spark.range(0).toDF("region"))).any()
+
+
+def test_passages_are_cut_twice_at_most(spark, monkeypatch):
+    cuts = []
+    cut = paragraph_dedup._cut
+    monkeypatch.setattr(paragraph_dedup, "_cut", lambda *args, **kwargs: cuts.append(args) or cut(*args, **kwargs))
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    assert paragraph_dedup.repeated_passages(docs).count() == 0 and len(cuts) == 2
